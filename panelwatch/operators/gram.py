@@ -1,0 +1,326 @@
+"""Seasonal ARIMA (d = D = 1) for whole panels from sufficient statistics.
+
+The model is estimated the Hannan-Rissanen way, so that every fit reduces to
+least squares on a small Gram matrix:
+
+1. ``w_t = y_t - y_{t-1} - y_{t-s} + y_{t-s-1}`` (one regular and one seasonal
+   difference) by ``lag``.
+2. A long autoregression of ``w`` on lags 1..``s+2`` fitted on training rows
+   gives the innovation proxy ``e_t`` (coefficients frozen, so later rows
+   never leak into it).
+3. ``w_t`` is regressed on ``w_{t-1}, w_{t-s}, w_{t-s-1}, e_{t-1}, e_{t-s},
+   e_{t-s-1}``: the orders p, P, q, Q switch columns on and off, so all 16
+   candidates of the order grid are sub-blocks of one 7 x 7 Gram matrix.
+
+Gram matrices are sums of per-row outer products: per series they come from
+one partial sum per partition, per backtest origin from running sums over the
+rows before the origin (28 running-sum columns, no pool is materialised).
+The small solves run in NumPy on one row per (series, origin).
+"""
+
+from __future__ import annotations
+
+import math
+import sys
+from itertools import product
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from panelwatch.functions import series_order
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+Z80 = 1.2815515655446004  # standard normal 0.90 quantile: central 80 % interval
+REG_NAMES = ["w", "w1", "ws", "ws1", "e1", "es", "es1"]
+
+
+def _sum_outer(df: DataFrame, key: list[str], vec: str, k: int) -> DataFrame:
+    """Per key, the sum over rows of ``vec vec'`` (flattened k*k), from one
+    partial sum per partition combined with an element-wise array sum."""
+
+    def partial(batches):
+        acc = {}
+        for pdf in batches:
+            for kv, g in pdf.groupby(key, sort=False):
+                Z = np.nan_to_num(np.stack(g[vec].to_numpy()).astype(float))
+                kv = kv if isinstance(kv, tuple) else (kv,)
+                acc[kv] = acc.get(kv, 0) + Z.T @ Z
+        rows = [dict(zip(key, kv), g=G.ravel()) for kv, G in acc.items()]
+        yield pd.DataFrame(rows, columns=key + ["g"])
+
+    schema = ", ".join(f"{c} {df.schema[c].dataType.simpleString()}" for c in key) + \
+        ", g array<double>"
+    parts = df.select(*key, vec).mapInPandas(partial, schema)
+    zero = F.array_repeat(F.lit(0.0), k * k)
+    return parts.groupBy(*key).agg(F.aggregate(
+        F.collect_list("g"), zero, lambda acc, x: F.zip_with(acc, x, lambda a, b: a + b)
+    ).alias("gram"))
+
+
+def differenced(split_rows: DataFrame, s: int = 24) -> DataFrame:
+    """Add ``w`` (regular + seasonal difference) and ``y`` (= load)."""
+    w = series_order()
+    y = F.col("load")
+    d = y - F.lag(y, 1).over(w) - F.lag(y, s).over(w) + F.lag(y, s + 1).over(w)
+    return split_rows.withColumn("w", d)
+
+
+def stage1(diffed: DataFrame, s: int = 24, fit_on: str = "train") -> DataFrame:
+    """Long autoregression of ``w`` on lags 1..s+2 (fitted on ``fit_on``
+    rows) and the residual proxy ``e`` for every row."""
+    m = s + 2
+    w = series_order()
+    lags = [F.lag("w", j).over(w) for j in range(1, m + 1)]
+    df = diffed.withColumn("wl", F.array(*lags))
+    ok = F.col("w").isNotNull() & F.forall("wl", lambda x: x.isNotNull())
+    fit_rows = df.where(ok & (F.col("split") == fit_on) if fit_on != "all" else ok)
+    fit_rows = fit_rows.withColumn("vec", F.concat(F.array("w"), F.col("wl")))
+    grams = _sum_outer(fit_rows, ["series_id"], "vec", m + 1)
+
+    def solve(batches):
+        for pdf in batches:
+            out = []
+            for sid, g in zip(pdf.series_id, pdf.gram):
+                G = np.asarray(g, dtype=float).reshape(m + 1, m + 1)
+                try:
+                    a = np.linalg.solve(G[1:, 1:] + 1e-9 * np.eye(m), G[1:, 0])
+                except np.linalg.LinAlgError:
+                    a = np.zeros(m)
+                out.append({"series_id": sid, "a": a.tolist()})
+            yield pd.DataFrame(out, columns=["series_id", "a"])
+
+    coef = grams.mapInPandas(solve, "series_id long, a array<double>")
+    df = df.join(coef, "series_id", "left")
+    fitted = F.aggregate(F.zip_with("wl", "a", lambda x, c: x * c), F.lit(0.0),
+                         lambda acc, x: acc + x)
+    e = F.when(ok & F.col("a").isNotNull(), F.col("w") - fitted)
+    return df.withColumn("e", e).drop("wl", "a")
+
+
+def regressors(df: DataFrame, s: int = 24) -> DataFrame:
+    """Add ``r`` = [w_t, w_{t-1}, w_{t-s}, w_{t-s-1}, e_{t-1}, e_{t-s}, e_{t-s-1}]
+    and ``r_ok`` when all are defined."""
+    w = series_order()
+    r = F.array(F.col("w"), F.lag("w", 1).over(w), F.lag("w", s).over(w),
+                F.lag("w", s + 1).over(w), F.lag("e", 1).over(w), F.lag("e", s).over(w),
+                F.lag("e", s + 1).over(w))
+    df = df.withColumn("r", r)
+    return df.withColumn("r_ok", F.forall("r", lambda x: x.isNotNull()))
+
+
+def candidates(p=(0, 1), q=(0, 1), P=(0, 1), Q=(0, 1)):
+    """Order grid (p, q, sp, sq) with d = sd = 1."""
+    return [dict(p=a, q=b, sp=c, sq=d) for a, b, c, d in product(p, q, P, Q)]
+
+
+def columns_of(o: dict) -> list[int]:
+    """Indices in ``r`` of the regressors an order uses."""
+    cols = []
+    if o["p"]:
+        cols.append(1)
+    if o["sp"]:
+        cols.append(2)
+    if o["p"] and o["sp"]:
+        cols.append(3)
+    if o["q"]:
+        cols.append(4)
+    if o["sq"]:
+        cols.append(5)
+    if o["q"] and o["sq"]:
+        cols.append(6)
+    return cols
+
+
+def fit_order(G: np.ndarray, n: int, o: dict):
+    """(coefficients over all 6 slots, sigma2, llf, aic, bic, error)."""
+    cols = columns_of(o)
+    beta = np.zeros(6)
+    if n <= len(cols) + 1:
+        return beta, None, None, None, None, "too few rows"
+    if cols:
+        idx = np.array(cols)
+        A = G[np.ix_(idx, idx)]
+        b = G[idx, 0]
+        try:
+            sol = np.linalg.solve(A, b)
+        except np.linalg.LinAlgError:
+            return beta, None, None, None, None, "singular design"
+        if not np.all(np.isfinite(sol)):
+            return beta, None, None, None, None, "singular design"
+        sse = G[0, 0] - sol @ b
+        beta[idx - 1] = sol
+    else:
+        sse = G[0, 0]
+    if sse <= 0:
+        return beta, None, None, None, None, "exact fit"
+    sigma2 = sse / n
+    llf = -n / 2.0 * (math.log(2 * math.pi * sigma2) + 1)
+    k = len(cols) + 1
+    return beta, sigma2, llf, 2 * k - 2 * llf, k * math.log(n) - 2 * llf, None
+
+
+GRID_SCHEMA = ("series_id long, p int, d int, q int, sp int, sd int, sq int, s int, "
+               "aic double, bic double, log_likelihood double, converged boolean, "
+               "error string, n_obs long")
+
+
+def score_grid(grams: DataFrame, s: int = 24, grid: list[dict] | None = None) -> DataFrame:
+    """Fit every candidate order on each series' Gram matrix."""
+    grid = grid or candidates()
+
+    def run(batches):
+        for pdf in batches:
+            out = []
+            for sid, g, n in zip(pdf.series_id, pdf.gram, pdf.n):
+                G = np.asarray(g, dtype=float).reshape(7, 7)
+                for o in grid:
+                    _, _, llf, aic, bic, err = fit_order(G, int(n), o)
+                    out.append(dict(series_id=sid, p=o["p"], d=1, q=o["q"], sp=o["sp"], sd=1,
+                                    sq=o["sq"], s=s, aic=aic, bic=bic, log_likelihood=llf,
+                                    converged=err is None, error=err, n_obs=int(n)))
+            yield pd.DataFrame(out, columns=[c.split()[0] for c in GRID_SCHEMA.split(", ")])
+
+    return grams.mapInPandas(run, GRID_SCHEMA)
+
+
+def best_orders(grid: DataFrame) -> DataFrame:
+    """Per series the converged candidate with least BIC, then AIC, then order."""
+    w = Window.partitionBy("series_id").orderBy("bic", "aic", "p", "q", "sp", "sq")
+    return (grid.where("converged").withColumn("__r", F.row_number().over(w))
+            .where("__r = 1").drop("__r"))
+
+
+def series_grams(reg_rows: DataFrame, fit_on: str = "train") -> DataFrame:
+    """One stage-2 Gram matrix (and row count) per series."""
+    rows = reg_rows.where(F.col("r_ok"))
+    if fit_on != "all":
+        rows = rows.where(F.col("split") == fit_on)
+    grams = _sum_outer(rows, ["series_id"], "r", 7)
+    n = rows.groupBy("series_id").agg(F.count(F.lit(1)).alias("n"))
+    return grams.join(n, "series_id")
+
+
+def origin_grams(reg_rows: DataFrame, inclusive: bool = False,
+                 window: int | None = None) -> DataFrame:
+    """Running stage-2 Gram (28 running sums) of the valid rows before each
+    row (through it when ``inclusive``); with ``window`` only the last
+    ``window`` rows count (difference of running sums, no sliding frame)."""
+    end = 0 if inclusive else -1
+    w = series_order().rowsBetween(Window.unboundedPreceding, end)
+    df = reg_rows
+    pairs = [(i, j) for i in range(7) for j in range(i, 7)]
+    ok = F.col("r_ok")
+    sums = [F.coalesce(F.sum(F.when(ok, F.col("r")[i] * F.col("r")[j])).over(w), F.lit(0.0))
+            for i, j in pairs]
+    df = df.withColumn("gsum", F.array(*sums))
+    df = df.withColumn("gn", F.coalesce(F.count(F.when(ok, 1)).over(w), F.lit(0)))
+    if window:
+        o = series_order()
+        old = F.lag("gsum", window).over(o)
+        df = df.withColumn("gsum", F.when(old.isNull(), F.col("gsum")).otherwise(
+            F.zip_with("gsum", old, lambda a, b: a - b)))
+        df = df.withColumn("gn", F.col("gn") - F.coalesce(F.lag("gn", window).over(o), F.lit(0)))
+    return df
+
+
+def _expand_pairs(v: np.ndarray) -> np.ndarray:
+    G = np.zeros((7, 7))
+    k = 0
+    for i in range(7):
+        for j in range(i, 7):
+            G[i, j] = G[j, i] = v[k]
+            k += 1
+    return G
+
+
+def psi_weights(beta: np.ndarray, s: int, H: int) -> np.ndarray:
+    """MA(infinity) weights of the model on the undifferenced series."""
+    ar = np.zeros(s + 2)
+    ar[0] = 1.0
+    ar[1] -= beta[0]
+    ar[s] -= beta[1]
+    ar[s + 1] -= beta[2]
+    diff = np.zeros(s + 2)
+    diff[0], diff[1], diff[s], diff[s + 1] = 1.0, -1.0, -1.0, 1.0
+    full = np.convolve(ar, diff)  # phi(B) (1-B)(1-B^s)
+    phi = -full[1:]
+    theta = np.zeros(H + 1)
+    for lag, c in ((1, beta[3]), (s, beta[4]), (s + 1, beta[5])):
+        if lag <= H:
+            theta[lag] = c
+    psi = np.zeros(H)
+    psi[0] = 1.0
+    for j in range(1, H):
+        acc = theta[j] if j < len(theta) else 0.0
+        for i in range(1, min(j, len(phi)) + 1):
+            acc += phi[i - 1] * psi[j - i]
+        psi[j] = acc
+    return psi
+
+
+def forecast_path(beta, sigma2, ys, ws, es, H: int, s: int, z: float = Z80):
+    """Point forecasts and bounds for steps 1..H from the last observed
+    values (``ys`` last s+1 loads, ``ws``/``es`` last s+1 w and e, oldest
+    first)."""
+    y = list(ys)
+    w = list(ws)
+    e = list(es)
+    out = []
+    for _ in range(H):
+        wh = (beta[0] * w[-1] + beta[1] * w[-s] + beta[2] * w[-s - 1]
+              + beta[3] * e[-1] + beta[4] * e[-s] + beta[5] * e[-s - 1])
+        yh = wh + y[-1] + y[-s] - y[-s - 1]
+        w.append(wh)
+        e.append(0.0)
+        y.append(yh)
+        out.append(yh)
+    psi = psi_weights(beta, s, H)
+    sd = np.sqrt(sigma2 * np.cumsum(psi ** 2))
+    out = np.asarray(out)
+    return out, out - z * sd, out + z * sd
+
+
+FC_SCHEMA = ("series_id long, split string, train_end timestamp, horizon int, "
+             "yhat double, lo double, hi double, p int, q int, sp int, sq int")
+
+
+def forecast_origins_batch(origin_rows: DataFrame, s: int = 24, level_z: float = Z80) -> DataFrame:
+    """Solve and forecast every origin row: needs ``gsum``, ``gn``, ``H``, the
+    order columns and the tails ``ys``, ``ws``, ``es``; failed fits give
+    NULL forecasts for all steps."""
+
+    def run(batches):
+        for pdf in batches:
+            out = []
+            for r in pdf.itertuples(index=False):
+                o = dict(p=int(r.p), q=int(r.q), sp=int(r.sp), sq=int(r.sq))
+                H = int(r.H)
+                G = _expand_pairs(np.asarray(r.gsum, dtype=float))
+                beta, sigma2, _, _, _, err = fit_order(G, int(r.gn), o)
+                ok = (err is None and r.ys is not None and len(r.ys) == s + 1
+                      and len(r.ws) == s + 1 and len(r.es) == s + 1
+                      and all(v is not None and np.isfinite(v) for v in list(r.ws) + list(r.es)))
+                if ok:
+                    yh, lo, hi = forecast_path(beta, sigma2, r.ys, r.ws, r.es, H, s, level_z)
+                else:
+                    yh = lo = hi = np.full(H, np.nan)
+                for h in range(H):
+                    out.append((r.series_id, r.split, r.train_end, h + 1, yh[h], lo[h], hi[h],
+                                o["p"], o["q"], o["sp"], o["sq"]))
+            yield pd.DataFrame(out, columns=[c.split()[0] for c in FC_SCHEMA.split(", ")])
+
+    return origin_rows.mapInPandas(run, FC_SCHEMA)
+
+
+def tails(df: DataFrame, s: int = 24, inclusive: bool = False) -> DataFrame:
+    """Last s+1 loads, w and e before each row (through it when
+    ``inclusive``), oldest first."""
+    w = (series_order().rowsBetween(-s, 0) if inclusive
+         else series_order().rowsBetween(-(s + 1), -1))
+    return (df.withColumn("ys", F.collect_list("load").over(w))
+              .withColumn("ws", F.collect_list(F.coalesce("w", F.lit(float("nan")))).over(w))
+              .withColumn("es", F.collect_list(F.coalesce("e", F.lit(float("nan")))).over(w)))
