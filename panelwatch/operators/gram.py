@@ -324,3 +324,42 @@ def tails(df: DataFrame, s: int = 24, inclusive: bool = False) -> DataFrame:
     return (df.withColumn("ys", F.collect_list("load").over(w))
               .withColumn("ws", F.collect_list(F.coalesce("w", F.lit(float("nan")))).over(w))
               .withColumn("es", F.collect_list(F.coalesce("e", F.lit(float("nan")))).over(w)))
+
+
+REFIT_SCHEMA = ("series_id long, ts timestamp, reason string, status string, error string, "
+                "n_obs long, sigma2 double, p int, q int, sp int, sq int, "
+                "yhat array<double>, lo array<double>, hi array<double>")
+
+
+def refit_points(point_rows: DataFrame, s: int = 24, level_z: float = Z80) -> DataFrame:
+    """Solve the model at each refit point and forecast ``H`` steps past it.
+
+    ``point_rows`` carry ``gsum``/``gn`` (the Gram of the refit window),
+    the tails ``ys``/``ws``/``es`` through the point, ``H`` (0 = refit only)
+    and the order columns.  One output row per point with the fit status and
+    the forecast path as arrays (empty when ``H`` is 0, NULL when failed).
+    """
+
+    def run(batches):
+        cols = [c.split()[0] for c in REFIT_SCHEMA.split(", ")]
+        for pdf in batches:
+            out = []
+            for r in pdf.itertuples(index=False):
+                o = dict(p=int(r.p), q=int(r.q), sp=int(r.sp), sq=int(r.sq))
+                H = int(r.H)
+                G = _expand_pairs(np.asarray(r.gsum, dtype=float))
+                beta, sigma2, _, _, _, err = fit_order(G, int(r.gn), o)
+                tails_ok = (r.ys is not None and len(r.ys) == s + 1 and len(r.ws) == s + 1
+                            and all(v is not None and np.isfinite(v)
+                                    for v in list(r.ws) + list(r.es)))
+                if err is None and not tails_ok:
+                    err = "history shorter than the seasonal lags"
+                yh = lo = hi = None
+                if err is None:
+                    a, b, c = forecast_path(beta, sigma2, r.ys, r.ws, r.es, H, s, level_z)
+                    yh, lo, hi = a.tolist(), b.tolist(), c.tolist()
+                out.append((r.series_id, r.ts, r.reason, "ok" if err is None else "failed", err,
+                            int(r.gn), sigma2, o["p"], o["q"], o["sp"], o["sq"], yh, lo, hi))
+            yield pd.DataFrame(out, columns=cols)
+
+    return point_rows.mapInPandas(run, REFIT_SCHEMA)

@@ -39,7 +39,11 @@ def differencing_advice(spark: SparkSession, base: str) -> DataFrame:
 
 def seasonality_diagnostics(spark: SparkSession, base: str) -> DataFrame:
     """One row per series: component summary, level ADF result and advice."""
-    rows = I.clean_load(spark, base)
+    return diagnostics_of(I.clean_load(spark, base))
+
+
+def diagnostics_of(rows: DataFrame) -> DataFrame:
+    """Diagnostics of clean rows with load (series_id, ts, load)."""
     summary = D.component_summary(D.decompose(rows, 24, robust=True))
     tests = D.adf(D.adf_variants(rows, 24))
     level = tests.where(F.col("variant") == "level").select(

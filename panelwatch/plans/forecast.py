@@ -13,16 +13,23 @@ from panelwatch.plans.splits import split_rows
 ORDER_COLS = ["p", "q", "sp", "sq"]
 
 
-def model_rows(spark: SparkSession, base: str, s: int = 24) -> DataFrame:
+def model_rows_of(rows: DataFrame, s: int = 24) -> DataFrame:
     """Split rows with differenced values, innovation proxies and the
     stage-2 regressors."""
-    rows = split_rows(spark, base)
     return G.regressors(G.stage1(G.differenced(rows, s), s, "train"), s)
 
 
+def model_rows(spark: SparkSession, base: str, s: int = 24) -> DataFrame:
+    return model_rows_of(split_rows(spark, base), s)
+
+
+def order_grid_of(rows: DataFrame, s: int = 24) -> DataFrame:
+    """All candidate orders of every series fitted on its train rows."""
+    return G.score_grid(G.series_grams(model_rows_of(rows, s), "train"), s)
+
+
 def order_grid(spark: SparkSession, base: str, s: int = 24) -> DataFrame:
-    grams = G.series_grams(model_rows(spark, base, s), "train")
-    return G.score_grid(grams, s)
+    return order_grid_of(split_rows(spark, base), s)
 
 
 def order_grid_search(spark: SparkSession, base: str) -> DataFrame:
@@ -59,21 +66,25 @@ def sarima_forecast(spark: SparkSession, base: str, H: int = 24, s: int = 24) ->
                      "yhat", "lo", "hi", *ORDER_COLS)
 
 
-def backtest_steps(spark: SparkSession, base: str, s: int = 24) -> DataFrame:
+def backtest_of(split: DataFrame, grid: DataFrame, s: int = 24) -> DataFrame:
     """Rolling-origin forecasts over dev (24 h, stride 24) and test (168 h,
-    stride 168): the model at each origin is fitted on every row before it."""
-    rows = model_rows(spark, base, s)
-    grid = order_grid(spark, base, s)
-    df = G.tails(G.origin_grams(rows), s)
+    stride 168) of the split rows ``split`` with the orders chosen from
+    ``grid``: the model at each origin is fitted on every row before it."""
+    df = G.tails(G.origin_grams(model_rows_of(split, s)), s)
     origins = S.origin_rows(df).where("is_origin").select(
         "series_id", "split", F.col("ts").alias("train_end"), "H", "gsum", "gn", "ys", "ws", "es")
     fc = G.forecast_origins_batch(_with_orders(origins, grid), s)
-    steps = S.horizon_expansion(split_rows(spark, base))
+    steps = S.horizon_expansion(split)
     return steps.join(fc, ["series_id", "split", "train_end", "horizon"], "left").select(
         "series_id", "split", "train_end", "horizon", "ts", "y_true", "yhat", "lo", "hi",
         *ORDER_COLS)
 
 
+def backtest_steps(spark: SparkSession, base: str, s: int = 24) -> DataFrame:
+    rows = split_rows(spark, base)
+    return backtest_of(rows, order_grid_of(rows, s), s)
+
+
 def expanding_backtest(spark: SparkSession, base: str) -> DataFrame:
     return backtest_steps(spark, base)
 
