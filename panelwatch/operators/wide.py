@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelwatch.functions import iso_z, nan_to_null
@@ -109,24 +109,31 @@ def tidy_clean(candidates: DataFrame) -> DataFrame:
     return one.select("series_id", "ts", "r.load", "r.wind", "r.solar")
 
 
+def retention_start(wide: DataFrame, years: int = 3) -> Column:
+    """``utc_timestamp >= max(utc_timestamp) - years`` as a predicate on a
+    literal: the maximum is read once (one column, one value), so the cut is
+    a plain filter that reaches the parquet scan instead of a join with a
+    one-row table.  An empty table keeps nothing."""
+    m = wide.agg(F.unix_micros(F.max("utc_timestamp")).alias("m")).first()["m"]
+    if m is None:
+        return F.lit(False)
+    start = F.timestamp_micros(F.lit(int(m))) - F.expr(f"INTERVAL {int(years)} YEARS")
+    return F.col("utc_timestamp") >= start
+
+
 def retention_cut(wide: DataFrame, years: int = 3) -> DataFrame:
     """Rows with ``utc_timestamp >= max - years`` (calendar years, inclusive);
     the stamp is rendered as ``yyyy-MM-ddTHH:mm:ssZ``."""
     wide = trim_columns(wide)
-    m = wide.agg(F.max("utc_timestamp").alias("__m"))
-    cut = wide.crossJoin(F.broadcast(m)).where(
-        F.col("utc_timestamp") >= F.col("__m") - F.expr(f"INTERVAL {int(years)} YEARS"))
-    return cut.drop("__m").withColumn("utc_timestamp", iso_z("utc_timestamp"))
+    cut = wide.where(retention_start(wide, years))
+    return cut.withColumn("utc_timestamp", iso_z("utc_timestamp"))
 
 
 def retention_report(wide: DataFrame, years: int = 3) -> DataFrame:
     """Kept rows, removed rows and percent removed of ``retention_cut``."""
     wide = trim_columns(wide)
-    mx = wide.agg(F.max("utc_timestamp").alias("__m"))
-    flagged = wide.crossJoin(F.broadcast(mx)).select(
-        F.coalesce(F.col("utc_timestamp") >= F.col("__m") - F.expr(f"INTERVAL {int(years)} YEARS"),
-                   F.lit(False)).alias("keep"))
-    agg = flagged.agg(F.count_if("keep").alias("kept"), F.count_if(~F.col("keep")).alias("removed"))
+    keep = F.coalesce(retention_start(wide, years), F.lit(False))
+    agg = wide.agg(F.count_if(keep).alias("kept"), F.count_if(~keep).alias("removed"))
     total = F.col("kept") + F.col("removed")
     return agg.select("kept", "removed",
                       F.when(total > 0, 100.0 * F.col("removed") / total).otherwise(0.0)
