@@ -355,7 +355,9 @@ def refit_points(point_rows: DataFrame, s: int = 24, level_z: float = Z80) -> Da
                 if err is None and not tails_ok:
                     err = "history shorter than the seasonal lags"
                 yh = lo = hi = None
-                if err is None:
+                if err is None and H == 0:
+                    yh, lo, hi = [], [], []
+                elif err is None:
                     a, b, c = forecast_path(beta, sigma2, r.ys, r.ws, r.es, H, s, level_z)
                     yh, lo, hi = a.tolist(), b.tolist(), c.tolist()
                 out.append((r.series_id, r.ts, r.reason, "ok" if err is None else "failed", err,

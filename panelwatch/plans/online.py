@@ -61,3 +61,9 @@ def online_adaptation(spark: SparkSession, base: str) -> DataFrame:
     """The update log of a full online run (one row per refit)."""
     paths = run_online_adaptation(spark, base, run_dir(spark, "online-adaptation"))
     return spark.read.parquet(paths[UPDATES])
+
+
+def online_forecast_log(spark: SparkSession, base: str) -> DataFrame:
+    """The 24-hour forecasts logged by a full online run (one row per step)."""
+    paths = run_online_adaptation(spark, base, run_dir(spark, "online-forecasts"))
+    return spark.read.parquet(paths[FORECASTS])

@@ -42,6 +42,11 @@ def retention_report(spark: SparkSession, base: str, years: int = 3) -> DataFram
     return W.retention_report(wide(spark, base), years)
 
 
+def tidy_series_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Rows, time range and NULL counts of every zone of the tidy table."""
+    return tidy_profile(wide_to_tidy(spark, base))
+
+
 def tidy_profile(tidy: DataFrame) -> DataFrame:
     """Per-zone rows, time range and NULL counts of a tidy table."""
     return tidy.groupBy("series_id").agg(

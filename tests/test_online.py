@@ -59,3 +59,15 @@ def test_online_run_matches_direct_refit(spark, sf01, tmp_path):
               & (log.train_end == one.ts + np.timedelta64(1, "h"))].sort_values("horizon")
     assert np.allclose(got.yhat, yh, rtol=1e-6) and np.allclose(got.hi, hi, rtol=1e-6)
     assert int(one.n_window) == len(R)
+
+
+def test_drift_refit_logs_status_without_forecast(spark, sf001):
+    rows = PF.model_rows(spark, sf001)
+    last = rows.groupBy("series_id").agg(F.max("ts").alias("ts"))
+    trig = last.select("series_id", "ts", F.lit("drift").alias("reason"))
+    orders = spark.createDataFrame([], "series_id long, p int, q int, sp int, sq int")
+    fits = to_pandas(O.refit(O.refit_points(rows, trig, orders, window=2160)))
+    assert len(fits) == last.count() > 0
+    ok = fits[fits.status == "ok"]
+    assert len(ok) and all(len(v) == 0 for v in ok.yhat)
+    assert (fits[fits.status != "ok"].yhat.isna()).all()
