@@ -39,26 +39,29 @@ REG_NAMES = ["w", "w1", "ws", "ws1", "e1", "es", "es1"]
 
 
 def _sum_outer(df: DataFrame, key: list[str], vec: str, k: int) -> DataFrame:
-    """Per key, the sum over rows of ``vec vec'`` (flattened k*k), from one
-    partial sum per partition combined with an element-wise array sum."""
+    """Per key, the sum over rows of ``vec vec'`` (flattened k*k) and the row
+    count ``n``, from one partial sum per partition combined with an
+    element-wise array sum (map-side combine, one shuffle of k*k doubles per
+    key and partition)."""
 
     def partial(batches):
-        acc = {}
+        acc, cnt = {}, {}
         for pdf in batches:
             for kv, g in pdf.groupby(key, sort=False):
                 Z = np.nan_to_num(np.stack(g[vec].to_numpy()).astype(float))
                 kv = kv if isinstance(kv, tuple) else (kv,)
                 acc[kv] = acc.get(kv, 0) + Z.T @ Z
-        rows = [dict(zip(key, kv), g=G.ravel()) for kv, G in acc.items()]
-        yield pd.DataFrame(rows, columns=key + ["g"])
+                cnt[kv] = cnt.get(kv, 0) + len(g)
+        rows = [dict(zip(key, kv), g=G.ravel(), n=cnt[kv]) for kv, G in acc.items()]
+        yield pd.DataFrame(rows, columns=key + ["g", "n"])
 
     schema = ", ".join(f"{c} {df.schema[c].dataType.simpleString()}" for c in key) + \
-        ", g array<double>"
+        ", g array<double>, n long"
     parts = df.select(*key, vec).mapInPandas(partial, schema)
     zero = F.array_repeat(F.lit(0.0), k * k)
     return parts.groupBy(*key).agg(F.aggregate(
         F.collect_list("g"), zero, lambda acc, x: F.zip_with(acc, x, lambda a, b: a + b)
-    ).alias("gram"))
+    ).alias("gram"), F.sum("n").alias("n"))
 
 
 def differenced(split_rows: DataFrame, s: int = 24) -> DataFrame:
@@ -79,7 +82,7 @@ def stage1(diffed: DataFrame, s: int = 24, fit_on: str = "train") -> DataFrame:
     ok = F.col("w").isNotNull() & F.forall("wl", lambda x: x.isNotNull())
     fit_rows = df.where(ok & (F.col("split") == fit_on) if fit_on != "all" else ok)
     fit_rows = fit_rows.withColumn("vec", F.concat(F.array("w"), F.col("wl")))
-    grams = _sum_outer(fit_rows, ["series_id"], "vec", m + 1)
+    grams = _sum_outer(fit_rows, ["series_id"], "vec", m + 1).drop("n")
 
     def solve(batches):
         for pdf in batches:
@@ -187,11 +190,18 @@ def score_grid(grams: DataFrame, s: int = 24, grid: list[dict] | None = None) ->
     return grams.mapInPandas(run, GRID_SCHEMA)
 
 
+def order_rank(grid: DataFrame) -> DataFrame:
+    """Add ``selected``: the converged candidate with least BIC, then AIC,
+    then order, per series (one window, no self-join)."""
+    w = Window.partitionBy("series_id").orderBy(
+        F.col("converged").desc(), "bic", "aic", "p", "q", "sp", "sq")
+    return grid.withColumn("selected", F.coalesce(
+        (F.row_number().over(w) == 1) & F.col("converged"), F.lit(False)))
+
+
 def best_orders(grid: DataFrame) -> DataFrame:
     """Per series the converged candidate with least BIC, then AIC, then order."""
-    w = Window.partitionBy("series_id").orderBy("bic", "aic", "p", "q", "sp", "sq")
-    return (grid.where("converged").withColumn("__r", F.row_number().over(w))
-            .where("__r = 1").drop("__r"))
+    return order_rank(grid).where("selected").drop("selected")
 
 
 def series_grams(reg_rows: DataFrame, fit_on: str = "train") -> DataFrame:
@@ -199,9 +209,7 @@ def series_grams(reg_rows: DataFrame, fit_on: str = "train") -> DataFrame:
     rows = reg_rows.where(F.col("r_ok"))
     if fit_on != "all":
         rows = rows.where(F.col("split") == fit_on)
-    grams = _sum_outer(rows, ["series_id"], "r", 7)
-    n = rows.groupBy("series_id").agg(F.count(F.lit(1)).alias("n"))
-    return grams.join(n, "series_id")
+    return _sum_outer(rows, ["series_id"], "r", 7)
 
 
 def origin_grams(reg_rows: DataFrame, inclusive: bool = False,

@@ -35,10 +35,7 @@ def order_grid(spark: SparkSession, base: str, s: int = 24) -> DataFrame:
 def order_grid_search(spark: SparkSession, base: str) -> DataFrame:
     """All 16 seasonal ARIMA candidates per series (fitted on train rows)
     with AIC, BIC, failures and the chosen order flagged."""
-    grid = order_grid(spark, base)
-    best = G.best_orders(grid).select("series_id", *ORDER_COLS, F.lit(True).alias("selected"))
-    return (grid.join(best, ["series_id", *ORDER_COLS], "left")
-            .withColumn("selected", F.coalesce("selected", F.lit(False))))
+    return G.order_rank(order_grid(spark, base))
 
 
 def _with_orders(df: DataFrame, grid: DataFrame) -> DataFrame:
