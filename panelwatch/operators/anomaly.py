@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelwatch.functions import by_series, flag, series_order
-from panelwatch.operators.rolling import cusum, ewma, trailing_moments
+from panelwatch.operators.rolling import cusum, ewma, rolling_quantile, trailing_moments
 
 FORECAST_FIELDS = ["train_end", "horizon", "yhat", "lo", "hi", "forecast_id"]
 
@@ -123,11 +123,7 @@ def ewma_drift(zrows: DataFrame, alpha: float = 0.1, q: float = 0.95,
     (linear interpolation) of |z| over the last ``window`` rows."""
     df = (zrows.where(F.col("z").isNotNull())
                .withColumn("abs_z", F.abs(F.col("z"))))
-    df = ewma(df, "abs_z", alpha)
-    w = series_order()
-    full = F.row_number().over(w) >= window
-    thr = F.percentile("abs_z", q).over(w.rowsBetween(-(window - 1), 0))
-    df = df.withColumn("threshold", F.when(full, thr))
+    df = rolling_quantile(ewma(df, "abs_z", alpha), "abs_z", q, window, "threshold")
     return df.withColumn(
         "drift", F.coalesce(F.col("ewma") > F.col("threshold"), F.lit(False)))
 

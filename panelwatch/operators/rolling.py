@@ -16,12 +16,18 @@
 from __future__ import annotations
 
 import math
+import sys
 
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from panelwatch.functions import series_order
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def trailing_moments(df: DataFrame, col: str, width: int, *, order=("ts",),
                      prefix: str = "m", exclude_current: bool = False,
@@ -116,3 +122,26 @@ def ewma(df: DataFrame, col: str, alpha: float, out: str = "ewma", *,
     return (df.withColumn(out, F.pow(F.lit(beta), F.col("__off"))
                           * (F.col("__q") + F.col("__carry")))
               .drop("__i", "__blk", "__off", "__g", "__q", "__qend", "__carry"))
+
+
+def rolling_quantile(df: DataFrame, col: str, q: float, width: int, out: str,
+                     order: str = "ts") -> DataFrame:
+    """Add ``out``: the ``q`` quantile (linear interpolation between order
+    statistics) of ``col`` over the ``width`` rows ending at each row of a
+    series; NULL until ``width`` rows exist.
+
+    Spark's sliding-frame ``percentile`` re-sorts the whole frame for every
+    row (O(n * w log w)); here each series' rows go through one pandas rolling
+    quantile, which keeps the window sorted (O(n log w)).  A group is one
+    series' rows of this table, so its size is bounded by that series' span.
+    """
+    schema = T.StructType(list(df.schema.fields) + [T.StructField(out, T.DoubleType())])
+    names = schema.fieldNames()
+
+    def per_series(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(order, kind="stable")
+        vals = pdf[col].astype(float)
+        pdf[out] = vals.rolling(width, min_periods=width).quantile(q, interpolation="linear")
+        return pdf[names]
+
+    return df.groupBy("series_id").applyInPandas(per_series, schema)
