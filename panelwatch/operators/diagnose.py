@@ -19,11 +19,13 @@ import sys
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelwatch.functions import by_series, series_order
+from panelwatch.operators.outer import key_groups, vectors
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -170,25 +172,46 @@ def adf_variants(load_rows: DataFrame, s: int = 24) -> DataFrame:
 GRAM_SCHEMA = "series_id long, variant string, kind string, t long, n long, L int, vec array<double>"
 
 
+_GRAM_ARROW = pa.schema([
+    pa.field("series_id", pa.int64()), pa.field("variant", pa.string()),
+    pa.field("kind", pa.string()), pa.field("t", pa.int64()), pa.field("n", pa.int64()),
+    pa.field("L", pa.int32()), pa.field("vec", pa.list_(pa.float64())),
+])
+
+
 def _partial_grams(batches):
-    acc = {}
-    for pdf in batches:
-        head = pdf[pdf.kind == "head"]
-        if len(head):
-            yield head[["series_id", "variant", "kind", "t", "n", "L", "vec"]]
-        body = pdf[pdf.kind == "body"]
-        for (sid, var), g in body.groupby(["series_id", "variant"], sort=False):
-            Z = np.nan_to_num(np.stack(g.vec.to_numpy()).astype(float))
-            G = Z.T @ Z
-            key = (sid, var)
+    """Head rows (the first lags of each test) pass through; body rows are
+    summed into one Gram matrix per (series, variant) and task."""
+    acc, schema = {}, None
+    for b in batches:
+        if b.num_rows == 0:
+            continue
+        b = b.select(_GRAM_ARROW.names)
+        schema = b.schema
+        kind = np.asarray(b.column("kind").to_numpy(zero_copy_only=False))
+        head = b.filter(pa.array(kind == "head"))
+        if head.num_rows:
+            yield head
+        body = b.filter(pa.array(kind == "body"))
+        if body.num_rows == 0:
+            continue
+        K = len(body.column("vec").flatten()) // body.num_rows
+        Z = vectors(body, "vec", K)
+        n, L = body.column("n").to_numpy(), body.column("L").to_numpy()
+        for key, idx in key_groups(body, ["series_id", "variant"]).items():
+            G = Z[idx].T @ Z[idx]
             if key in acc:
                 acc[key][0] += G
             else:
-                acc[key] = [G, int(g.n.iloc[0]), int(g.L.iloc[0])]
-    rows = [{"series_id": k[0], "variant": k[1], "kind": "gram", "t": -1, "n": v[1], "L": v[2],
-             "vec": v[0].ravel()} for k, v in acc.items()]
-    if rows:
-        yield pd.DataFrame(rows)
+                acc[key] = [G, int(n[idx[0]]), int(L[idx[0]])]
+    if acc:
+        keys = list(acc)
+        yield pa.RecordBatch.from_pydict({
+            "series_id": [k[0] for k in keys], "variant": [k[1] for k in keys],
+            "kind": ["gram"] * len(keys), "t": [-1] * len(keys),
+            "n": [acc[k][1] for k in keys], "L": [acc[k][2] for k in keys],
+            "vec": pa.array([acc[k][0].ravel() for k in keys], type=schema.field("vec").type),
+        }, schema=schema)
 
 
 def _ols(G: np.ndarray, cols: list[int]):
@@ -270,7 +293,7 @@ def adf(variants: DataFrame, max_lag: int | None = None) -> DataFrame:
     df = df.withColumn("L", F.greatest(L, F.lit(0)).cast("int"))
     df = df.where(F.col("t") >= 1).withColumn(
         "kind", F.when(F.col("t") >= F.col("L") + 1, "body").otherwise("head"))
-    parts = df.select(*key, "kind", "t", "n", "L", "vec").mapInPandas(_partial_grams, GRAM_SCHEMA)
+    parts = df.select(*key, "kind", "t", "n", "L", "vec").mapInArrow(_partial_grams, GRAM_SCHEMA)
     short = variants.groupBy(*key).agg(F.count(F.lit(1)).alias("n"))
     solved = parts.groupBy(*key).applyInPandas(_adf_solve, ADF_SCHEMA)
     return (short.join(solved, key, "left")

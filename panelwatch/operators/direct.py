@@ -27,6 +27,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelwatch.operators.outer import outer_sums
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 L, H = 168, 24
@@ -79,29 +81,11 @@ def window_deltas(windows: DataFrame, stride: int = 24, cap: int = 8760,
     return plus.unionByName(minus)
 
 
-def delta_grams(deltas: DataFrame, dim: int, flush_keys: int = 256) -> DataFrame:
-    """Sum of ``sign * vec vec'`` per (series_id, k): partial sums per task
-    (flushed every ``flush_keys`` keys to bound memory), then one shuffle."""
-
-    def partial(batches):
-        acc = {}
-        for pdf in batches:
-            for (sid, k), g in pdf.groupby(["series_id", "k"], sort=False):
-                Z = np.stack(g["vec"].to_numpy()).astype(float)
-                Zs = Z * g["sign"].to_numpy()[:, None]
-                acc[(sid, k)] = acc.get((sid, k), 0) + Zs.T @ Z
-            if len(acc) >= flush_keys:
-                yield pd.DataFrame([dict(series_id=s, k=k, g=G.ravel()) for (s, k), G in acc.items()],
-                                   columns=["series_id", "k", "g"])
-                acc = {}
-        yield pd.DataFrame([dict(series_id=s, k=k, g=G.ravel()) for (s, k), G in acc.items()],
-                           columns=["series_id", "k", "g"])
-
-    parts = deltas.mapInPandas(partial, "series_id long, k long, g array<double>")
-    zero = F.array_repeat(F.lit(0.0), dim * dim)
-    return parts.groupBy("series_id", "k").agg(F.aggregate(
-        F.collect_list("g"), zero, lambda acc, x: F.zip_with(acc, x, lambda p, q: p + q)
-    ).alias("g"))
+def delta_grams(deltas: DataFrame, dim: int) -> DataFrame:
+    """Sum of ``sign * vec vec'`` per (series_id, k): partial sums per task,
+    then one shuffle."""
+    return outer_sums(deltas, ["series_id", "k"], "vec", dim, sign="sign").select(
+        "series_id", "k", F.col("gram").alias("g"))
 
 
 FORECAST_SCHEMA = ("series_id long, train_end timestamp, k long, fit_k long, n_windows long, "

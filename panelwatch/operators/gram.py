@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelwatch.functions import series_order
+from panelwatch.operators.outer import outer_sums
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -40,28 +41,9 @@ REG_NAMES = ["w", "w1", "ws", "ws1", "e1", "es", "es1"]
 
 def _sum_outer(df: DataFrame, key: list[str], vec: str, k: int) -> DataFrame:
     """Per key, the sum over rows of ``vec vec'`` (flattened k*k) and the row
-    count ``n``, from one partial sum per partition combined with an
-    element-wise array sum (map-side combine, one shuffle of k*k doubles per
-    key and partition)."""
-
-    def partial(batches):
-        acc, cnt = {}, {}
-        for pdf in batches:
-            for kv, g in pdf.groupby(key, sort=False):
-                Z = np.nan_to_num(np.stack(g[vec].to_numpy()).astype(float))
-                kv = kv if isinstance(kv, tuple) else (kv,)
-                acc[kv] = acc.get(kv, 0) + Z.T @ Z
-                cnt[kv] = cnt.get(kv, 0) + len(g)
-        rows = [dict(zip(key, kv), g=G.ravel(), n=cnt[kv]) for kv, G in acc.items()]
-        yield pd.DataFrame(rows, columns=key + ["g", "n"])
-
-    schema = ", ".join(f"{c} {df.schema[c].dataType.simpleString()}" for c in key) + \
-        ", g array<double>, n long"
-    parts = df.select(*key, vec).mapInPandas(partial, schema)
-    zero = F.array_repeat(F.lit(0.0), k * k)
-    return parts.groupBy(*key).agg(F.aggregate(
-        F.collect_list("g"), zero, lambda acc, x: F.zip_with(acc, x, lambda a, b: a + b)
-    ).alias("gram"), F.sum("n").alias("n"))
+    count ``n`` (partial sums per task, then one shuffle of k*k doubles per
+    key and task)."""
+    return outer_sums(df, key, vec, k)
 
 
 def differenced(split_rows: DataFrame, s: int = 24) -> DataFrame:

@@ -1,0 +1,86 @@
+"""Per-key sums of outer products ``sum_rows vec vec'`` from Arrow batches.
+
+Least-squares fits across the library (order search, unit-root tests, the
+direct forecaster) need only Gram matrices.  Each task adds up the outer
+products of its rows per key and emits one k*k array per key; a hash
+aggregate then adds the partial arrays.  Batches arrive as Arrow record
+batches (``mapInArrow``): a vector column becomes one (rows x k) NumPy
+matrix without building a Python object per row.
+"""
+
+from __future__ import annotations
+
+import sys
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_ARROW_TYPES = {T.LongType: pa.int64(), T.IntegerType: pa.int32(), T.StringType: pa.string()}
+
+
+def vectors(batch: pa.RecordBatch, col: str, k: int) -> np.ndarray:
+    """The fixed-length array column ``col`` as a (rows x k) matrix, NULL
+    elements as 0."""
+    flat = batch.column(col).flatten().to_numpy(zero_copy_only=False)
+    return np.nan_to_num(np.asarray(flat, dtype=float)).reshape(-1, k)
+
+
+def key_groups(batch: pa.RecordBatch, key: list[str]) -> dict[tuple, np.ndarray]:
+    """Row indices of ``batch`` per distinct value of the ``key`` columns."""
+    kdf = batch.select(key).to_pandas()
+    out = {}
+    for kv, idx in kdf.groupby(key, sort=False).indices.items():
+        out[kv if isinstance(kv, tuple) else (kv,)] = idx
+    return out
+
+
+def arrow_field(df: DataFrame, name: str) -> pa.Field:
+    return pa.field(name, _ARROW_TYPES[type(df.schema[name].dataType)])
+
+
+def outer_sums(df: DataFrame, key: list[str], vec: str, k: int, sign: str | None = None,
+               flush_keys: int = 1024) -> DataFrame:
+    """Per key: ``gram`` = sum of ``sign * vec vec'`` (flattened k*k, sign 1
+    when not given) and ``n`` = number of rows.
+
+    Partial sums are flushed every ``flush_keys`` keys, so a task's memory is
+    bounded whatever the number of keys it sees."""
+    fields = [arrow_field(df, c) for c in key]
+    schema = pa.schema(fields + [pa.field("g", pa.list_(pa.float64())),
+                                 pa.field("n", pa.int64())])
+
+    def emit(acc, cnt):
+        cols = {c: [kv[i] for kv in acc] for i, c in enumerate(key)}
+        cols["g"] = pa.array([G.ravel() for G in acc.values()], type=pa.list_(pa.float64()))
+        cols["n"] = [cnt[kv] for kv in acc]
+        return pa.RecordBatch.from_pydict(cols, schema=schema)
+
+    def partial(batches):
+        acc, cnt = {}, {}
+        for b in batches:
+            if b.num_rows == 0:
+                continue
+            Z = vectors(b, vec, k)
+            S = Z if sign is None else Z * b.column(sign).to_numpy(zero_copy_only=False)[:, None]
+            for kv, idx in key_groups(b, key).items():
+                acc[kv] = acc.get(kv, 0) + S[idx].T @ Z[idx]
+                cnt[kv] = cnt.get(kv, 0) + len(idx)
+            if len(acc) >= flush_keys:
+                yield emit(acc, cnt)
+                acc, cnt = {}, {}
+        if acc:
+            yield emit(acc, cnt)
+
+    ddl = ", ".join(f"{c} {df.schema[c].dataType.simpleString()}" for c in key)
+    cols = [*key, vec] + ([sign] if sign else [])
+    parts = df.select(*cols).mapInArrow(partial, f"{ddl}, g array<double>, n long")
+    zero = F.array_repeat(F.lit(0.0), k * k)
+    return parts.groupBy(*key).agg(F.aggregate(
+        F.collect_list("g"), zero, lambda acc, x: F.zip_with(acc, x, lambda a, b: a + b)
+    ).alias("gram"), F.sum("n").alias("n"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from panelwatch.operators import diagnose as D
 from panelwatch.plans import inputs as I
+from panelwatch.session import materialize
 
 
 def differencing(spark: SparkSession, base: str, d: int = 1, D_: int = 1) -> DataFrame:
@@ -43,9 +44,12 @@ def seasonality_diagnostics(spark: SparkSession, base: str) -> DataFrame:
 
 
 def diagnostics_of(rows: DataFrame) -> DataFrame:
-    """Diagnostics of clean rows with load (series_id, ts, load)."""
+    """Diagnostics of clean rows with load (series_id, ts, load).  The rows and
+    the test results (three per series) are stored once because the
+    decomposition, the tests and the advice all read them."""
+    rows = materialize(rows.select("series_id", "ts", "load"))
     summary = D.component_summary(D.decompose(rows, 24, robust=True))
-    tests = D.adf(D.adf_variants(rows, 24))
+    tests = materialize(D.adf(D.adf_variants(rows, 24)))
     level = tests.where(F.col("variant") == "level").select(
         "series_id", F.col("adf_stat").alias("level_adf_stat"),
         F.col("p_value").alias("level_p_value"), F.col("used_lag").alias("level_used_lag"))

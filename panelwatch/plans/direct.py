@@ -10,6 +10,7 @@ from panelwatch.operators import direct as D
 from panelwatch.operators import splits as S
 from panelwatch.plans import inputs as I
 from panelwatch.plans.splits import split_rows
+from panelwatch.session import materialize
 
 Z80, SPREAD = 1.28, 0.1  # interval half-width = Z80 * SPREAD * spread of the path
 
@@ -18,7 +19,7 @@ def neural_direct_forecast(spark: SparkSession, base: str) -> DataFrame:
     """Test-origin forecasts of the direct 168 -> 24 model, refitted at each
     origin on the capped history, laid out on clock hours with the actual
     load and approximate interval bounds from the spread of each path."""
-    rows = split_rows(spark, base)
+    rows = materialize(split_rows(spark, base))
     sched = S.retrain_schedule(rows)
     paths = D.direct_forecasts(rows, sched)
     steps = paths.select("series_id", "train_end", "n_windows",

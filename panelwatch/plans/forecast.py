@@ -9,6 +9,7 @@ from panelwatch.operators import gram as G
 from panelwatch.operators import metrics as M
 from panelwatch.operators import splits as S
 from panelwatch.plans.splits import split_rows
+from panelwatch.session import materialize
 
 ORDER_COLS = ["p", "q", "sp", "sq"]
 
@@ -29,7 +30,7 @@ def order_grid_of(rows: DataFrame, s: int = 24) -> DataFrame:
 
 
 def order_grid(spark: SparkSession, base: str, s: int = 24) -> DataFrame:
-    return order_grid_of(split_rows(spark, base), s)
+    return order_grid_of(materialize(split_rows(spark, base)), s)
 
 
 def order_grid_search(spark: SparkSession, base: str) -> DataFrame:
@@ -49,8 +50,9 @@ def _with_orders(df: DataFrame, grid: DataFrame) -> DataFrame:
 def sarima_forecast(spark: SparkSession, base: str, H: int = 24, s: int = 24) -> DataFrame:
     """Forecast ``H`` hours past the end of each series with its chosen
     order, fitted on all its rows; failed fits give NULL forecasts."""
-    rows = model_rows(spark, base, s)
-    grid = order_grid(spark, base, s)
+    split = materialize(split_rows(spark, base))
+    rows = model_rows_of(split, s)
+    grid = order_grid_of(split, s)
     df = G.tails(G.origin_grams(rows, inclusive=True), s, inclusive=True)
     last = df.withColumn("__last", F.row_number().over(
         S.series_order(F.col("ts").desc())) == 1).where("__last")
@@ -78,7 +80,7 @@ def backtest_of(split: DataFrame, grid: DataFrame, s: int = 24) -> DataFrame:
 
 
 def backtest_steps(spark: SparkSession, base: str, s: int = 24) -> DataFrame:
-    rows = split_rows(spark, base)
+    rows = materialize(split_rows(spark, base))
     return backtest_of(rows, order_grid_of(rows, s), s)
 
 
@@ -86,7 +88,8 @@ def expanding_backtest(spark: SparkSession, base: str) -> DataFrame:
     return backtest_steps(spark, base)
 
 
-def backtest_scores(spark: SparkSession, base: str) -> DataFrame:
+def backtest_scores(spark: SparkSession, base: str, s: int = 24) -> DataFrame:
     """Standard metrics of the backtest per series and split."""
-    scale = M.train_scale(split_rows(spark, base))
-    return M.evaluate(backtest_steps(spark, base), scale, ["series_id", "split"])
+    rows = materialize(split_rows(spark, base))
+    steps = backtest_of(rows, order_grid_of(rows, s), s)
+    return M.evaluate(steps, M.train_scale(rows), ["series_id", "split"])

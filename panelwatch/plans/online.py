@@ -14,35 +14,41 @@ from panelwatch.operators import gram as G
 from panelwatch.operators import metrics as M
 from panelwatch.operators import online as O
 from panelwatch.plans import inputs as I
-from panelwatch.plans.forecast import model_rows, order_grid
-from panelwatch.plans.splits import split_rows
-from panelwatch.session import run_dir
+from panelwatch.operators import splits as S
+from panelwatch.plans.forecast import model_rows_of, order_grid_of
+from panelwatch.session import materialize, run_dir
 
 FITS, FORECASTS, UPDATES = "refits", "online_forecasts", "online_updates"
 
 
-def refit_triggers_of(spark: SparkSession, base: str) -> DataFrame:
+def triggers_of(clean: DataFrame, forecast_log: DataFrame) -> DataFrame:
     """Refit reasons per served hour, from the drift test on the logged
     online forecasts."""
-    clean = I.clean(spark, base)
-    online = A.newest_forecasts(I.forecast_log(spark, base), "online")
+    online = A.newest_forecasts(forecast_log, "online")
     drift = A.ewma_drift(A.online_zscore(A.attach_actuals(online, clean)))
     hours = A.served_hours(C.with_load(clean), online)
     return A.refit_triggers(hours, drift)
 
 
+def refit_triggers_of(spark: SparkSession, base: str) -> DataFrame:
+    return triggers_of(I.clean(spark, base), I.forecast_log(spark, base))
+
+
 def run_online_adaptation(spark: SparkSession, base: str, out: str,
                           window: int = 2160, H: int = 24) -> dict[str, str]:
     """Run the whole job and write its three tables under ``out``: the refit
     results, the forecast log and the update log.  Returns their paths.
 
-    The refits are written first and read back, so the solver runs once and
+    The clean table and its split rows are stored once (every stage reads
+    them); the refits are written and read back, so the solver runs once and
     the two logs derive from a stored table rather than a long lineage.
     """
     paths = {name: os.path.join(out, name) for name in (FITS, FORECASTS, UPDATES)}
-    orders = G.best_orders(order_grid(spark, base)).select("series_id", *O.ORDER_COLS)
-    points = O.refit_points(model_rows(spark, base), refit_triggers_of(spark, base), orders,
-                            window, H)
+    clean = materialize(I.clean(spark, base))
+    rows = materialize(S.split_positions(C.with_load(clean)))
+    orders = G.best_orders(order_grid_of(rows)).select("series_id", *O.ORDER_COLS)
+    points = O.refit_points(model_rows_of(rows), triggers_of(clean, I.forecast_log(spark, base)),
+                            orders, window, H)
     O.refit(points).write.mode("overwrite").parquet(paths[FITS])
     fits = spark.read.parquet(paths[FITS])
 
@@ -50,9 +56,9 @@ def run_online_adaptation(spark: SparkSession, base: str, out: str,
     log.write.mode("overwrite").parquet(paths[FORECASTS])
     log = spark.read.parquet(paths[FORECASTS])
 
-    served = A.attach_actuals(O.served_forecasts(log), I.clean(spark, base))
+    served = A.attach_actuals(O.served_forecasts(log), clean)
     served = served.where(F.col("y_true").isNotNull() & F.col("yhat").isNotNull())
-    scores = M.rolling_week_scores(served, M.train_scale(split_rows(spark, base)))
+    scores = M.rolling_week_scores(served, M.train_scale(rows))
     O.update_log(fits, scores).write.mode("overwrite").parquet(paths[UPDATES])
     return paths
 

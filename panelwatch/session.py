@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int = 8, app: str = "panelwatch") -> SparkSession:
@@ -44,3 +44,12 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh sub-folder of the shared folder for one run of one job."""
     return os.path.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Store ``df`` once in the shared checkpoint folder and return a frame
+    reading it, for inputs that several branches of one plan consume: the
+    branches read the stored copy instead of each re-running its shuffles, and
+    a lost executor recomputes nothing before this point."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
