@@ -6,11 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelwatch.operators import cleaning as C
 from panelwatch.plans import inputs as I
+from panelwatch.plans.output import fresh, keep_by_series
+
+
+def reading_dedupe_job(spark: SparkSession, base: str, out: str) -> DataFrame:
+    """Write the clean table (one row per series and hour) partitioned by
+    series under ``out`` and return it."""
+    return keep_by_series(spark, I.clean(spark, base).select(*C.CLEAN_COLUMNS), out, "clean")
 
 
 def reading_dedupe(spark: SparkSession, base: str) -> DataFrame:
     """One row per series and hour from the delivered metering feed."""
-    return I.clean(spark, base).select(*C.CLEAN_COLUMNS)
+    return reading_dedupe_job(spark, base, fresh(spark, "reading-dedupe"))
 
 
 def series_profile(spark: SparkSession, base: str) -> DataFrame:

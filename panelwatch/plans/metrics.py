@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from panelwatch.operators import anomaly as A
 from panelwatch.operators import metrics as M
 from panelwatch.plans import inputs as I
+from panelwatch.plans.output import fresh, keep_table
 from panelwatch.plans.splits import SPLIT_CTE, split_rows
 from panelwatch.sources import read_table
 
@@ -19,16 +20,34 @@ def scored_forecasts(spark: SparkSession, base: str) -> DataFrame:
     return fc.join(labels, ["series_id", "ts"])
 
 
-def forecast_evaluation(spark: SparkSession, base: str) -> DataFrame:
+def evaluation_of(spark: SparkSession, base: str) -> DataFrame:
     """MASE, sMAPE, MSE, RMSE, MAPE and coverage per series, model and split."""
     scale = M.train_scale(split_rows(spark, base))
     return M.evaluate(scored_forecasts(spark, base), scale, ["series_id", "model", "split"])
 
 
+def test_comparison_of(summary: DataFrame) -> DataFrame:
+    """Models side by side on the test split of a score summary."""
+    return (summary.where(F.col("split") == "test")
+            .select("series_id", "model", "mase", "smape", "rmse", "coverage_80"))
+
+
+def forecast_evaluation_job(spark: SparkSession, base: str, out: str) -> DataFrame:
+    """Write the score summary and, from it, the test-only comparison;
+    return the summary."""
+    summary = keep_table(spark, evaluation_of(spark, base), out, "evaluation")
+    keep_table(spark, test_comparison_of(summary), out, "test_comparison")
+    return summary
+
+
+def forecast_evaluation(spark: SparkSession, base: str) -> DataFrame:
+    """MASE, sMAPE, MSE, RMSE, MAPE and coverage per series, model and split."""
+    return forecast_evaluation_job(spark, base, fresh(spark, "forecast-evaluation"))
+
+
 def test_split_comparison(spark: SparkSession, base: str) -> DataFrame:
     """Models side by side on the test split."""
-    return (forecast_evaluation(spark, base).where(F.col("split") == "test")
-            .select("series_id", "model", "mase", "smape", "rmse", "coverage_80"))
+    return test_comparison_of(evaluation_of(spark, base))
 
 
 def rolling_week_scores(spark: SparkSession, base: str) -> DataFrame:

@@ -10,6 +10,8 @@ from panelwatch.operators import metrics as M
 from panelwatch.operators import splits as S
 from panelwatch.plans import inputs as I
 from panelwatch.plans.cleaning import CLEAN_CTE
+from panelwatch.plans.output import fresh, keep_by_series, keep_table
+from panelwatch.session import materialize
 from panelwatch.sources import read_table
 
 
@@ -18,9 +20,15 @@ def split_rows(spark: SparkSession, base: str) -> DataFrame:
     return S.split_positions(I.clean_load(spark, base))
 
 
+def chrono_split_job(spark: SparkSession, base: str, out: str) -> DataFrame:
+    """Write the split table partitioned by series and split; return it."""
+    rows = split_rows(spark, base).select("series_id", "ts", "load", "split")
+    return keep_by_series(spark, rows, out, "splits", "split")
+
+
 def chrono_split(spark: SparkSession, base: str) -> DataFrame:
     """80/10/10 chronological split of every clean series."""
-    return split_rows(spark, base).select("series_id", "ts", "load", "split")
+    return chrono_split_job(spark, base, fresh(spark, "chrono-split"))
 
 
 def split_report(spark: SparkSession, base: str) -> DataFrame:
@@ -72,12 +80,19 @@ def seasonal_naive_steps(spark: SparkSession, base: str) -> DataFrame:
     return FC.seasonal_naive_steps(split_rows(spark, base))
 
 
+def seasonal_naive_backtest_job(spark: SparkSession, base: str, out: str) -> DataFrame:
+    """Write the step-level seasonal-naive forecasts of every dev and test
+    origin per series, then their scores per series and split; return the
+    scores."""
+    rows = materialize(split_rows(spark, base))
+    steps = keep_by_series(spark, FC.seasonal_naive_steps(rows), out, "naive_steps")
+    scores = M.evaluate(steps, M.train_scale(rows), ["series_id", "split"], coverage=False)
+    return keep_table(spark, scores, out, "naive_scores")
+
+
 def seasonal_naive_backtest(spark: SparkSession, base: str) -> DataFrame:
     """Seasonal-naive backtest at every dev and test origin, scored per split."""
-    rows = split_rows(spark, base)
-    steps = FC.seasonal_naive_steps(rows)
-    scores = M.evaluate(steps, M.train_scale(rows), ["series_id", "split"], coverage=False)
-    return scores
+    return seasonal_naive_backtest_job(spark, base, fresh(spark, "naive-backtest"))
 
 
 # Reference SQL (DuckDB) restating the split contracts.

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelwatch.operators import wide as W
+from panelwatch.plans.output import fresh, keep_by_series, keep_table
 from panelwatch.sources.tables import read_wide, table_path
 
+LOG = logging.getLogger(__name__)
+
 
 def wide(spark: SparkSession, base: str) -> DataFrame:
     """The wide export, read with a schema declared from its header."""
@@ -28,14 +33,35 @@ def measure_column_map(spark: SparkSession, base: str) -> DataFrame:
     return spark.createDataFrame(rows, MAP_SCHEMA)
 
 
+def wide_to_tidy_job(spark: SparkSession, base: str, out: str) -> DataFrame:
+    """Write the tidy table partitioned by zone, then its per-zone profile
+    (rows, time range, NULL counts), which is also logged; return the tidy
+    table.  A zone without a load column fails before anything runs."""
+    tidy = keep_by_series(spark, W.tidy_clean(W.to_tidy(wide(spark, base))), out, "tidy")
+    profile = keep_table(spark, tidy_profile(tidy), out, "tidy_profile")
+    for row in profile.orderBy("series_id").toLocalIterator():
+        LOG.info("zone %s: %d rows, %s .. %s, NULL load/wind/solar %d/%d/%d", row.series_id,
+                 row.n_rows, row.first_ts, row.last_ts, row.null_load, row.null_wind,
+                 row.null_solar)
+    return tidy
+
+
 def wide_to_tidy(spark: SparkSession, base: str) -> DataFrame:
     """Tidy (zone, hour) table of load, wind and solar, cleaned and imputed."""
-    return W.tidy_clean(W.to_tidy(wide(spark, base)))
+    return wide_to_tidy_job(spark, base, fresh(spark, "wide-to-tidy"))
+
+
+def retention_cut_job(spark: SparkSession, base: str, out: str, years: int = 3) -> DataFrame:
+    """Write the kept rows as the new raw table and the kept / removed report
+    under ``out`` (the input is never overwritten); return the kept rows."""
+    raw = wide(spark, base)
+    keep_table(spark, W.retention_report(raw, years), out, "retention_report")
+    return keep_table(spark, W.retention_cut(raw, years), out, "grid_wide")
 
 
 def retention_cut(spark: SparkSession, base: str, years: int = 3) -> DataFrame:
     """Trailing three calendar years of the wide export."""
-    return W.retention_cut(wide(spark, base), years)
+    return retention_cut_job(spark, base, fresh(spark, "retention-cut"), years)
 
 
 def retention_report(spark: SparkSession, base: str, years: int = 3) -> DataFrame:
@@ -44,7 +70,7 @@ def retention_report(spark: SparkSession, base: str, years: int = 3) -> DataFram
 
 def tidy_series_profile(spark: SparkSession, base: str) -> DataFrame:
     """Rows, time range and NULL counts of every zone of the tidy table."""
-    return tidy_profile(wide_to_tidy(spark, base))
+    return tidy_profile(W.tidy_clean(W.to_tidy(wide(spark, base))))
 
 
 def tidy_profile(tidy: DataFrame) -> DataFrame:
