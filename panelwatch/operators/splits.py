@@ -249,3 +249,17 @@ def clock_horizon(origins: DataFrame, clean: DataFrame, H: int = 24) -> DataFram
     actual = clean.select("series_id", "ts", F.col("load").alias("y_true"))
     return steps.join(actual, ["series_id", "ts"], "left").select(
         "series_id", "train_end", "horizon", "ts", "y_true")
+
+
+def inverse_minmax(scaled_rows: DataFrame, col: str = "scaled", out: str = "restored") -> DataFrame:
+    """Undo ``minmax_scaling`` with the frozen ``lo``/``hi`` of each row
+    (constant or train-less series were left unchanged, so stay unchanged)."""
+    same = F.col("lo").isNull() | (F.col("hi") == F.col("lo"))
+    value = F.when(same, F.col(col)).otherwise(F.col(col) * (F.col("hi") - F.col("lo")) + F.col("lo"))
+    return scaled_rows.withColumn(out, value)
+
+
+def load_split(split_rows: DataFrame, split: str) -> DataFrame:
+    """Training rows plus the rows of ``split``: the history a backtest of
+    that split may draw on."""
+    return split_rows.where(F.col("split").isin("train", split))

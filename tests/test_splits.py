@@ -107,3 +107,20 @@ def test_seasonal_naive_steps_repeat_last_day(spark, sf01):
             o = o.sort_values("horizon")
             want = v[len(v) - 24 + ((o.horizon.to_numpy() - 1) % 24)]
             assert np.allclose(o.yhat.to_numpy(), want)
+
+
+def test_minmax_round_trip_and_split_loading(spark):
+    # made-up series: one varying, one constant, one with a single train row
+    rows = [(1, h, float((h * 7) % 13)) for h in range(30)] + \
+           [(2, h, 4.0) for h in range(30)] + [(3, 0, 9.0), (3, 1, 5.0)]
+    df = spark.createDataFrame(rows, "series_id long, h long, load double").select(
+        "series_id", F.timestamp_seconds(F.col("h") * 3600).alias("ts"), "load")
+    split = S.split_positions(df)
+    back = S.inverse_minmax(S.minmax_scaling(split)).toPandas()
+    assert np.allclose(back.restored, back.load, rtol=0, atol=1e-12)
+    scaled = back[back.series_id == 1]
+    tr = scaled[scaled.split == "train"]
+    assert tr.scaled.min() == 0.0 and tr.scaled.max() == 1.0
+    assert (back[back.series_id == 2].scaled == 4.0).all()
+    got = S.load_split(split, "dev").groupBy("split").count().collect()
+    assert {r.split for r in got} == {"train", "dev"}
