@@ -8,7 +8,7 @@ window over one series in time order; the whole chain shares one exchange on
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelwatch.functions import by_series, flag, series_order
@@ -47,6 +47,12 @@ def residual_zscore(rows: DataFrame, window: int = 336, min_periods: int = 168,
     included, NULL below ``min_periods`` non-NULL residuals), z-score and
     ``flag_z = |z| >= threshold``."""
     df = rows.withColumn("residual", F.col("y_true") - F.col("yhat"))
+    return residual_zscore_of(df, window, min_periods, threshold)
+
+
+def residual_zscore_of(df: DataFrame, window: int = 336, min_periods: int = 168,
+                       threshold: float = 3.0) -> DataFrame:
+    """z-score and flag of an existing ``residual`` column."""
     df = trailing_moments(df, "residual", window, prefix="roll")
     ok = F.col("roll_n") >= min_periods
     df = (df.withColumn("mean_roll", F.when(ok, F.col("roll_mean")))
@@ -184,3 +190,47 @@ def anomalies_on_day(rows: DataFrame, as_of: str | None = None) -> DataFrame:
         F.count_if(on & (F.col("flag_cusum") == 1)).alias("n_cusum"),
         F.count_if(on & ((F.col("flag_z") == 1) | (F.col("flag_cusum") == 1))).alias("n_any"))
     return per
+
+
+def anomaly_suffix(rows: DataFrame, halo: DataFrame, state: DataFrame, window: int = 336,
+                   min_periods: int = 168, threshold: float = 3.0, k: float = 0.5,
+                   h: float = 5.0) -> DataFrame:
+    """The anomaly chain for the rows of a series from some hour on, given
+    what came before: exactly ``anomaly_rows`` restricted to those rows.
+
+    ``rows`` (series_id, ts, y_true, yhat) are every forecast row from the
+    start hour on; ``halo`` (series_id, ts, residual) the ``window - 1`` rows
+    just before it; ``state`` (series_id, cusum_plus, cusum_minus, idx) the
+    last row before it (no row: the series starts here).  CUSUM continues
+    from the stored sums: with ``C`` the running sum of the increments since
+    the start, ``S_i = C_i - min(-S_0, min_j C_j)``.  Adds ``idx``, the row's
+    position in its series.
+    """
+    cur = rows.withColumn("residual", F.col("y_true") - F.col("yhat")) \
+              .withColumn("__halo", F.lit(False))
+    old = halo.select("series_id", "ts", "residual", F.lit(True).alias("__halo"))
+    both = cur.unionByName(old, allowMissingColumns=True)
+    z = residual_zscore_of(both, window, min_periods, threshold).where(~F.col("__halo"))
+    z = z.join(state.select("series_id", F.col("cusum_plus").alias("__s0p"),
+                            F.col("cusum_minus").alias("__s0m"), F.col("idx").alias("__i0")),
+               "series_id", "left")
+    w = series_order()
+    run = w.rowsBetween(Window.unboundedPreceding, 0)
+    r = F.row_number().over(w)
+    first = F.col("__i0").isNull() & (r == 1)
+    x = F.coalesce(F.col("z"), F.lit(0.0))
+    z = (z.withColumn("__yp", F.when(first, 0.0).otherwise(x - k))
+          .withColumn("__ym", F.when(first, 0.0).otherwise(-x - k))
+          .withColumn("idx", F.coalesce(F.col("__i0"), F.lit(-1)) + r))
+    z = z.withColumn("__cp", F.sum("__yp").over(run)).withColumn("__cm", F.sum("__ym").over(run))
+
+    def lindley(c: str, s0: str) -> Column:
+        start = -F.coalesce(F.col(s0), F.lit(0.0))
+        return F.greatest(F.col(c) - F.least(F.min(c).over(run), start), F.lit(0.0))
+
+    z = z.withColumn("cusum_plus", lindley("__cp", "__s0p")) \
+         .withColumn("cusum_minus", lindley("__cm", "__s0m"))
+    z = (z.withColumn("cusum_max", F.greatest("cusum_plus", "cusum_minus"))
+          .withColumn("flag_cusum",
+                      flag((F.col("cusum_plus") > h) | (F.col("cusum_minus") > h))))
+    return z.drop("__halo", "__s0p", "__s0m", "__i0", "__yp", "__ym", "__cp", "__cm")

@@ -64,3 +64,33 @@ def test_ewma_drift_matches_loop(spark, odd):
 def test_live_series_and_cone(spark, odd):
     check_against_sql(P.live_series(spark, odd), odd, P.LIVE_SERIES_SQL, ["series_id", "ts"])
     check_against_sql(P.forecast_cone(spark, odd), odd, P.FORECAST_CONE_SQL, ["series_id", "ts"])
+
+
+def test_anomaly_suffix_continues_the_full_chain(spark, sf01):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from panelwatch.operators import anomaly as A
+    from panelwatch.plans import inputs as I
+    from tests.conftest import assert_frames_match
+    rows = I.forecast_rows(spark, sf01, "backtest").select("series_id", "ts", "y_true", "yhat",
+                                                            "lo", "hi")
+    full = A.anomaly_rows(rows).withColumn(
+        "idx", F.row_number().over(Window.partitionBy("series_id").orderBy("ts")) - 1)
+    cut = full.where(F.col("idx") == 500).select("series_id", F.col("ts").alias("t0"))
+    before = full.join(cut, "series_id").where(F.col("ts") < F.col("t0"))
+    back = F.row_number().over(Window.partitionBy("series_id").orderBy(F.col("ts").desc()))
+    before = before.withColumn("__b", back)
+    halo = before.where(F.col("__b") <= 335).select("series_id", "ts", "residual")
+    state = before.where(F.col("__b") == 1).select("series_id", "cusum_plus", "cusum_minus", "idx")
+    suffix = rows.join(cut, "series_id").where(F.col("ts") >= F.col("t0")).drop("t0")
+    got = A.anomaly_suffix(suffix, halo, state)
+    cols = ["series_id", "ts", "residual", "z", "flag_z", "cusum_plus", "cusum_minus",
+            "flag_cusum", "idx"]
+    want = full.join(cut, "series_id").where(F.col("ts") >= F.col("t0")).select(*cols)
+    assert_frames_match(to_pandas(got.select(*cols)), to_pandas(want), ["series_id", "ts"],
+                        rel=1e-9, abs_tol=1e-7)
+    # a start before any row is the whole chain
+    whole = A.anomaly_suffix(rows, halo.limit(0), state.limit(0)).select(*cols)
+    assert_frames_match(to_pandas(whole), to_pandas(full.select(*cols)), ["series_id", "ts"],
+                        rel=1e-9, abs_tol=1e-7)
