@@ -234,3 +234,58 @@ def anomaly_suffix(rows: DataFrame, halo: DataFrame, state: DataFrame, window: i
           .withColumn("flag_cusum",
                       flag((F.col("cusum_plus") > h) | (F.col("cusum_minus") > h))))
     return z.drop("__halo", "__s0p", "__s0m", "__i0", "__yp", "__ym", "__cp", "__cm")
+
+
+def drift_suffix(rows: DataFrame, halo: DataFrame, state: DataFrame, window: int = 336,
+                 alpha: float = 0.1, q: float = 0.95, pwin: int = 720) -> DataFrame:
+    """The online z-score, EWMA drift test and refit reason for the served
+    rows of a series from some hour on, given what came before: equal to
+    ``ewma_drift(online_zscore(..))`` with ``refit_triggers`` on those rows.
+
+    ``rows`` (series_id, ts, y_true, yhat) are the served forecasts from the
+    start hour on; ``halo`` (series_id, ts, residual, abs_z) holds at least
+    the last ``window`` residual rows and the last ``pwin - 1`` rows with a z
+    before it; ``state`` (series_id, ewma, i, j) the last values before it:
+    EWMA and index ``i`` of the last row with a z, index ``j`` of the last
+    residual row.  The EWMA continues from the stored value, the percentile
+    window and the z window reach into the halo.  A row with a z has
+    ``window`` served rows before it, so it is never a series' first served
+    hour and its reason is 'scheduled' at 00:00, 'drift' on drift, else NULL.
+    """
+    cur = (rows.withColumn("residual", F.col("y_true") - F.col("yhat"))
+           .where(F.col("residual").isNotNull()).withColumn("__halo", F.lit(False)))
+    old = halo.select("series_id", "ts", "residual", F.col("abs_z").alias("__hz"),
+                      F.lit(True).alias("__halo"))
+    both = trailing_moments(cur.unionByName(old, allowMissingColumns=True), "residual", window,
+                            prefix="prev", exclude_current=True, sample=False)
+    z = F.when(F.col("prev_n") >= window,
+               (F.col("residual") - F.col("prev_mean")) / (F.col("prev_std") + F.lit(1e-8)))
+    suf = (both.where(~F.col("__halo")).withColumn("z", z)
+           .drop("prev_n", "prev_mean", "prev_std", "__hz", "__halo"))
+    suf = suf.join(state.select("series_id", F.col("ewma").alias("__e0"), F.col("i").alias("__i0"),
+                                F.col("j").alias("__j0"), F.col("ts").alias("__t0")),
+                   "series_id", "left")
+    w = series_order()
+    suf = suf.withColumn("j", F.coalesce(F.col("__j0"), F.lit(-1)) + F.row_number().over(w))
+
+    zr = suf.where(F.col("z").isNotNull()).withColumn("abs_z", F.abs(F.col("z")))
+    zr = zr.withColumn("i", F.coalesce(F.col("__i0"), F.lit(-1)) + F.row_number().over(w))
+    # the stored EWMA enters as a first pseudo-row: m_0 = x_0 = the stored value
+    seed = state.where(F.col("ewma").isNotNull()).select(
+        "series_id", "ts", F.col("ewma").alias("abs_z"), F.lit(True).alias("__seed"))
+    zr = ewma(zr.withColumn("__seed", F.lit(False)).unionByName(seed, allowMissingColumns=True),
+              "abs_z", alpha).where(~F.col("__seed"))
+    past = halo.where(F.col("abs_z").isNotNull()).select(
+        "series_id", "ts", "abs_z", F.lit(True).alias("__past"))
+    pq = rolling_quantile(
+        zr.select("series_id", "ts", "abs_z", F.lit(False).alias("__past")).unionByName(past),
+        "abs_z", q, pwin, "__thr")
+    zr = zr.join(pq.where(~F.col("__past")).select("series_id", "ts", "__thr"),
+                 ["series_id", "ts"], "left")
+    zr = zr.withColumn("threshold", F.when(F.col("i") >= pwin - 1, F.col("__thr")))
+    zr = zr.withColumn("drift", F.coalesce(F.col("ewma") > F.col("threshold"), F.lit(False)))
+    midnight = (F.hour("ts") == 0) & (F.minute("ts") == 0) & (F.second("ts") == 0)
+    zr = zr.withColumn("reason", F.when(midnight, "scheduled").when(F.col("drift"), "drift"))
+    keep = ["abs_z", "ewma", "threshold", "drift", "reason", "i"]
+    out = suf.join(zr.select("series_id", "ts", *keep), ["series_id", "ts"], "left")
+    return out.select("series_id", "ts", "residual", "z", *keep, "j")
