@@ -49,7 +49,7 @@ def late_row_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB, tables registered as views under their names).  Each
-# restates the contract of one query with plain window/group SQL; the tests
+# restates what one query returns with plain window/group SQL; the tests
 # compare the Spark plans with them.
 CLEAN_CTE = "clean AS (" + C.READING_DEDUPE_SQL + ")"
 

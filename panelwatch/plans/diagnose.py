@@ -57,7 +57,7 @@ def diagnostics_of(rows: DataFrame) -> DataFrame:
     return summary.join(level, "series_id", "left").join(advice, "series_id", "left")
 
 
-# Reference SQL (DuckDB) for the differencing contract.
+# Reference SQL (DuckDB) for the differenced series.
 DIFFERENCING_SQL = """
 WITH clean AS (
   SELECT series_id, date_trunc('hour', timezone('UTC', ts)) AS ts,

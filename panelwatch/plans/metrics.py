@@ -100,7 +100,7 @@ def preferred_forecast_source(spark: SparkSession, base: str) -> DataFrame:
     return M.preferred_source(A.unique_forecasts(I.forecast_log(spark, base)))
 
 
-# Reference SQL (DuckDB) restating the scoring contracts.
+# Reference SQL (DuckDB) restating the score queries.
 SCORE_CTE = SPLIT_CTE + """,
 sc AS (
   SELECT series_id,

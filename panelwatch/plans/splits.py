@@ -95,7 +95,7 @@ def seasonal_naive_backtest(spark: SparkSession, base: str) -> DataFrame:
     return seasonal_naive_backtest_job(spark, base, fresh(spark, "naive-backtest"))
 
 
-# Reference SQL (DuckDB) restating the split contracts.
+# Reference SQL (DuckDB) restating the split queries.
 SPLIT_CTE = CLEAN_CTE + """,
 t AS (SELECT * FROM clean WHERE load IS NOT NULL),
 sp AS (
