@@ -20,9 +20,9 @@ from panelwatch.operators import metrics as M
 from panelwatch.operators import splits as S
 from panelwatch.operators import wide as W
 from panelwatch.plans.diagnose import diagnostics_of
-from panelwatch.plans.forecast import backtest_of, order_grid_of
+from panelwatch.plans.forecast import backtest_of, model_rows_of, order_grid_from
 from panelwatch.plans.wide import wide
-from panelwatch.session import run_dir
+from panelwatch.session import materialize, run_dir
 from panelwatch.sources import read_table
 
 STAGES = ("retained", "tidy", "clean", "diagnostics", "splits", "order_grid", "backtest",
@@ -46,8 +46,9 @@ def run_batch_chain(spark: SparkSession, base: str, out: str, years: int = 3) ->
     rows = C.with_load(clean)
     _stage(spark, diagnostics_of(rows), out, "diagnostics")
     split = _stage(spark, S.split_positions(rows), out, "splits")
-    grid = _stage(spark, order_grid_of(split), out, "order_grid")
-    steps = _stage(spark, backtest_of(split, grid), out, "backtest")
+    model = materialize(model_rows_of(split))
+    grid = _stage(spark, order_grid_from(model), out, "order_grid")
+    steps = _stage(spark, backtest_of(split, grid, model=model), out, "backtest")
     scores = M.evaluate(steps, M.train_scale(split), ["series_id", "split"])
     _stage(spark, scores, out, "scores")
     return {name: os.path.join(out, name) for name in STAGES}

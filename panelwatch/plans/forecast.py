@@ -24,9 +24,15 @@ def model_rows(spark: SparkSession, base: str, s: int = 24) -> DataFrame:
     return model_rows_of(split_rows(spark, base), s)
 
 
+def order_grid_from(model: DataFrame, s: int = 24) -> DataFrame:
+    """All candidate orders of every series fitted on the train rows of its
+    model rows (``model_rows_of``)."""
+    return G.score_grid(G.series_grams(model, "train"), s)
+
+
 def order_grid_of(rows: DataFrame, s: int = 24) -> DataFrame:
     """All candidate orders of every series fitted on its train rows."""
-    return G.score_grid(G.series_grams(model_rows_of(rows, s), "train"), s)
+    return order_grid_from(model_rows_of(rows, s), s)
 
 
 def order_grid(spark: SparkSession, base: str, s: int = 24) -> DataFrame:
@@ -51,8 +57,8 @@ def sarima_forecast(spark: SparkSession, base: str, H: int = 24, s: int = 24) ->
     """Forecast ``H`` hours past the end of each series with its chosen
     order, fitted on all its rows; failed fits give NULL forecasts."""
     split = materialize(split_rows(spark, base))
-    rows = model_rows_of(split, s)
-    grid = order_grid_of(split, s)
+    rows = materialize(model_rows_of(split, s))
+    grid = order_grid_from(rows, s)
     df = G.tails(G.origin_grams(rows, inclusive=True), s, inclusive=True)
     last = df.withColumn("__last", F.row_number().over(
         S.series_order(F.col("ts").desc())) == 1).where("__last")
@@ -65,11 +71,14 @@ def sarima_forecast(spark: SparkSession, base: str, H: int = 24, s: int = 24) ->
                      "yhat", "lo", "hi", *ORDER_COLS)
 
 
-def backtest_of(split: DataFrame, grid: DataFrame, s: int = 24) -> DataFrame:
+def backtest_of(split: DataFrame, grid: DataFrame, s: int = 24,
+                model: DataFrame | None = None) -> DataFrame:
     """Rolling-origin forecasts over dev (24 h, stride 24) and test (168 h,
     stride 168) of the split rows ``split`` with the orders chosen from
-    ``grid``: the model at each origin is fitted on every row before it."""
-    df = G.tails(G.origin_grams(model_rows_of(split, s)), s)
+    ``grid``: the model at each origin is fitted on every row before it.
+    ``model`` are the split's model rows when already computed."""
+    model = model if model is not None else model_rows_of(split, s)
+    df = G.tails(G.origin_grams(model), s)
     origins = S.origin_rows(df).where("is_origin").select(
         "series_id", "split", F.col("ts").alias("train_end"), "H", "gsum", "gn", "ys", "ws", "es")
     fc = G.forecast_origins_batch(_with_orders(origins, grid), s)
@@ -80,8 +89,11 @@ def backtest_of(split: DataFrame, grid: DataFrame, s: int = 24) -> DataFrame:
 
 
 def backtest_steps(spark: SparkSession, base: str, s: int = 24) -> DataFrame:
+    """Backtest forecasts; the model rows feed both the order search and the
+    origins, so they are stored once."""
     rows = materialize(split_rows(spark, base))
-    return backtest_of(rows, order_grid_of(rows, s), s)
+    model = materialize(model_rows_of(rows, s))
+    return backtest_of(rows, order_grid_from(model, s), s, model)
 
 
 def expanding_backtest(spark: SparkSession, base: str) -> DataFrame:
@@ -91,5 +103,6 @@ def expanding_backtest(spark: SparkSession, base: str) -> DataFrame:
 def backtest_scores(spark: SparkSession, base: str, s: int = 24) -> DataFrame:
     """Standard metrics of the backtest per series and split."""
     rows = materialize(split_rows(spark, base))
-    steps = backtest_of(rows, order_grid_of(rows, s), s)
+    model = materialize(model_rows_of(rows, s))
+    steps = backtest_of(rows, order_grid_from(model, s), s, model)
     return M.evaluate(steps, M.train_scale(rows), ["series_id", "split"])

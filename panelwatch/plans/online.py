@@ -15,7 +15,7 @@ from panelwatch.operators import metrics as M
 from panelwatch.operators import online as O
 from panelwatch.plans import inputs as I
 from panelwatch.operators import splits as S
-from panelwatch.plans.forecast import model_rows_of, order_grid_of
+from panelwatch.plans.forecast import model_rows_of, order_grid_from
 from panelwatch.session import materialize, run_dir
 
 FITS, FORECASTS, UPDATES = "refits", "online_forecasts", "online_updates"
@@ -46,8 +46,9 @@ def run_online_adaptation(spark: SparkSession, base: str, out: str,
     paths = {name: os.path.join(out, name) for name in (FITS, FORECASTS, UPDATES)}
     clean = materialize(I.clean(spark, base))
     rows = materialize(S.split_positions(C.with_load(clean)))
-    orders = G.best_orders(order_grid_of(rows)).select("series_id", *O.ORDER_COLS)
-    points = O.refit_points(model_rows_of(rows), triggers_of(clean, I.forecast_log(spark, base)),
+    model = materialize(model_rows_of(rows))
+    orders = G.best_orders(order_grid_from(model)).select("series_id", *O.ORDER_COLS)
+    points = O.refit_points(model, triggers_of(clean, I.forecast_log(spark, base)),
                             orders, window, H)
     O.refit(points).write.mode("overwrite").parquet(paths[FITS])
     fits = spark.read.parquet(paths[FITS])

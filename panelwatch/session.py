@@ -47,9 +47,11 @@ def run_dir(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Store ``df`` once in the shared checkpoint folder and return a frame
-    reading it, for inputs that several branches of one plan consume: the
-    branches read the stored copy instead of each re-running its shuffles, and
-    a lost executor recomputes nothing before this point."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Store ``df`` once as a parquet table in the shared checkpoint folder and
+    return a frame reading it, for inputs that several branches of one plan
+    consume: the branches read the stored columns instead of each re-running
+    the shuffles behind them, and a lost executor recomputes nothing before
+    this point."""
+    path = run_dir(df.sparkSession, "stored")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
