@@ -18,34 +18,45 @@ CLEAN_COLUMNS = ["series_id", "ts", "zone_code", "load", "wind", "solar",
                  "revision", "received_at", "source"]
 
 
-def dedupe_readings(readings: DataFrame) -> DataFrame:
-    """One row per (series_id, whole hour) from a delivered metering feed.
-
-    The surviving row is the one with the greatest ``revision``, then the
-    latest ``received_at``, then the greatest ``reading_id``; exact
-    re-deliveries collapse.  NaN measures become NULL and ``source`` is
-    lower-cased and stripped.  Implemented as one hash aggregate on
-    (series_id, hour) with ``max_by`` so duplicates are combined map-side and a
-    hot series spreads over all its hours.
-    """
+def best_readings(readings: DataFrame) -> DataFrame:
+    """One raw row per (series_id, whole hour): the greatest ``revision``,
+    then the latest ``received_at``, then the greatest ``reading_id``.  One
+    hash aggregate with ``max_by``, so copies are combined map-side and a hot
+    series spreads over all its hours.  Values are kept as delivered."""
     rank = F.struct("revision", "received_at", "reading_id")
-    payload = F.struct("zone_code", "load", "wind", "solar", "revision",
+    payload = F.struct("reading_id", "zone_code", "load", "wind", "solar", "revision",
                        "received_at", "source")
     best = (readings
             .withColumn("ts", hour_of("ts"))
             .groupBy("series_id", "ts")
             .agg(F.max_by(payload, rank).alias("r")))
+    return best.select("series_id", "ts", "r.*")
+
+
+def clean_columns(best: DataFrame) -> DataFrame:
+    """The clean table's columns from best rows: NaN measures become NULL and
+    ``source`` is lower-cased and stripped."""
     return best.select(
-        "series_id", "ts", F.col("r.zone_code").alias("zone_code"),
-        nan_to_null("r.load").alias("load"),
-        nan_to_null("r.wind").alias("wind"),
-        nan_to_null("r.solar").alias("solar"),
-        F.col("r.revision").alias("revision"),
-        F.col("r.received_at").alias("received_at"),
-        clean_token("r.source").alias("source"),
+        "series_id", "ts", "zone_code",
+        nan_to_null("load").alias("load"),
+        nan_to_null("wind").alias("wind"),
+        nan_to_null("solar").alias("solar"),
+        "revision", "received_at",
+        clean_token("source").alias("source"),
     )
 
 
+def dedupe_readings(readings: DataFrame) -> DataFrame:
+    """One row per (series_id, whole hour) from a delivered metering feed.
+
+    The surviving row is the one with the greatest ``revision``, then the
+    latest ``received_at``, then the greatest ``reading_id``; exact
+    re-deliveries collapse.  NaN measures become NULL and ``source`` is
+    lower-cased and stripped.
+    """
+    return clean_columns(best_readings(readings))
+
+
 def with_load(clean: DataFrame) -> DataFrame:
     """Clean rows that carry a load value: the series every model works on."""
     return clean.where(F.col("load").isNotNull())
