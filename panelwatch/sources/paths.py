@@ -27,3 +27,10 @@ def names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return [str(st.getPath().getName()) for st in fs.listStatus(p)]
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete folder ``path`` and its contents.  Only for folders the caller
+    created itself in the same run."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
