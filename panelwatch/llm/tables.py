@@ -25,8 +25,9 @@ def id_remainder(doc_id: str | Column, n: int) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % n
 
 
-def spread_sample(df: DataFrame, rows: int, key: list[str], seed: int = 17) -> DataFrame:
-    """At most ``rows`` rows of ``df``, the ones with the smallest hash of
-    ``key``: the same rows however the table is partitioned or re-read."""
-    order = F.xxhash64(F.lit(seed), *[F.col(c) for c in key])
-    return df.orderBy(order, *key).limit(rows)
+def training_rows(df: DataFrame, rows: int, key: str = "doc_id") -> DataFrame:
+    """Rows of the ``rows`` ids of ``df`` that have the smallest hash: a bounded
+    sample that stays the same however the table is partitioned.  Only the ids
+    are ordered; the other columns are read for the chosen ones."""
+    chosen = df.select(key).orderBy(F.xxhash64(F.lit(17), key), key).limit(rows).distinct()
+    return df.join(F.broadcast(chosen), key, "left_semi").limit(2 * rows)
