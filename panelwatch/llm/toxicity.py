@@ -23,7 +23,7 @@ from panelwatch.llm.tables import id_remainder, read_table, training_rows
 
 #: Labelled texts the model is fitted on, at most.
 TRAINING_DOCS = 5000
-LANDMARKS = 192
+LANDMARKS = 128
 DISCOUNT = 0.6
 #: Distances of the second and third character from the first.
 STEPS = [(a, b) for b in range(2, 6) for a in range(1, b)]
@@ -101,7 +101,7 @@ def landmark_table(words: list[bytes]) -> np.ndarray:
 
 def spread_landmarks(words: list[bytes], n: int) -> list[bytes]:
     """Up to ``n`` words that the others resemble: in turn the one that those chosen so far explain least."""
-    kernel = word_values(b" ".join(words), landmark_table(words)).astype(np.float64)
+    kernel = np.hstack([word_values(b" ".join(words), landmark_table(words[i:i + 100])) for i in range(0, len(words), 100)]).astype(float)
     left, basis, chosen = kernel.diagonal().copy(), np.zeros((len(words), 0)), []
     while len(chosen) < min(n, len(words)) and left.max() > 0.05:
         i = int(left.argmax())
@@ -189,7 +189,7 @@ def fit(texts: list[str], toxic: list[int]) -> ToxicityModel:
     telling, others, often = telling_words(texts, toxic)
     if not telling or not others:
         return ToxicityModel(np.zeros(CODES ** 3, np.float32), -1.0, np.array([0.0, 0, 0, 0, 0, -2]))
-    marks = spread_landmarks(telling[:1500], LANDMARKS // 2) + spread_landmarks(others[:300], LANDMARKS // 6)
+    marks = spread_landmarks(telling[:1000], LANDMARKS // 2) + spread_landmarks(others[:300], LANDMARKS // 6)
     against = np.arange(min(len(others), NEGATIVE_WORDS))  # the most frequent words, then those mistaken for insults
     for _ in range(3):
         features = landmark_table(marks)
