@@ -3,9 +3,7 @@ next 24 through one linear model per series, refitted at every test origin.
 
 The model is a ridge regression with 24 right-hand sides that share one
 design matrix, so a fit needs only the Gram matrix of ``[1, x, y]`` over the
-training windows.  The 168-hour input enters through 30 lags: every hour of
-the last day and the same hour of each earlier day of the week.  Values are
-min-max scaled with bounds frozen on the training rows.
+training windows.  All 168 hours enter.  Values are min-max scaled with bounds frozen on the training rows.
 
 Training windows and origins live on the pool index (train rows followed by
 test rows) with the capped history of the learned forecaster: a window
@@ -32,7 +30,7 @@ from panelwatch.operators.outer import outer_sums
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 L, H = 168, 24
-LAGS = list(range(1, 25)) + [48, 72, 96, 120, 144, 168]
+LAGS = list(range(1, L + 1))
 
 
 def pool_rows(split_rows: DataFrame) -> DataFrame:

@@ -1,13 +1,14 @@
-"""Seasonal ARIMA (d = D = 1) for whole panels from sufficient statistics.
+"""Seasonal ARIMA (D = 1, d = 0 or 1) for whole panels from sufficient statistics.
 
 The model is estimated the Hannan-Rissanen way, so that every fit reduces to
 least squares on a small Gram matrix:
 
-1. ``w_t = y_t - y_{t-1} - y_{t-s} + y_{t-s-1}`` (one regular and one seasonal
-   difference) by ``lag``.
-2. A long autoregression of ``w`` on lags 1..``s+2`` fitted on training rows
-   gives the innovation proxy ``e_t`` (coefficients frozen, so later rows
-   never leak into it).
+1. ``w_t`` is the seasonal difference ``y_t - y_{t-s}``, differenced once more
+   where the training rows of a series have a unit root left.
+2. A long autoregression of ``w`` on two weeks of lags (the last day, then the
+   same and the next hour of every earlier day) fitted on training rows gives
+   the innovation proxy ``e_t`` (coefficients frozen, so later rows never leak
+   into it).
 3. ``w_t`` is regressed on ``w_{t-1}, w_{t-s}, w_{t-s-1}, e_{t-1}, e_{t-s},
    e_{t-s-1}``: the orders p, P, q, Q switch columns on and off, so all 16
    candidates of the order grid are sub-blocks of one 7 x 7 Gram matrix.
@@ -36,6 +37,7 @@ from panelwatch.operators.outer import outer_sums
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Z80 = 1.2815515655446004  # standard normal 0.90 quantile: central 80 % interval
+UNIT_ROOT_5PCT = -2.86  # Dickey-Fuller critical value
 REG_NAMES = ["w", "w1", "ws", "ws1", "e1", "es", "es1"]
 
 
@@ -47,19 +49,38 @@ def _sum_outer(df: DataFrame, key: list[str], vec: str, k: int) -> DataFrame:
 
 
 def differenced(split_rows: DataFrame, s: int = 24) -> DataFrame:
-    """Add ``w`` (regular + seasonal difference) and ``y`` (= load)."""
-    w = series_order()
-    y = F.col("load")
-    d = y - F.lag(y, 1).over(w) - F.lag(y, s).over(w) + F.lag(y, s + 1).over(w)
-    return split_rows.withColumn("w", d)
+    """Add ``d``, the regular differences a series needs after the seasonal
+    one, and ``w``, its load so differenced.
+
+    ``d`` is 0 where a Dickey-Fuller test on the seasonally differenced
+    training rows rejects a unit root at 5 %, else 1."""
+    w, whole = series_order(), Window.partitionBy("series_id")
+    df = split_rows.withColumn("sdiff", F.col("load") - F.lag("load", s).over(w))
+    df = df.withColumn("sprev", F.lag("sdiff", 1).over(w))
+    now, before = F.col("sdiff"), F.col("sprev")
+    fit = (F.col("split") == "train") & now.isNotNull() & before.isNotNull()
+    total = lambda x: F.sum(F.when(fit, x)).over(whole)
+    xx, xy, yy = total(before * before), total(before * now), total(now * now)
+    slope = F.when(xx > 0, xy / xx)
+    error = F.sqrt(F.greatest(yy - slope * xy, F.lit(0.0)) / F.greatest(total(F.lit(1)) - 1, F.lit(1)) / xx)
+    stationary = (slope - 1) < UNIT_ROOT_5PCT * error
+    df = df.withColumn("d", F.when(F.coalesce(stationary, F.lit(False)), 0).otherwise(1))
+    return df.withColumn("w", F.when(F.col("d") == 0, now).otherwise(now - before)).drop("sdiff", "sprev")
+
+
+def innovation_lags(s: int = 24, seasons: int = 14) -> list[int]:
+    """Lags of the long autoregression."""
+    return [*range(1, s + 3), *(k * s + j for k in range(2, seasons + 1) for j in (0, 1))]
 
 
 def stage1(diffed: DataFrame, s: int = 24, fit_on: str = "train") -> DataFrame:
-    """Long autoregression of ``w`` on lags 1..s+2 (fitted on ``fit_on``
-    rows) and the residual proxy ``e`` for every row."""
-    m = s + 2
+    """Long autoregression of ``w`` on ``innovation_lags`` (fitted on ``fit_on``
+    rows) and the residual proxy ``e`` for every row.  Lags beyond the first
+    day count as 0 where a series does not reach back that far."""
+    m = len(innovation_lags(s))
     w = series_order()
-    lags = [F.lag("w", j).over(w) for j in range(1, m + 1)]
+    lags = [F.lag("w", j).over(w) for j in innovation_lags(s)]
+    lags = lags[:s + 2] + [F.coalesce(x, F.lit(0.0)) for x in lags[s + 2:]]
     df = diffed.withColumn("wl", F.array(*lags))
     ok = F.col("w").isNotNull() & F.forall("wl", lambda x: x.isNotNull())
     fit_rows = df.where(ok & (F.col("split") == fit_on) if fit_on != "all" else ok)
@@ -98,12 +119,14 @@ def regressors(df: DataFrame, s: int = 24) -> DataFrame:
 
 
 def candidates(p=(0, 1), q=(0, 1), P=(0, 1), Q=(0, 1)):
-    """Order grid (p, q, sp, sq) with d = sd = 1."""
+    """Order grid (p, q, sp, sq)."""
     return [dict(p=a, q=b, sp=c, sq=d) for a, b, c, d in product(p, q, P, Q)]
 
 
 def columns_of(o: dict) -> list[int]:
     """Indices in ``r`` of the regressors an order uses."""
+    if max(o.values()) > 1:
+        raise ValueError(f"orders above 1 are not supported: {o}")
     cols = []
     if o["p"]:
         cols.append(1)
@@ -160,11 +183,11 @@ def score_grid(grams: DataFrame, s: int = 24, grid: list[dict] | None = None) ->
     def run(batches):
         for pdf in batches:
             out = []
-            for sid, g, n in zip(pdf.series_id, pdf.gram, pdf.n):
+            for sid, d, g, n in zip(pdf.series_id, pdf.d, pdf.gram, pdf.n):
                 G = np.asarray(g, dtype=float).reshape(7, 7)
                 for o in grid:
                     _, _, llf, aic, bic, err = fit_order(G, int(n), o)
-                    out.append(dict(series_id=sid, p=o["p"], d=1, q=o["q"], sp=o["sp"], sd=1,
+                    out.append(dict(series_id=sid, p=o["p"], d=d, q=o["q"], sp=o["sp"], sd=1,
                                     sq=o["sq"], s=s, aic=aic, bic=bic, log_likelihood=llf,
                                     converged=err is None, error=err, n_obs=int(n)))
             yield pd.DataFrame(out, columns=[c.split()[0] for c in GRID_SCHEMA.split(", ")])
@@ -187,11 +210,11 @@ def best_orders(grid: DataFrame) -> DataFrame:
 
 
 def series_grams(reg_rows: DataFrame, fit_on: str = "train") -> DataFrame:
-    """One stage-2 Gram matrix (and row count) per series."""
+    """One stage-2 Gram matrix (and row count) per series, with its ``d``."""
     rows = reg_rows.where(F.col("r_ok"))
     if fit_on != "all":
         rows = rows.where(F.col("split") == fit_on)
-    return _sum_outer(rows, ["series_id"], "r", 7)
+    return _sum_outer(rows, ["series_id", "d"], "r", 7)
 
 
 def origin_grams(reg_rows: DataFrame, inclusive: bool = False,
@@ -227,7 +250,7 @@ def _expand_pairs(v: np.ndarray) -> np.ndarray:
     return G
 
 
-def psi_weights(beta: np.ndarray, s: int, H: int) -> np.ndarray:
+def psi_weights(beta: np.ndarray, s: int, H: int, d: int = 1) -> np.ndarray:
     """MA(infinity) weights of the model on the undifferenced series."""
     ar = np.zeros(s + 2)
     ar[0] = 1.0
@@ -235,8 +258,8 @@ def psi_weights(beta: np.ndarray, s: int, H: int) -> np.ndarray:
     ar[s] -= beta[1]
     ar[s + 1] -= beta[2]
     diff = np.zeros(s + 2)
-    diff[0], diff[1], diff[s], diff[s + 1] = 1.0, -1.0, -1.0, 1.0
-    full = np.convolve(ar, diff)  # phi(B) (1-B)(1-B^s)
+    diff[0], diff[1], diff[s], diff[s + 1] = 1.0, -d, -1.0, d
+    full = np.convolve(ar, diff)  # phi(B) (1-B)^d (1-B^s)
     phi = -full[1:]
     theta = np.zeros(H + 1)
     for lag, c in ((1, beta[3]), (s, beta[4]), (s + 1, beta[5])):
@@ -252,7 +275,7 @@ def psi_weights(beta: np.ndarray, s: int, H: int) -> np.ndarray:
     return psi
 
 
-def forecast_path(beta, sigma2, ys, ws, es, H: int, s: int, z: float = Z80):
+def forecast_path(beta, sigma2, ys, ws, es, H: int, s: int, z: float = Z80, d: int = 1):
     """Point forecasts and bounds for steps 1..H from the last observed
     values (``ys`` last s+1 loads, ``ws``/``es`` last s+1 w and e, oldest
     first)."""
@@ -263,12 +286,12 @@ def forecast_path(beta, sigma2, ys, ws, es, H: int, s: int, z: float = Z80):
     for _ in range(H):
         wh = (beta[0] * w[-1] + beta[1] * w[-s] + beta[2] * w[-s - 1]
               + beta[3] * e[-1] + beta[4] * e[-s] + beta[5] * e[-s - 1])
-        yh = wh + y[-1] + y[-s] - y[-s - 1]
+        yh = wh + y[-s] + d * (y[-1] - y[-s - 1])
         w.append(wh)
         e.append(0.0)
         y.append(yh)
         out.append(yh)
-    psi = psi_weights(beta, s, H)
+    psi = psi_weights(beta, s, H, d)
     sd = np.sqrt(sigma2 * np.cumsum(psi ** 2))
     out = np.asarray(out)
     return out, out - z * sd, out + z * sd
@@ -279,7 +302,7 @@ FC_SCHEMA = ("series_id long, split string, train_end timestamp, horizon int, "
 
 
 def forecast_origins_batch(origin_rows: DataFrame, s: int = 24, level_z: float = Z80) -> DataFrame:
-    """Solve and forecast every origin row: needs ``gsum``, ``gn``, ``H``, the
+    """Solve and forecast every origin row: needs ``gsum``, ``gn``, ``H``, ``d``, the
     order columns and the tails ``ys``, ``ws``, ``es``; failed fits give
     NULL forecasts for all steps."""
 
@@ -295,7 +318,7 @@ def forecast_origins_batch(origin_rows: DataFrame, s: int = 24, level_z: float =
                       and len(r.ws) == s + 1 and len(r.es) == s + 1
                       and all(v is not None and np.isfinite(v) for v in list(r.ws) + list(r.es)))
                 if ok:
-                    yh, lo, hi = forecast_path(beta, sigma2, r.ys, r.ws, r.es, H, s, level_z)
+                    yh, lo, hi = forecast_path(beta, sigma2, r.ys, r.ws, r.es, H, s, level_z, int(r.d))
                 else:
                     yh = lo = hi = np.full(H, np.nan)
                 for h in range(H):
@@ -325,8 +348,8 @@ def refit_points(point_rows: DataFrame, s: int = 24, level_z: float = Z80) -> Da
     """Solve the model at each refit point and forecast ``H`` steps past it.
 
     ``point_rows`` carry ``gsum``/``gn`` (the Gram of the refit window),
-    the tails ``ys``/``ws``/``es`` through the point, ``H`` (0 = refit only)
-    and the order columns.  One output row per point with the fit status and
+    the tails ``ys``/``ws``/``es`` through the point, ``H`` (0 = refit only),
+    ``d`` and the order columns.  One output row per point with the fit status and
     the forecast path as arrays (empty when ``H`` is 0, NULL when failed).
     """
 
@@ -348,7 +371,7 @@ def refit_points(point_rows: DataFrame, s: int = 24, level_z: float = Z80) -> Da
                 if err is None and H == 0:
                     yh, lo, hi = [], [], []
                 elif err is None:
-                    a, b, c = forecast_path(beta, sigma2, r.ys, r.ws, r.es, H, s, level_z)
+                    a, b, c = forecast_path(beta, sigma2, r.ys, r.ws, r.es, H, s, level_z, int(r.d))
                     yh, lo, hi = a.tolist(), b.tolist(), c.tolist()
                 out.append((r.series_id, r.ts, r.reason, "ok" if err is None else "failed", err,
                             int(r.gn), sigma2, o["p"], o["q"], o["sp"], o["sq"], yh, lo, hi))

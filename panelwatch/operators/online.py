@@ -41,10 +41,20 @@ def refit_points(model_rows: DataFrame, triggers: DataFrame, orders: DataFrame,
     pts = pts.join(orders.select("series_id", *ORDER_COLS), "series_id", "left")
     for c in ORDER_COLS:
         pts = pts.withColumn(c, F.coalesce(F.col(c), F.lit(1)))
-    return pts.select("series_id", "ts", "reason", "H", "gsum", "gn", "ys", "ws", "es",
+    return pts.select("series_id", "ts", "reason", "H", "d", "gsum", "gn", "ys", "ws", "es",
                       *ORDER_COLS)
 
 
+def before_service(split_rows: DataFrame, triggers: DataFrame) -> DataFrame:
+    """The split rows with only what precedes a series' first served hour as
+    training rows, so that orders, innovations and scales know nothing later.
+    Series that are not served keep their split."""
+    first = triggers.groupBy("series_id").agg(F.min("ts").alias("served_from"))
+    split = F.when(F.col("served_from").isNull(), F.col("split")) \
+        .when(F.col("ts") < F.col("served_from"), "train").otherwise("served")
+    return split_rows.join(first, "series_id", "left").withColumn("split", split).drop("served_from")
+
+
 def refit(points: DataFrame, s: int = 24) -> DataFrame:
     """Fit status and forecast path of every refit point."""
     return G.refit_points(points, s)

@@ -56,15 +56,15 @@ def _with_orders(df: DataFrame, grid: DataFrame) -> DataFrame:
 def sarima_forecast(spark: SparkSession, base: str, H: int = 24, s: int = 24) -> DataFrame:
     """Forecast ``H`` hours past the end of each series with its chosen
     order, fitted on all its rows; failed fits give NULL forecasts."""
-    split = materialize(split_rows(spark, base))
-    rows = materialize(model_rows_of(split, s))
+    split = split_rows(spark, base).withColumn("split", F.lit("train"))
+    rows = materialize(model_rows_of(materialize(split), s))
     grid = order_grid_from(rows, s)
     df = G.tails(G.origin_grams(rows, inclusive=True), s, inclusive=True)
     last = df.withColumn("__last", F.row_number().over(
         S.series_order(F.col("ts").desc())) == 1).where("__last")
     last = last.select("series_id", F.lit("future").alias("split"),
                        (F.col("ts") + F.expr("INTERVAL 1 HOUR")).alias("train_end"),
-                       F.lit(H).alias("H"), "gsum", "gn", "ys", "ws", "es")
+                       F.lit(H).alias("H"), "d", "gsum", "gn", "ys", "ws", "es")
     fc = G.forecast_origins_batch(_with_orders(last, grid), s)
     return fc.select("series_id", "train_end", "horizon",
                      (F.col("train_end") + F.make_interval(hours=F.col("horizon") - 1)).alias("ts"),
@@ -80,7 +80,7 @@ def backtest_of(split: DataFrame, grid: DataFrame, s: int = 24,
     model = model if model is not None else model_rows_of(split, s)
     df = G.tails(G.origin_grams(model), s)
     origins = S.origin_rows(df).where("is_origin").select(
-        "series_id", "split", F.col("ts").alias("train_end"), "H", "gsum", "gn", "ys", "ws", "es")
+        "series_id", "split", F.col("ts").alias("train_end"), "H", "d", "gsum", "gn", "ys", "ws", "es")
     fc = G.forecast_origins_batch(_with_orders(origins, grid), s)
     steps = S.horizon_expansion(split)
     return steps.join(fc, ["series_id", "split", "train_end", "horizon"], "left").select(

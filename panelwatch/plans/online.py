@@ -45,11 +45,11 @@ def run_online_adaptation(spark: SparkSession, base: str, out: str,
     """
     paths = {name: os.path.join(out, name) for name in (FITS, FORECASTS, UPDATES)}
     clean = materialize(I.clean(spark, base))
-    rows = materialize(S.split_positions(C.with_load(clean)))
+    triggers = materialize(triggers_of(clean, I.forecast_log(spark, base)))
+    rows = materialize(O.before_service(S.split_positions(C.with_load(clean)), triggers))
     model = materialize(model_rows_of(rows))
     orders = G.best_orders(order_grid_from(model)).select("series_id", *O.ORDER_COLS)
-    points = O.refit_points(model, triggers_of(clean, I.forecast_log(spark, base)),
-                            orders, window, H)
+    points = O.refit_points(model, triggers, orders, window, H)
     O.refit(points).write.mode("overwrite").parquet(paths[FITS])
     fits = spark.read.parquet(paths[FITS])
 

@@ -26,14 +26,16 @@ def local_session(cores: int = 8, app: str = "panelwatch") -> SparkSession:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    When the session has none (a local run or a test) a private folder is
-    created and registered, so checkpoints and intermediate tables always go
-    to the folder the session names.
+    When a local session has none (a laptop or a test) a private folder is
+    created and registered.  On a cluster that would leave every executor with
+    its own files, so there the setting is required.
     """
     sc = spark.sparkContext
     d = sc.getConf().get("spark.checkpoint.dir", None)
     if not d and sc.getCheckpointDir():
         d = os.path.dirname(sc.getCheckpointDir().rstrip("/"))
+    if not d and not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not d:
         d = tempfile.mkdtemp(prefix="panelwatch-")
     if not sc.getCheckpointDir():

@@ -2,9 +2,8 @@
 
 Per-series tables are written partitioned by ``series_id`` (and optionally
 further keys) so that a reader of one series prunes every other directory.
-The writers add no shuffle: the jobs' frames come out of windows or
-aggregates that are already hash-partitioned by ``series_id``, so each task
-writes the directories of the series it holds.  ``max_records`` bounds the
+Rows are dealt by series first, so that one task writes all of a series and
+its directory holds one file.  ``max_records`` bounds the
 file size of a long series.
 """
 
@@ -18,7 +17,7 @@ MAX_RECORDS_PER_FILE = 5_000_000
 def write_by_series(df: DataFrame, path: str, *more_keys: str, fmt: str = "parquet",
                     mode: str = "overwrite", max_records: int = MAX_RECORDS_PER_FILE) -> None:
     """Write ``df`` as one directory per series (and per ``more_keys``)."""
-    writer = (df.write.mode(mode).format(fmt).option("maxRecordsPerFile", max_records)
+    writer = (df.repartition("series_id").write.mode(mode).format(fmt).option("maxRecordsPerFile", max_records)
               .partitionBy("series_id", *more_keys))
     if fmt == "csv":
         writer = writer.option("header", True)

@@ -2,10 +2,13 @@
 forecasts never look past their origin, and the grid picks the BIC minimum."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from panelwatch.operators import gram as G
 from panelwatch.plans import forecast as P
+from panelwatch.plans.splits import seasonal_naive_backtest, split_rows
+from panelwatch.session import materialize
 from tests.conftest import to_pandas
 
 
@@ -38,19 +41,39 @@ def test_grid_selects_least_bic(spark, sf001):
 
 
 def test_backtest_has_no_look_ahead(spark, sf01):
-    base = P.backtest_steps(spark, sf01)
-    first = to_pandas(base.where("split = 'dev'").groupBy("series_id").agg(
-        F.min("train_end").alias("te")))
-    sid, te = int(first.series_id.iloc[0]), first.te.iloc[0]
-    got = to_pandas(base.where((F.col("series_id") == sid) & (F.col("train_end") == F.lit(te))))
-    assert len(got) == 24 and got.yhat.notna().all()
+    rows = split_rows(spark, sf01)
+    changed = rows.withColumn("load", F.when(F.col("split") == "test", 3 * F.col("load") + 7).otherwise(F.col("load")))
+    steps = []
+    for r in (rows, changed):
+        r = materialize(r)
+        model = materialize(P.model_rows_of(r))
+        df = to_pandas(P.backtest_of(r, P.order_grid_from(model), 24, model).where("split = 'dev'"))
+        steps.append(df.sort_values(["series_id", "train_end", "horizon"]).reset_index(drop=True))
+    assert len(steps[0]) > 0 and steps[0].equals(steps[1])
+    got = steps[0].dropna(subset=["yhat"])
     assert (got.lo <= got.yhat).all() and (got.yhat <= got.hi).all()
     # bounds widen with the horizon
-    g = got.sort_values("horizon")
-    assert (np.diff(g.hi - g.lo) >= -1e-9).all()
+    width = (got.hi - got.lo).groupby([got.series_id, got.train_end])
+    assert (width.diff().dropna() >= -1e-9).all()
+
+
+def test_backtest_beats_seasonal_naive(spark, sf01):
+    scores = to_pandas(P.backtest_scores(spark, sf01)).merge(
+        to_pandas(seasonal_naive_backtest(spark, sf01)), on=["series_id", "split"], suffixes=("", "_naive"))
+    for split, g in scores.groupby("split"):
+        assert (g.mase < g.mase_naive).mean() > 0.5, split
+        assert g.mase.mean() < g.mase_naive.mean(), split
+
+
+def test_orders_above_one_are_refused():
+    with pytest.raises(ValueError):
+        G.fit_order(np.eye(7), 100, dict(p=2, q=0, sp=0, sq=0))
 
 
 def test_psi_weights_of_pure_differencing():
     psi = G.psi_weights(np.zeros(6), 24, 60)
     # (1-B)(1-B^24): psi_j = 1 + floor(j / 24)
     assert np.allclose(psi, [1 + j // 24 for j in range(60)])
+    # (1-B^24): a forecast repeats the last day, whatever happened since
+    psi = G.psi_weights(np.zeros(6), 24, 60, d=0)
+    assert np.allclose(psi, [1.0 * (j % 24 == 0) for j in range(60)])

@@ -9,7 +9,9 @@ from panelwatch.operators import gram as G
 from panelwatch.operators import online as O
 from panelwatch.plans import forecast as PF
 from panelwatch.plans import online as P
-from tests.conftest import to_pandas
+from panelwatch.plans import splits as PS
+from panelwatch.sources import read_table
+from tests.conftest import assert_frames_match, to_pandas
 
 
 def test_asof_takes_latest_fact_at_or_before(spark):
@@ -41,7 +43,8 @@ def test_online_run_matches_direct_refit(spark, sf01, tmp_path):
     assert ((log.ts - log.train_end).dt.total_seconds() == (log.horizon - 1) * 3600).all()
 
     one = ok.sort_values(["series_id", "ts"]).iloc[len(ok) // 2]
-    rows = to_pandas(PF.model_rows(spark, sf01).where(F.col("series_id") == int(one.series_id)))
+    split = O.before_service(PS.split_rows(spark, sf01), P.refit_triggers_of(spark, sf01))
+    rows = to_pandas(PF.model_rows_of(split).where(F.col("series_id") == int(one.series_id)))
     rows = rows.sort_values("ts").reset_index(drop=True)
     end = rows.index[rows.ts == one.ts][0]
     win = rows.iloc[max(0, end - 2159):end + 1]
@@ -54,13 +57,30 @@ def test_online_run_matches_direct_refit(spark, sf01, tmp_path):
     sigma2 = float(np.sum((R[:, 0] - R[:, cols] @ b) ** 2)) / len(R)
     tail = rows.iloc[end - 24:end + 1]
     yh, lo, hi = G.forecast_path(beta, sigma2, tail.load.to_numpy(), tail.w.to_numpy(),
-                                 tail.e.to_numpy(), 24, 24)
+                                 tail.e.to_numpy(), 24, 24, d=int(tail.d.iloc[0]))
     got = log[(log.series_id == one.series_id)
               & (log.train_end == one.ts + np.timedelta64(1, "h"))].sort_values("horizon")
     assert np.allclose(got.yhat, yh, rtol=1e-6) and np.allclose(got.hi, hi, rtol=1e-6)
     assert int(one.n_window) == len(R)
 
 
+def test_online_forecasts_ignore_later_loads(spark, sf01, tmp_path):
+    readings = read_table(spark, sf01, "meter_readings")
+    log = read_table(spark, sf01, "forecast_log")
+    middle = log.where("model = 'online'").agg(F.percentile_approx(F.col("ts").cast("long"), 0.5)).first()[0]
+    later = F.col("ts").cast("long") > middle
+    forecasts = []
+    for name, load in (("as-is", F.col("load")), ("changed", F.when(later, 2 * F.col("load") + 5).otherwise(F.col("load")))):
+        base = tmp_path / name
+        readings.withColumn("load", load).write.parquet(str(base / "meter_readings.parquet"))
+        log.write.parquet(str(base / "forecast_log.parquet"))
+        paths = P.run_online_adaptation(spark, str(base), str(base / "out"))
+        made = spark.read.parquet(paths[P.FORECASTS]).where(F.col("train_end").cast("long") <= middle)
+        forecasts.append(to_pandas(made).sort_values(["series_id", "ts", "train_end"]).reset_index(drop=True))
+    assert len(forecasts[0]) > 0
+    assert_frames_match(*forecasts, ["series_id", "train_end", "horizon"])
+
+
 def test_drift_refit_logs_status_without_forecast(spark, sf001):
     rows = PF.model_rows(spark, sf001)
     last = rows.groupBy("series_id").agg(F.max("ts").alias("ts"))

@@ -2,9 +2,12 @@
 the per-series writer makes one folder per series."""
 
 import os
+from types import SimpleNamespace
 
+import pytest
 from pyspark.sql import functions as F
 
+from panelwatch.session import shared_dir
 from panelwatch.sources import paths
 from panelwatch.sources.sinks import read_back, write_by_series
 
@@ -31,3 +34,20 @@ def test_write_by_series_round_trip(spark, tmp_path):
     back = read_back(spark, df, path)
     assert back.columns == df.columns and back.count() == 30
     assert back.groupBy().sum("load").first()[0] == sum(range(30))
+
+
+def test_one_file_per_series(spark, tmp_path):
+    df = spark.range(2000).select((F.col("id") % 5).alias("series_id"), F.col("id").alias("hour"))
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        write_by_series(df.repartition(16, "series_id", "hour"), str(tmp_path / "t"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert len(list((tmp_path / "t").glob("series_id=*/*.parquet"))) == 5
+
+
+def test_a_cluster_needs_a_shared_folder():
+    context = SimpleNamespace(master="yarn", getConf=dict, getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_dir(SimpleNamespace(sparkContext=context))
