@@ -192,7 +192,7 @@ def predicted(text: Column, model: ByteLanguageModel) -> Column:
     return of.asNondeterministic()(text)
 
 
-def keep_known_languages(docs: DataFrame, model: ByteLanguageModel, least: float = 0.5) -> DataFrame:
+def keep_known_languages(docs: DataFrame, model: ByteLanguageModel, least: float = 0.4) -> DataFrame:
     """Rows of ``docs`` whose text is in a language of the model with a
     probability of ``least`` or more."""
     guess = free_name(docs, "guess")
