@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache, partial
@@ -28,6 +29,9 @@ END_OF_TEXT = 2
 OPEN_SEQUENCES, TASK_PIECES = 1 << 15, 200_000
 #: How the vocabulary splits text before merging bytes.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The same for texts without two spaces in a row; having no look-ahead, it is faster.
+SINGLY_SPACED_WORDS = WORDS.replace(r"\s+(?!\S)|\s+", r"\s")
+SPACES = re.compile(r"\s\s")
 
 
 def read_ranks(folder: str | None = None) -> bytes:
@@ -36,18 +40,19 @@ def read_ranks(folder: str | None = None) -> bytes:
         return f.read()
 
 
-@lru_cache(1)
-def encoder(ranks: bytes) -> tiktoken.Encoding:
+@lru_cache(2)
+def encoder(ranks: bytes, words: str = WORDS) -> tiktoken.Encoding:
     pairs = (line.split() for line in ranks.splitlines())
-    return tiktoken.Encoding("bytes", pat_str=WORDS, special_tokens={},
+    return tiktoken.Encoding("bytes", pat_str=words, special_tokens={},
                              mergeable_ranks={base64.b64decode(t): int(r) for t, r in pairs})
 
 
 def _cut(batches: Iterator[pa.RecordBatch], ranks: bytes, size: int, keep_ids: bool) -> Iterator[pa.RecordBatch]:
-    encode = encoder(ranks).encode_to_numpy
+    any_text, singly_spaced = encoder(ranks), encoder(ranks, SINGLY_SPACED_WORDS)
     for batch in batches:
         rows, piece, start, length, check, ids = [], [], [], [], [], []
         for row, text in enumerate(batch.column("text").to_pylist()):
+            encode = (any_text if SPACES.search(text or "") else singly_spaced).encode_to_numpy
             tokens = np.append(encode(text or "", disallowed_special=()), END_OF_TEXT).astype("<u4")
             cuts = [0, *range(len(tokens) % size or size, len(tokens) + 1, size)]
             for n, (a, b) in enumerate(zip(cuts, cuts[1:])):
