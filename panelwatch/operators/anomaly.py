@@ -35,6 +35,24 @@ def newest_forecasts(forecast_log: DataFrame, model: str) -> DataFrame:
             .select("series_id", "ts", *[F.col(f"f.{c}").alias(c) for c in FORECAST_FIELDS]))
 
 
+def hourly_step_forecasts(steps: DataFrame) -> DataFrame:
+    """Every hour of each series from its first to its last forecast, with the
+    forecast of the newest origin or, where ``has_forecast`` is false, NULLs.
+
+    Each forecast row expands into itself plus the empty hours up to the next
+    one, so no table of hours and no join is needed."""
+    fields = ["train_end", "horizon", "yhat", "lo", "hi"]
+    hour = F.date_trunc("hour", "ts")
+    newest = (steps.groupBy("series_id", hour.alias("ts"))
+              .agg(F.max_by(F.struct(*fields), F.struct("train_end", "step_id")).alias("f")))
+    one = F.expr("INTERVAL 1 HOUR")
+    last = F.coalesce(F.lead("ts").over(series_order()) - one, F.col("ts"))
+    grid = newest.withColumn("last", last).withColumn("hour", F.explode(F.sequence("ts", "last", one)))
+    logged = F.col("hour") == F.col("ts")
+    return grid.select("series_id", F.col("hour").alias("ts"), logged.alias("has_forecast"),
+                       *[F.when(logged, F.col(f"f.{c}")).alias(c) for c in fields])
+
+
 def attach_actuals(forecasts: DataFrame, clean: DataFrame) -> DataFrame:
     """Left-join the clean load at the forecast stamp as ``y_true``."""
     actual = clean.select("series_id", "ts", F.col("load").alias("y_true"))

@@ -56,9 +56,10 @@ def rolling_week_scores(spark: SparkSession, base: str) -> DataFrame:
 
 
 def dashboard_kpis(spark: SparkSession, base: str) -> DataFrame:
-    """One monitoring row per served series."""
+    """One monitoring row per served series.  ``as_of`` is the day of its last
+    scored hour, or of its last forecast where no load has arrived."""
     online = A.newest_forecasts(I.forecast_log(spark, base), "online")
-    served = online.select("series_id").distinct()
+    served = online.groupBy("series_id").agg(F.to_date(F.max("ts")).alias("last_served"))
     kpi = M.last_week_kpis(I.online_rows(spark, base))
     z = A.residual_zscore(I.forecast_rows(spark, base, "backtest")).select(
         "series_id", F.to_date("ts").alias("day"), "flag_z")
@@ -66,7 +67,7 @@ def dashboard_kpis(spark: SparkSession, base: str) -> DataFrame:
                .agg(F.count(F.lit(1)).alias("anomaly_hours")))
     upd = (read_table(spark, base, "model_updates").groupBy("series_id")
            .agg(F.max("ts").alias("last_update")))
-    out = served.join(kpi, "series_id", "left")
+    out = served.join(kpi, "series_id", "left").withColumn("as_of", F.coalesce("as_of", "last_served"))
     out = out.join(flagged, (out.series_id == flagged.series_id) & (out.as_of == flagged.day),
                    "left").drop(flagged.series_id)
     out = out.join(upd, "series_id", "left")

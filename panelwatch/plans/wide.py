@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +11,6 @@ from panelwatch.operators import wide as W
 from panelwatch.plans.output import fresh, keep_by_series, keep_table
 from panelwatch.sources.tables import read_wide, table_path
 
-LOG = logging.getLogger(__name__)
 
 
 def wide(spark: SparkSession, base: str) -> DataFrame:
@@ -35,14 +33,13 @@ def measure_column_map(spark: SparkSession, base: str) -> DataFrame:
 
 def wide_to_tidy_job(spark: SparkSession, base: str, out: str) -> DataFrame:
     """Write the tidy table partitioned by zone, then its per-zone profile
-    (rows, time range, NULL counts), which is also logged; return the tidy
+    (rows, time range, NULL counts), which is also printed; return the tidy
     table.  A zone without a load column fails before anything runs."""
     tidy = keep_by_series(spark, W.tidy_clean(W.to_tidy(wide(spark, base))), out, "tidy")
     profile = keep_table(spark, tidy_profile(tidy), out, "tidy_profile")
     for row in profile.orderBy("series_id").toLocalIterator():
-        LOG.info("zone %s: %d rows, %s .. %s, NULL load/wind/solar %d/%d/%d", row.series_id,
-                 row.n_rows, row.first_ts, row.last_ts, row.null_load, row.null_wind,
-                 row.null_solar)
+        print(f"zone {row.series_id}: {row.n_rows} rows, {row.first_ts} .. {row.last_ts}, "
+              f"NULL load/wind/solar {row.null_load}/{row.null_wind}/{row.null_solar}")
     return tidy
 
 

@@ -43,6 +43,12 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("revision", T.IntegerType()),
         T.StructField("source", T.StringType()),
     ]),
+    "step_forecasts": T.StructType([
+        T.StructField("step_id", T.LongType()), T.StructField("series_id", T.LongType()),
+        T.StructField("ts", _TS), T.StructField("train_end", _TS),
+        T.StructField("horizon", T.IntegerType()), T.StructField("yhat", T.DoubleType()),
+        T.StructField("lo", T.DoubleType()), T.StructField("hi", T.DoubleType()),
+    ]),
     "forecast_log": T.StructType([
         T.StructField("forecast_id", T.LongType()),
         T.StructField("series_id", T.LongType()),

@@ -130,3 +130,22 @@ def test_drift_suffix_continues_the_batch_drift_test(spark, sf01):
     assert got.count() > 0
     assert_frames_match(to_pandas(got.select(*cols)), to_pandas(want.select(*cols)),
                         ["series_id", "ts"], rel=1e-9, abs_tol=1e-7)
+
+
+def test_densified_detection_counts_hours(spark, sf01):
+    """The grid against pandas: every hour once, windows over hours, and
+    outages without forecasts, residuals or flags."""
+    got = to_pandas(P.densified_anomaly_detection(spark, sf01)).sort_values(["series_id", "ts"])
+    assert not got.duplicated(["series_id", "ts"]).any()
+    assert got.flag_z.notna().all() and got.flag_cusum.notna().all()
+    assert got[~got.has_forecast][["yhat", "residual", "z"]].isna().all().all() and (~got.has_forecast).any()
+    for _, g in got.groupby("series_id"):
+        assert (g.ts.diff().dropna() == np.timedelta64(1, "h")).all()
+        window = g.residual.rolling(336, min_periods=168)
+        z = (g.residual - window.mean()) / (window.std() + 1e-8)
+        assert (z.isna() == g.z.isna()).all() and np.allclose(z.dropna(), g.z.dropna(), atol=1e-6)
+        up = down = 0.0
+        for i, (x, most) in enumerate(zip(g.z.fillna(0), g.cusum_max)):
+            if i:
+                up, down = max(0.0, up + x - 0.5), max(0.0, down - x - 0.5)
+            assert abs(max(up, down) - most) < 1e-5

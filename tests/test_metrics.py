@@ -1,6 +1,9 @@
 """Scoring and monitoring queries against DuckDB formulations."""
 
+from pyspark.sql import functions as F
+
 from panelwatch.plans import metrics as P
+from panelwatch.sources import read_table
 from tests.conftest import check_against_sql, to_pandas
 
 
@@ -34,3 +37,15 @@ def test_dashboard_kpis_shape(spark, sf01):
     pdf = to_pandas(P.dashboard_kpis(spark, sf01))
     assert pdf.series_id.is_unique
     assert (pdf.anomaly_hours >= 0).all()
+
+
+def test_kpi_day_of_a_series_without_loads(spark, sf001, tmp_path):
+    log = read_table(spark, sf001, "forecast_log")
+    online = log.where("model = 'online'")
+    silent = online.where(F.col("series_id") == online.agg(F.min("series_id")).first()[0]).withColumn("series_id", F.lit(7).cast("long"))
+    log.unionByName(silent).write.parquet(str(tmp_path / "forecast_log.parquet"))
+    for name in ("meter_readings", "model_updates"):
+        read_table(spark, sf001, name).write.parquet(str(tmp_path / f"{name}.parquet"))
+    row = P.dashboard_kpis(spark, str(tmp_path)).where("series_id = 7").first()
+    assert row.as_of == silent.agg(F.to_date(F.max("ts"))).first()[0]
+    assert row.kpi_mase is None and row.anomaly_hours == 0
