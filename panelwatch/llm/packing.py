@@ -12,7 +12,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +40,6 @@ def read_ranks(folder: str | None = None) -> bytes:
         return f.read()
 
 
-@lru_cache(2)
 def encoder(ranks: bytes, words: str = WORDS) -> tiktoken.Encoding:
     pairs = (line.split() for line in ranks.splitlines())
     return tiktoken.Encoding("bytes", pat_str=words, special_tokens={},

@@ -12,7 +12,6 @@ import heapq
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -166,11 +165,6 @@ def split_words(text: str) -> list[str]:
     return WORDS.findall(SPACE + text.replace(" ", SPACE)) if text else []
 
 
-@lru_cache(1)
-def vocabulary(model: bytes) -> PieceVocabulary:
-    return PieceVocabulary(model)
-
-
 def encode_batch(texts: list[str], vocabulary: PieceVocabulary) -> Iterator[tuple[str, int, str]]:
     """(comma-joined ids, number of ids, decoded text) of every text."""
     part: list[list[str]] = []
@@ -200,8 +194,9 @@ def encoded(text: Column, tokenizer_dir: str | None = None) -> Column:
 
     @F.pandas_udf("ids array<int>, decoded string")
     def of(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        vocabulary = PieceVocabulary(model)
         for texts in batches:
-            rows = encode_batch([t or "" for t in texts], vocabulary(model))
+            rows = encode_batch([t or "" for t in texts], vocabulary)
             yield pd.DataFrame([([int(i) for i in ids.split(",") if i], decoded) for ids, _, decoded in rows], columns=["ids", "decoded"])
     return of(text)
 
@@ -213,8 +208,9 @@ def encoded_digests(text: Column, tokenizer_dir: str | None = None) -> Column:
 
     @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
     def of(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        vocabulary = PieceVocabulary(model)
         for texts in batches:
-            rows = encode_batch([t or "" for t in texts], vocabulary(model))
+            rows = encode_batch([t or "" for t in texts], vocabulary)
             yield pd.DataFrame([(n, digest(ids), digest(decoded)) for ids, n, decoded in rows],
                                columns=["n_tokens", "ids_sha256", "decoded_sha256"])
     return of(text)
