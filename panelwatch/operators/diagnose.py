@@ -6,10 +6,9 @@
 * A robust additive decomposition: centred 2x``period`` moving-average trend,
   seasonal profile = per-phase median of the detrended values centred to
   zero, remainder by subtraction (``observed = trend + seasonal + remainder``).
-* The augmented Dickey-Fuller test from per-series Gram matrices: Spark
-  builds the lagged regressors, each partition adds up its rows' outer
-  products, and one small grouped solve per (series, variant) selects the lag
-  by AIC and computes the t-ratio and the MacKinnon approximate p-value.
+* The augmented Dickey-Fuller test, one grouped pass per series: the Gram
+  matrix of the lagged regressors gives the fit at every lag, from which AIC
+  selects one, its t-ratio and the MacKinnon approximate p-value.
 """
 
 from __future__ import annotations
@@ -19,13 +18,11 @@ import sys
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelwatch.functions import by_series, series_order
-from panelwatch.operators.outer import key_groups, vectors
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -156,149 +153,66 @@ def adf_maxlag(n: int) -> int:
     return max(0, min(int(math.ceil(12.0 * (n / 100.0) ** 0.25)), n // 2 - 2))
 
 
-def adf_variants(load_rows: DataFrame, s: int = 24) -> DataFrame:
-    """(series_id, variant, ts, v) for level, lag-1 and lag-``s`` differences,
-    leading undefined rows dropped."""
-    w = series_order()
-    base = load_rows.select("series_id", "ts", "load")
-    lev = base.select("series_id", F.lit("level").alias("variant"), "ts", F.col("load").alias("v"))
-    d1 = base.select("series_id", F.lit("diff1").alias("variant"), "ts",
-                     (F.col("load") - F.lag("load", 1).over(w)).alias("v"))
-    ds = base.select("series_id", F.lit(f"sdiff{s}").alias("variant"), "ts",
-                     (F.col("load") - F.lag("load", s).over(w)).alias("v"))
-    return lev.unionByName(d1).unionByName(ds).where(F.col("v").isNotNull())
-
-
-GRAM_SCHEMA = "series_id long, variant string, kind string, t long, n long, L int, vec array<double>"
-
-
-_GRAM_ARROW = pa.schema([
-    pa.field("series_id", pa.int64()), pa.field("variant", pa.string()),
-    pa.field("kind", pa.string()), pa.field("t", pa.int64()), pa.field("n", pa.int64()),
-    pa.field("L", pa.int32()), pa.field("vec", pa.list_(pa.float64())),
-])
-
-
-def _partial_grams(batches):
-    """Head rows (the first lags of each test) pass through; body rows are
-    summed into one Gram matrix per (series, variant) and task."""
-    acc, schema = {}, None
-    for b in batches:
-        if b.num_rows == 0:
-            continue
-        b = b.select(_GRAM_ARROW.names)
-        schema = b.schema
-        kind = np.asarray(b.column("kind").to_numpy(zero_copy_only=False))
-        head = b.filter(pa.array(kind == "head"))
-        if head.num_rows:
-            yield head
-        body = b.filter(pa.array(kind == "body"))
-        if body.num_rows == 0:
-            continue
-        K = len(body.column("vec").flatten()) // body.num_rows
-        Z = vectors(body, "vec", K)
-        n, L = body.column("n").to_numpy(), body.column("L").to_numpy()
-        for key, idx in key_groups(body, ["series_id", "variant"]).items():
-            G = Z[idx].T @ Z[idx]
-            if key in acc:
-                acc[key][0] += G
-            else:
-                acc[key] = [G, int(n[idx[0]]), int(L[idx[0]])]
-    if acc:
-        keys = list(acc)
-        yield pa.RecordBatch.from_pydict({
-            "series_id": [k[0] for k in keys], "variant": [k[1] for k in keys],
-            "kind": ["gram"] * len(keys), "t": [-1] * len(keys),
-            "n": [acc[k][1] for k in keys], "L": [acc[k][2] for k in keys],
-            "vec": pa.array([acc[k][0].ravel() for k in keys], type=schema.field("vec").type),
-        }, schema=schema)
-
-
-def _ols(G: np.ndarray, cols: list[int]):
-    XtX = G[np.ix_(cols, cols)]
-    Xty = G[cols, 0]
-    beta = np.linalg.solve(XtX, Xty)
-    ssr = max(G[0, 0] - beta @ Xty, 1e-300)
-    return beta, ssr, XtX
-
-
-def _adf_solve(pdf: pd.DataFrame) -> pd.DataFrame:
-    sid, var = pdf.series_id.iloc[0], pdf.variant.iloc[0]
-    n, L = int(pdf.n.iloc[0]), int(pdf.L.iloc[0])
-    res = {"series_id": sid, "variant": var, "n_obs": None, "used_lag": None,
-           "adf_stat": None, "p_value": None, "stationary": False}
-    grams = pdf[pdf.kind == "gram"]
-    if n < 10 or not len(grams):
-        return pd.DataFrame([res])
-    K = int(round(math.sqrt(len(grams.vec.iloc[0]))))
-    G = sum(np.asarray(v, dtype=float).reshape(K, K) for v in grams.vec)
-    head = pdf[pdf.kind == "head"].sort_values("t")
-    if G[0, 0] <= 0:
-        # a constant variant has no variation to test
-        return pd.DataFrame([res])
+#: Rows of lagged regressors built at a time.
+BLOCK = 8192
+
+
+def adf_test(v: np.ndarray) -> tuple[int, int, float] | None:
+    """(observations, lag, t-ratio) of the ADF regression with a constant; the
+    lag is the best by AIC over ``0..adf_maxlag`` on common rows, the final fit
+    uses all rows valid at that lag.  None where the test is undefined."""
+    n = len(v)
+    if n < 10:
+        return None
+    y, dy, most = v - v[0], np.diff(v), adf_maxlag(n)
+
+    def gram(first: int, end: int, lags: int) -> np.ndarray:
+        """Outer products of [change, 1, level before, earlier changes]."""
+        total = np.zeros((3 + lags, 3 + lags))
+        for a in range(first, end, BLOCK):
+            at = np.arange(a, min(a + BLOCK, end))
+            z = np.column_stack([dy[at], np.ones(len(at)), y[at], dy[at[:, None] - np.arange(1, lags + 1)]])
+            total += z.T @ z
+        return total
+
+    def fit(g: np.ndarray, lags: int) -> tuple[np.ndarray, float]:
+        beta = np.linalg.solve(g[1:3 + lags, 1:3 + lags], g[1:3 + lags, 0])
+        return beta, max(g[0, 0] - beta @ g[1:3 + lags, 0], 1e-300)
+
+    common = gram(most, n - 1, most)
+    if common[0, 0] <= 0:
+        return None  # no variation to test
     try:
-        best = None
-        nobs = n - 1 - L
-        for p in range(L + 1):
-            cols = [1, 2] + list(range(3, 3 + p))
-            _, ssr, _ = _ols(G, cols)
-            llf = -nobs / 2.0 * (math.log(2 * math.pi) + math.log(ssr / nobs) + 1)
-            aic = -2 * llf + 2 * len(cols)
-            if best is None or (aic, p) < best:
-                best = (aic, p)
-        p = best[1]
-        Gp = G.copy()
-        for z, t in zip(head.vec, head.t):
-            if t >= p + 1:
-                zz = np.nan_to_num(np.asarray(z, dtype=float))
-                Gp += np.outer(zz, zz)
-        cols = [1, 2] + list(range(3, 3 + p))
-        beta, ssr, XtX = _ols(Gp, cols)
-        nobs_p = n - 1 - p
-        sigma2 = ssr / (nobs_p - len(cols))
-        se = math.sqrt(sigma2 * np.linalg.inv(XtX)[1, 1])
-        tau = float(beta[1] / se)
-        pv = mackinnon_p(tau)
-        res.update(n_obs=nobs_p, used_lag=p, adf_stat=tau, p_value=pv, stationary=bool(pv < 0.05))
+        rows = n - 1 - most
+        lag = min(range(most + 1), key=lambda p: rows * math.log(fit(common, p)[1] / rows) + 2 * p)
+        g = common[:3 + lag, :3 + lag] + gram(lag, most, lag)
+        beta, ssr = fit(g, lag)
+        rows = n - 1 - lag
+        spread = ssr / (rows - 2 - lag) * np.linalg.inv(g[1:, 1:])[1, 1]
+        return rows, lag, float(beta[1] / math.sqrt(spread))
     except (np.linalg.LinAlgError, ValueError, ZeroDivisionError):
-        pass
-    return pd.DataFrame([res])
+        return None
 
 
 ADF_SCHEMA = ("series_id long, variant string, n_obs long, used_lag int, adf_stat double, "
               "p_value double, stationary boolean")
 
 
-def adf(variants: DataFrame, max_lag: int | None = None) -> DataFrame:
-    """ADF test with a constant per (series_id, variant); lag by AIC over
-    ``0..maxlag(n)`` on common rows, final fit on all rows valid at that lag.
-
-    ``max_lag`` bounds the number of lag columns built; by default it is
-    derived from the longest series (one scalar aggregate).
-    """
-    key = ["series_id", "variant"]
-    w = Window.partitionBy(*key).orderBy("ts")
-    df = variants.withColumn("t", (F.row_number().over(w) - 1).cast("long"))
-    df = df.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy(*key)))
-    if max_lag is None:
-        longest = df.agg(F.max("n")).first()[0] or 0
-        max_lag = adf_maxlag(int(longest))
-    df = df.withColumn("c0", F.first("v").over(w.rowsBetween(Window.unboundedPreceding,
-                                                              Window.unboundedFollowing)))
-    df = df.withColumn("dy", F.col("v") - F.lag("v", 1).over(w))
-    lagv = F.lag("v", 1).over(w) - F.col("c0")
-    lags = [F.lag("dy", j).over(w) for j in range(1, max_lag + 1)]
-    df = df.withColumn("vec", F.array(F.col("dy"), F.lit(1.0), lagv, *lags))
-    L = F.least(F.ceil(12.0 * F.pow(F.col("n") / 100.0, 0.25)), F.floor(F.col("n") / 2) - 2)
-    df = df.withColumn("L", F.greatest(L, F.lit(0)).cast("int"))
-    df = df.where(F.col("t") >= 1).withColumn(
-        "kind", F.when(F.col("t") >= F.col("L") + 1, "body").otherwise("head"))
-    parts = df.select(*key, "kind", "t", "n", "L", "vec").mapInArrow(_partial_grams, GRAM_SCHEMA)
-    short = variants.groupBy(*key).agg(F.count(F.lit(1)).alias("n"))
-    solved = parts.groupBy(*key).applyInPandas(_adf_solve, ADF_SCHEMA)
-    return (short.join(solved, key, "left")
-            .select(*key, "n_obs", "used_lag", "adf_stat", "p_value",
-                    F.coalesce("stationary", F.lit(False)).alias("stationary")))
+def adf(load_rows: DataFrame, s: int = 24) -> DataFrame:
+    """ADF tests of every series' level, lag-1 and lag-``s`` differences.
+
+    A group holds one series, so at most one row per hour of its history."""
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        x = rows.sort_values("ts").load.to_numpy(float)
+        out = []
+        for variant, v in (("level", x), ("diff1", x[1:] - x[:-1]), (f"sdiff{s}", x[s:] - x[:-s])):
+            if len(v):
+                n_obs, lag, tau = adf_test(v) or (None, None, None)
+                p = None if tau is None else mackinnon_p(tau)
+                out.append((rows.series_id.iloc[0], variant, n_obs, lag, tau, p, p is not None and p < 0.05))
+        return pd.DataFrame(out, columns=[c.split()[0] for c in ADF_SCHEMA.split(", ")])
+
+    return load_rows.select("series_id", "ts", "load").groupBy("series_id").applyInPandas(run, ADF_SCHEMA)
 
 
 def differencing_advice(adf_rows: DataFrame, load_rows: DataFrame, s: int = 24) -> DataFrame:

@@ -3,16 +3,13 @@ next 24 through one linear model per series, refitted at every test origin.
 
 The model is a ridge regression with 24 right-hand sides that share one
 design matrix, so a fit needs only the Gram matrix of ``[1, x, y]`` over the
-training windows.  All 168 hours enter.  Values are min-max scaled with bounds frozen on the training rows.
-
-Training windows and origins live on the pool index (train rows followed by
-test rows) with the capped history of the learned forecaster: a window
-anchored at pool index ``a`` (inputs before ``a``, targets ``a .. a+23``) may
-be used by the fit at origin ``o`` when ``a + 24 <= o`` and its oldest input
-lies within the last ``cap`` rows before ``o``.  Each window therefore
-counts for one contiguous run of origins; its outer product is added at the
-first and subtracted after the last (a difference array), and a running sum
-over origins gives every origin's Gram without materialising any pool.
+training windows.  Values are min-max scaled with bounds frozen on the
+training rows.
+
+Windows and origins live on a series' pool: its train rows followed by its
+test rows.  A fit at pool index ``o`` uses the windows whose targets end
+before ``o`` and whose inputs lie within the last ``cap`` rows.  From one fit
+to the next the Gram matrix only gains and loses the windows at its ends.
 """
 
 from __future__ import annotations
@@ -22,134 +19,89 @@ import sys
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelwatch.operators.outer import outer_sums
-
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 L, H = 168, 24
 LAGS = list(range(1, L + 1))
-
-
-def pool_rows(split_rows: DataFrame) -> DataFrame:
-    """Train and test rows on one pool index (dev rows left out), with the
-    scaled value ``v`` and the series' training bounds ``lo``/``hi``."""
-    w = Window.partitionBy("series_id")
-    tr = F.col("split") == "train"
-    df = (split_rows.where(F.col("split").isin("train", "test"))
-          .withColumn("lo", F.min(F.when(tr, F.col("load"))).over(w))
-          .withColumn("hi", F.max(F.when(tr, F.col("load"))).over(w)))
-    same = F.col("lo").isNull() | (F.col("hi") == F.col("lo"))
-    v = F.when(same, F.col("load")).otherwise((F.col("load") - F.col("lo"))
-                                              / (F.col("hi") - F.col("lo")))
-    pidx = F.when(tr, F.col("pos")).otherwise(F.col("n_tr") + F.col("pos") - F.col("n_trdev"))
-    return df.withColumn("v", v).withColumn("pidx", pidx.cast("long"))
-
-
-def with_windows(pool: DataFrame, lags=LAGS, horizon: int = H) -> DataFrame:
-    """Add ``x`` = [1, v at each lag] and ``y`` = the next ``horizon`` values
-    (from the row itself on) in pool order."""
-    w = Window.partitionBy("series_id").orderBy("pidx")
-    x = F.array(F.lit(1.0), *[F.lag("v", j).over(w) for j in lags])
-    y = F.array(*[F.lead("v", h).over(w) for h in range(horizon)])
-    return pool.withColumn("x", x).withColumn("y", y)
-
-
-def window_deltas(windows: DataFrame, stride: int = 24, cap: int = 8760,
-                  lmax: int = L, horizon: int = H) -> DataFrame:
-    """Per training window the first and one-past-last origin block ``k``
-    (origin at test rank ``k * stride``) whose fit may use it, as signed
-    rows (series_id, k, sign, vec) with ``vec = x ++ y``."""
-    a, ntr = F.col("pidx"), F.col("n_tr")
-    m_test = F.col("n") - F.col("n_trdev")
-    k_last = F.floor((m_test - horizon) / stride)
-    k_lo = F.greatest(F.ceil((a + horizon - ntr) / stride), F.lit(0))
-    k_hi = F.floor((a - lmax - ntr + cap) / stride)
-    full = (F.forall("x", lambda c: c.isNotNull()) & F.forall("y", lambda c: c.isNotNull()))
-    df = (windows.where(full).withColumn("k_lo", k_lo).withColumn("k_hi", F.least(k_hi, k_last))
-          .where((F.col("k_lo") <= F.col("k_hi")) & (F.col("k_lo") <= k_last)))
-    vec = F.concat("x", "y")
-    plus = df.select("series_id", F.col("k_lo").cast("long").alias("k"), F.lit(1.0).alias("sign"),
-                     vec.alias("vec"))
-    minus = (df.where(F.col("k_hi") < k_last)
-             .select("series_id", (F.col("k_hi") + 1).cast("long").alias("k"),
-                     F.lit(-1.0).alias("sign"), vec.alias("vec")))
-    return plus.unionByName(minus)
-
-
-def delta_grams(deltas: DataFrame, dim: int) -> DataFrame:
-    """Sum of ``sign * vec vec'`` per (series_id, k): partial sums per task,
-    then one shuffle."""
-    return outer_sums(deltas, ["series_id", "k"], "vec", dim, sign="sign").select(
-        "series_id", "k", F.col("gram").alias("g"))
-
-
-FORECAST_SCHEMA = ("series_id long, train_end timestamp, k long, fit_k long, n_windows long, "
-                   "yhat array<double>")
-
-
-def fit_and_forecast(grams: DataFrame, origins: DataFrame, n_x: int, horizon: int = H,
-                     ridge: float = 1e-3) -> DataFrame:
-    """Per series: running sum of the delta Grams over ``k``, one ridge solve
-    per fit block used, and the forecast of every origin from its own input
-    ``x`` with the fit of block ``fit_k`` (scaled back with ``lo``/``hi``).
-
-    Groups are one series' origin blocks: bounded by the length of its test
-    split, never by the number of readings."""
-    dim = n_x + horizon
-
-    def run(key, g: pd.DataFrame, o: pd.DataFrame) -> pd.DataFrame:
-        cols = [c.split()[0] for c in FORECAST_SCHEMA.split(", ")]
-        if o.empty:
-            return pd.DataFrame(columns=cols)
-        g = g.sort_values("k")
-        ks = g["k"].to_numpy()
-        mats = np.cumsum(np.stack([np.asarray(v, dtype=float) for v in g["g"]]), axis=0) \
-            if len(g) else np.zeros((0, dim * dim))
-        cache, out = {}, []
-        for r in o.itertuples(index=False):
-            fk = int(r.fit_k)
-            if fk not in cache:
-                i = np.searchsorted(ks, fk, side="right") - 1
-                beta, n_win = None, 0
-                if i >= 0:
-                    G = mats[i].reshape(dim, dim)
-                    n_win = int(round(G[0, 0]))
-                    if n_win > n_x:
-                        A = G[:n_x, :n_x] + ridge * n_win * np.diag([0.0] + [1.0] * (n_x - 1))
-                        try:
-                            beta = np.linalg.solve(A, G[:n_x, n_x:])
-                        except np.linalg.LinAlgError:
-                            beta = None
-                cache[fk] = (beta, n_win)
-            beta, n_win = cache[fk]
-            x = None if r.x is None else np.asarray(r.x, dtype=float)
-            yh = None
-            if beta is not None and x is not None and np.all(np.isfinite(x)):
-                ys = x @ beta
-                same = r.lo is None or np.isnan(r.lo) or r.hi == r.lo
-                yh = (ys if same else ys * (r.hi - r.lo) + r.lo).tolist()
-            out.append((key[0], r.train_end, int(r.k), fk, n_win, yh))
-        return pd.DataFrame(out, columns=cols)
-
-    return grams.groupBy("series_id").cogroup(origins.groupBy("series_id")).applyInPandas(
-        run, FORECAST_SCHEMA)
-
-
-def direct_forecasts(split_rows: DataFrame, schedule: DataFrame, stride: int = 24,
-                     cap: int = 8760, horizon: int = H, lags=LAGS) -> DataFrame:
+RIDGE = 1e-3
+#: Windows whose outer products are added up at a time.
+BLOCK = 8192
+
+FORECAST_SCHEMA = "series_id long, train_end timestamp, n_windows long, yhat array<double>"
+
+
+class WindowGram:
+    """Gram matrix of ``[1, x, y]`` over a moving range of training windows.
+
+    The window at index ``a`` has the values at ``lags`` before ``a`` as inputs
+    and the ``horizon`` values from ``a`` on as targets."""
+
+    def __init__(self, values: np.ndarray, lags: list[int], horizon: int):
+        self.lags, self.longest = np.array(lags), max(lags)
+        self.spans = np.lib.stride_tricks.sliding_window_view(values, self.longest + horizon)
+        self.first = self.end = self.longest
+        self.sum = np.zeros((1 + len(lags) + horizon,) * 2)
+
+    def _outer(self, first: int, end: int) -> np.ndarray:
+        total = np.zeros_like(self.sum)
+        for a in range(first, end, BLOCK):
+            span = self.spans[a - self.longest:min(a + BLOCK, end) - self.longest]
+            z = np.column_stack([np.ones(len(span)), span[:, self.longest - self.lags], span[:, self.longest:]])
+            total += z.T @ z
+        return total
+
+    def move(self, first: int, end: int) -> None:
+        """Cover the windows from ``first`` to before ``end``; neither may go back."""
+        self.sum += self._outer(max(self.end, first), end)
+        self.sum -= self._outer(self.first, min(first, self.end))
+        self.first, self.end = first, max(end, first)
+
+
+def series_forecasts(load: np.ndarray, n_train: int, origins: pd.DataFrame, cap: int, horizon: int,
+                     lags: list[int]) -> list[tuple[int, list[float] | None]]:
+    """(training windows, forecast) for each of one series' ``origins``, which
+    are in time order; no forecast where the fit has too few windows."""
+    train = load[:n_train]
+    low, span = (train.min(), np.ptp(train)) if n_train and np.ptp(train) > 0 else (0.0, 1.0)
+    v = (load - low) / span
+    longest, n_x = max(lags), len(lags) + 1
+    if len(v) < longest + horizon:
+        return [(0, None)] * len(origins)
+    gram, fitted, beta, out = WindowGram(v, lags, horizon), None, None, []
+    for origin, fit in zip(n_train + origins.origin_pos, n_train + origins.fit_pos):
+        if fit != fitted:
+            first = max(longest, fit - cap + longest)
+            gram.move(first, max(first, fit - horizon + 1))
+            fitted, beta, n = fit, None, gram.end - gram.first
+            if n > n_x:
+                penalty = RIDGE * n * np.diag([0.0] + [1.0] * len(lags))
+                beta = np.linalg.solve(gram.sum[:n_x, :n_x] + penalty, gram.sum[:n_x, n_x:])
+        path = None
+        if beta is not None:
+            path = (np.append(1.0, v[origin - np.array(lags)]) @ beta * span + low).tolist()
+        out.append((n, path))
+    return out
+
+
+def direct_forecasts(split_rows: DataFrame, schedule: DataFrame, cap: int = 8760, horizon: int = H,
+                     lags: list[int] = LAGS) -> DataFrame:
     """Forecast paths (``yhat`` arrays) for every scheduled origin that has a
-    fit: ``schedule`` rows carry (series_id, origin_pos, train_end, fit_pos)."""
-    wins = with_windows(pool_rows(split_rows), lags, horizon)
-    n_x = len(lags) + 1
-    grams = delta_grams(window_deltas(wins, stride, cap, max(lags), horizon), n_x + horizon)
-    at = wins.where(F.col("split") == "test").select(
-        "series_id", F.col("ts").alias("train_end"), "x", "lo", "hi")
-    origins = (schedule.where(F.col("fit_pos").isNotNull())
-               .select("series_id", "train_end",
-                       F.floor(F.col("origin_pos") / stride).cast("long").alias("k"),
-                       F.floor(F.col("fit_pos") / stride).cast("long").alias("fit_k"))
-               .join(at, ["series_id", "train_end"], "left"))
-    return fit_and_forecast(grams, origins, n_x, horizon)
+    fit: ``schedule`` rows carry (series_id, origin_pos, train_end, fit_pos).
+
+    A group holds one series, so at most one row per hour of its history."""
+    pool = split_rows.where(F.col("split").isin("train", "test")).select(
+        "series_id", "pos", (F.col("split") == "train").alias("train"), "load")
+    origins = schedule.where("fit_pos IS NOT NULL").select("series_id", "train_end", "origin_pos", "fit_pos")
+
+    def run(pool: pd.DataFrame, origins: pd.DataFrame) -> pd.DataFrame:
+        pool, origins = pool.sort_values("pos"), origins.sort_values("origin_pos")
+        found = series_forecasts(pool.load.to_numpy(float), int(pool.train.sum()), origins, cap, horizon, lags) \
+            if len(origins) else []
+        return origins[["series_id", "train_end"]].assign(
+            n_windows=[n for n, _ in found],
+            yhat=pd.Series([path for _, path in found], origins.index, dtype=object))
+
+    return pool.groupBy("series_id").cogroup(origins.groupBy("series_id")).applyInPandas(run, FORECAST_SCHEMA)

@@ -159,3 +159,26 @@ def preferred_source(forecasts: DataFrame, primary: str = "online",
     keep = F.when(F.col("__has") == 1, F.col("model") == primary).otherwise(F.col("model") == fallback)
     return df.where(keep).select("forecast_id", "series_id", F.col("model").alias("source"),
                                  "train_end", "horizon", "ts", "yhat", "lo", "hi")
+
+
+def interval_margins(dev: DataFrame, percent: int = 80) -> DataFrame:
+    """(series_id, model, n_dev, margin): the least number, possibly negative,
+    by which intervals must grow on both sides to hold ``percent`` of the rows."""
+    short = F.greatest(F.col("lo") - F.col("y_true"), F.col("y_true") - F.col("hi"))
+    w = by_series("model")
+    ranked = dev.withColumn("short", short).withColumn("n", F.count(F.lit(1)).over(w)) \
+        .withColumn("r", F.row_number().over(w.orderBy("short")))
+    enough = F.col("r") * 100 >= F.col("n") * percent
+    return ranked.groupBy("series_id", "model").agg(
+        F.count(F.lit(1)).alias("n_dev"), F.min(F.when(enough, F.col("short"))).alias("margin"))
+
+
+def interval_coverage(rows: DataFrame) -> DataFrame:
+    """Coverage and mean width of the logged bounds (lo, hi) and of the new
+    ones (new_lo, new_hi); new bounds that cross hold nothing."""
+    share = lambda lo, hi: 100.0 * F.avg(F.col("y_true").between(F.col(lo), F.col(hi)).cast("double"))
+    return rows.groupBy("series_id", "model").agg(
+        F.count(F.lit(1)).alias("n_test"), share("lo", "hi").alias("coverage_before"),
+        share("new_lo", "new_hi").alias("coverage_after"), F.avg(F.col("hi") - F.col("lo")).alias("width_before"),
+        F.avg(F.when(F.col("new_hi") >= F.col("new_lo"), F.col("new_hi") - F.col("new_lo"))
+              .when(F.col("new_hi") < F.col("new_lo"), 0.0)).alias("width_after"))

@@ -1,7 +1,6 @@
 """Per-key sums of outer products ``sum_rows vec vec'`` from Arrow batches.
 
-Least-squares fits across the library (order search, unit-root tests, the
-direct forecaster) need only Gram matrices.  Each task adds up the outer
+The least-squares fits of the order search and the backtests need only Gram matrices.  Each task adds up the outer
 products of its rows per key and emits one k*k array per key; a hash
 aggregate then adds the partial arrays.  Batches arrive as Arrow record
 batches (``mapInArrow``): a vector column becomes one (rows x k) NumPy
@@ -44,10 +43,10 @@ def arrow_field(df: DataFrame, name: str) -> pa.Field:
     return pa.field(name, _ARROW_TYPES[type(df.schema[name].dataType)])
 
 
-def outer_sums(df: DataFrame, key: list[str], vec: str, k: int, sign: str | None = None,
+def outer_sums(df: DataFrame, key: list[str], vec: str, k: int,
                flush_keys: int = 1024) -> DataFrame:
-    """Per key: ``gram`` = sum of ``sign * vec vec'`` (flattened k*k, sign 1
-    when not given) and ``n`` = number of rows.
+    """Per key: ``gram`` = sum of ``vec vec'`` (flattened k*k) and ``n`` =
+    number of rows.
 
     Partial sums are flushed every ``flush_keys`` keys, so a task's memory is
     bounded whatever the number of keys it sees."""
@@ -67,9 +66,8 @@ def outer_sums(df: DataFrame, key: list[str], vec: str, k: int, sign: str | None
             if b.num_rows == 0:
                 continue
             Z = vectors(b, vec, k)
-            S = Z if sign is None else Z * b.column(sign).to_numpy(zero_copy_only=False)[:, None]
             for kv, idx in key_groups(b, key).items():
-                acc[kv] = acc.get(kv, 0) + S[idx].T @ Z[idx]
+                acc[kv] = acc.get(kv, 0) + Z[idx].T @ Z[idx]
                 cnt[kv] = cnt.get(kv, 0) + len(idx)
             if len(acc) >= flush_keys:
                 yield emit(acc, cnt)
@@ -78,8 +76,7 @@ def outer_sums(df: DataFrame, key: list[str], vec: str, k: int, sign: str | None
             yield emit(acc, cnt)
 
     ddl = ", ".join(f"{c} {df.schema[c].dataType.simpleString()}" for c in key)
-    cols = [*key, vec] + ([sign] if sign else [])
-    parts = df.select(*cols).mapInArrow(partial, f"{ddl}, g array<double>, n long")
+    parts = df.select(*key, vec).mapInArrow(partial, f"{ddl}, g array<double>, n long")
     zero = F.array_repeat(F.lit(0.0), k * k)
     return parts.groupBy(*key).agg(F.aggregate(
         F.collect_list("g"), zero, lambda acc, x: F.zip_with(acc, x, lambda a, b: a + b)

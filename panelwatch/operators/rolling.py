@@ -1,9 +1,10 @@
 """Sequential statistics per series without per-row Python.
 
-* Trailing moments over a fixed number of rows come from running (prefix)
-  sums and ``lag`` of those sums: O(n) per series instead of Spark's O(n*w)
-  sliding-frame recomputation.  Values are shifted by the series' first value
-  before squaring to keep the differences well conditioned.
+* Trailing moments over a fixed number of rows are put together from two
+  neighbouring blocks of that many rows: running moments from a block's start
+  and from its end.  That takes O(n) per series instead of Spark's O(n*w)
+  sliding-frame recomputation, and a spike is forgotten with its window
+  because nothing is ever subtracted.
 * Two-sided CUSUM uses the Lindley identity
   ``S_i = C_i - min(C_0..C_i)`` with ``C`` a running sum, so the recursion
   ``S_i = max(0, S_{i-1} + y_i)`` becomes two running aggregates.
@@ -37,35 +38,30 @@ def trailing_moments(df: DataFrame, col: str, width: int, *, order=("ts",),
     the row before it when ``exclude_current``).  ``sample`` picks the n-1
     denominator, else the population one.  Empty windows give NULL."""
     w = series_order(*order, extra=extra)
-    run = w.rowsBetween(Window.unboundedPreceding, 0)
-    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    i, block, part, suffix, both = (f"__{prefix}_{n}" for n in ("i", "block", "part", "suffix", "both"))
     x = F.col(col)
-    tmp = f"__{prefix}"
-    df = df.withColumn(f"{tmp}_c0", F.first(x, ignorenulls=True).over(whole))
-    d = x - F.col(f"{tmp}_c0")
-    df = (df.withColumn(f"{tmp}_n", F.count(x).over(run))
-            .withColumn(f"{tmp}_s1", F.coalesce(F.sum(d).over(run), F.lit(0.0)))
-            .withColumn(f"{tmp}_s2", F.coalesce(F.sum(d * d).over(run), F.lit(0.0))))
-    hi_off = 1 if exclude_current else 0
-    lo_off = width + hi_off
-
-    def window_sum(c: str) -> Column:
-        upper = F.col(c) if hi_off == 0 else F.coalesce(F.lag(c, hi_off).over(w), F.lit(0))
-        return upper - F.coalesce(F.lag(c, lo_off).over(w), F.lit(0))
-
-    n = window_sum(f"{tmp}_n")
-    s1 = window_sum(f"{tmp}_s1")
-    s2 = window_sum(f"{tmp}_s2")
-    df = (df.withColumn(f"{tmp}_wn", n).withColumn(f"{tmp}_w1", s1)
-            .withColumn(f"{tmp}_w2", s2))
-    wn, w1, w2 = (F.col(f"{tmp}_wn"), F.col(f"{tmp}_w1"), F.col(f"{tmp}_w2"))
-    dof = wn - 1 if sample else wn
-    var = F.greatest((w2 - w1 * w1 / wn) / dof, F.lit(0.0))
-    return (df.withColumn(f"{prefix}_n", wn)
-              .withColumn(f"{prefix}_mean",
-                          F.when(wn > 0, w1 / wn + F.col(f"{tmp}_c0")))
-              .withColumn(f"{prefix}_std", F.when(dof > 0, F.sqrt(var)))
-              .drop(*[c for c in df.columns if c.startswith(tmp)]))
+    moments = lambda over: F.struct(F.count(x).over(over).alias("n"), F.avg(x).over(over).alias("mean"),
+                                    (F.var_pop(x).over(over) * F.count(x).over(over)).alias("m2"))
+    in_block = Window.partitionBy("series_id", *extra, block)
+    df = df.withColumn(i, F.row_number().over(w) - 1).withColumn(block, F.floor(F.col(i) / width))
+    df = (df.withColumn(suffix, moments(in_block.orderBy(F.desc(i)).rowsBetween(Window.unboundedPreceding, 0)))
+            .withColumn(part, moments(in_block.orderBy(i).rowsBetween(Window.unboundedPreceding, 0))))
+    # a window is the start of its own block and, unless it fills that, the end of the block before
+    end = F.when((F.col(i) + 1) % width != 0, F.lag(suffix, width - 1).over(w))
+    df = df.withColumn(suffix, end)
+    a, b = F.col(part), F.col(suffix)
+    n = a["n"] + b["n"]
+    apart = b["mean"] - a["mean"]
+    merged = F.struct(n.alias("n"), (a["mean"] + apart * b["n"] / n).alias("mean"),
+                      (a["m2"] + b["m2"] + apart * apart * a["n"] * b["n"] / n).alias("m2"))
+    df = df.withColumn(both, F.when(F.coalesce(b["n"], F.lit(0)) == 0, a).when(a["n"] == 0, b).otherwise(merged))
+    if exclude_current:
+        df = df.withColumn(both, F.lag(both).over(w))
+    n = F.coalesce(F.col(both)["n"], F.lit(0))
+    dof = n - 1 if sample else n
+    return (df.withColumn(f"{prefix}_n", n).withColumn(f"{prefix}_mean", F.col(both)["mean"])
+              .withColumn(f"{prefix}_std", F.when(dof > 0, F.sqrt(F.col(both)["m2"] / dof)))
+              .drop(i, block, part, suffix, both))
 
 
 def cusum(df: DataFrame, col: str, k: float = 0.5, *, order=("ts",),

@@ -30,12 +30,12 @@ def seasonal_decomposition(spark: SparkSession, base: str) -> DataFrame:
 
 def adf_unit_root(spark: SparkSession, base: str) -> DataFrame:
     """ADF test on level, first difference and lag-24 difference."""
-    return D.adf(D.adf_variants(I.clean_load(spark, base), 24))
+    return D.adf(I.clean_load(spark, base), 24)
 
 
 def differencing_advice(spark: SparkSession, base: str) -> DataFrame:
     rows = I.clean_load(spark, base)
-    return D.differencing_advice(D.adf(D.adf_variants(rows, 24)), rows, 24)
+    return D.differencing_advice(D.adf(rows, 24), rows, 24)
 
 
 def seasonality_diagnostics(spark: SparkSession, base: str) -> DataFrame:
@@ -49,7 +49,7 @@ def diagnostics_of(rows: DataFrame) -> DataFrame:
     decomposition, the tests and the advice all read them."""
     rows = materialize(rows.select("series_id", "ts", "load"))
     summary = D.component_summary(D.decompose(rows, 24, robust=True))
-    tests = materialize(D.adf(D.adf_variants(rows, 24)))
+    tests = materialize(D.adf(rows, 24))
     level = tests.where(F.col("variant") == "level").select(
         "series_id", F.col("adf_stat").alias("level_adf_stat"),
         F.col("p_value").alias("level_p_value"), F.col("used_lag").alias("level_used_lag"))

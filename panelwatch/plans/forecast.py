@@ -45,7 +45,8 @@ def order_grid_search(spark: SparkSession, base: str) -> DataFrame:
     return G.order_rank(order_grid(spark, base))
 
 
-def _with_orders(df: DataFrame, grid: DataFrame) -> DataFrame:
+def with_orders(df: DataFrame, grid: DataFrame) -> DataFrame:
+    """``df`` with the best order of each series in ``grid``, or order 1 throughout."""
     best = G.best_orders(grid).select("series_id", *ORDER_COLS)
     df = df.join(best, "series_id", "left")
     for c in ORDER_COLS:
@@ -65,7 +66,7 @@ def sarima_forecast(spark: SparkSession, base: str, H: int = 24, s: int = 24) ->
     last = last.select("series_id", F.lit("future").alias("split"),
                        (F.col("ts") + F.expr("INTERVAL 1 HOUR")).alias("train_end"),
                        F.lit(H).alias("H"), "d", "gsum", "gn", "ys", "ws", "es")
-    fc = G.forecast_origins_batch(_with_orders(last, grid), s)
+    fc = G.forecast_origins_batch(with_orders(last, grid), s)
     return fc.select("series_id", "train_end", "horizon",
                      (F.col("train_end") + F.make_interval(hours=F.col("horizon") - 1)).alias("ts"),
                      "yhat", "lo", "hi", *ORDER_COLS)
@@ -81,7 +82,7 @@ def backtest_of(split: DataFrame, grid: DataFrame, s: int = 24,
     df = G.tails(G.origin_grams(model), s)
     origins = S.origin_rows(df).where("is_origin").select(
         "series_id", "split", F.col("ts").alias("train_end"), "H", "d", "gsum", "gn", "ys", "ws", "es")
-    fc = G.forecast_origins_batch(_with_orders(origins, grid), s)
+    fc = G.forecast_origins_batch(with_orders(origins, grid), s)
     steps = S.horizon_expansion(split)
     return steps.join(fc, ["series_id", "split", "train_end", "horizon"], "left").select(
         "series_id", "split", "train_end", "horizon", "ts", "y_true", "yhat", "lo", "hi",

@@ -50,6 +50,25 @@ def test_split_comparison(spark: SparkSession, base: str) -> DataFrame:
     return test_comparison_of(evaluation_of(spark, base))
 
 
+def interval_recalibration_job(spark: SparkSession, base: str, out: str) -> DataFrame:
+    """Learn on dev how far the logged intervals must move to cover 80 percent,
+    write the test forecasts with their new bounds and return the check on them."""
+    rows = keep_table(spark, scored_forecasts(spark, base).where(
+        "split IN ('dev', 'test') AND yhat IS NOT NULL AND lo IS NOT NULL AND hi IS NOT NULL"), out, "scored")
+    key = ["series_id", "model"]
+    margins = keep_table(spark, M.interval_margins(rows.where("split = 'dev'")), out, "margins")
+    test = rows.where("split = 'test'").join(margins.select(*key, "margin"), key, "left") \
+        .withColumn("new_lo", F.col("lo") - F.col("margin")).withColumn("new_hi", F.col("hi") + F.col("margin")).drop("margin")
+    checked = M.interval_coverage(keep_table(spark, test, out, "recalibrated_forecasts"))
+    return margins.join(checked, key, "full").fillna(0, ["n_dev", "n_test"]).select(
+        *key, "n_dev", "n_test", "margin", "coverage_before", "coverage_after", "width_before", "width_after")
+
+
+def interval_recalibration(spark: SparkSession, base: str) -> DataFrame:
+    """Forecast intervals moved to cover 80 percent on dev, and how they do on test."""
+    return interval_recalibration_job(spark, base, fresh(spark, "interval-recalibration"))
+
+
 def rolling_week_scores(spark: SparkSession, base: str) -> DataFrame:
     scale = M.train_scale(split_rows(spark, base))
     return M.rolling_week_scores(I.online_rows(spark, base), scale)

@@ -74,3 +74,22 @@ def online_forecast_log(spark: SparkSession, base: str) -> DataFrame:
     """The 24-hour forecasts logged by a full online run (one row per step)."""
     paths = run_online_adaptation(spark, base, run_dir(spark, "online-forecasts"))
     return spark.read.parquet(paths[FORECASTS])
+
+
+def online_replay_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Rolling seven-day scores of the replayed online forecasts at every
+    served hour, beside those of the logged online model."""
+    paths = run_online_adaptation(spark, base, run_dir(spark, "online-scores"))
+    clean = materialize(I.clean(spark, base))
+    logged = A.newest_forecasts(I.forecast_log(spark, base), "online")
+    scale = M.train_scale(S.split_positions(C.with_load(clean)))
+
+    def weekly(forecasts: DataFrame, prefix: str = "") -> DataFrame:
+        rows = A.attach_actuals(forecasts, clean).where("y_true IS NOT NULL AND yhat IS NOT NULL")
+        return M.rolling_week_scores(rows, scale).select(
+            "series_id", "ts", *[F.col(c).alias(prefix + c) for c in ("mase_7d", "coverage_7d")])
+
+    replayed = O.served_forecasts(spark.read.parquet(paths[FORECASTS]))
+    key = ["series_id", "ts"]
+    return A.served_hours(C.with_load(clean), logged).join(weekly(replayed), key, "left") \
+        .join(weekly(logged, "logged_"), key, "left")

@@ -1,6 +1,7 @@
 """Anomaly detection queries against DuckDB and brute-force loops."""
 
 import numpy as np
+import pandas as pd
 
 from panelwatch.plans import anomaly as P
 from tests.conftest import check_against_sql, to_pandas
@@ -149,3 +150,18 @@ def test_densified_detection_counts_hours(spark, sf01):
             if i:
                 up, down = max(0.0, up + x - 0.5), max(0.0, down - x - 0.5)
             assert abs(max(up, down) - most) < 1e-5
+
+
+def test_trailing_moments_forget_a_spike(spark):
+    """A made-up series whose residuals are constant after one huge value, and missing values."""
+    from panelwatch.operators.rolling import trailing_moments
+    x = [1.0, None, 1e8, 2.0, None, None, None, None, 3.0] + [5.0] * 9 + [6.0, None, 7.5]
+    df = spark.createDataFrame([(1, i, v) for i, v in enumerate(x)], "series_id long, ts int, x double")
+    values = pd.Series(x, dtype=float)
+    for late in (0, 1):
+        got = trailing_moments(df, "x", 4, exclude_current=bool(late)).orderBy("ts").toPandas()
+        for i in range(len(x)):
+            w = values[max(0, i - 3 - late):i + 1 - late].dropna()
+            assert got.m_n[i] == len(w)
+            for found, want in ((got.m_mean[i], w.mean()), (got.m_std[i], w.std())):
+                assert np.isclose(found, want, rtol=1e-12, atol=1e-12, equal_nan=True)

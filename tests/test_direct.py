@@ -1,4 +1,4 @@
-"""Direct multi-horizon forecaster: the difference-array Grams give the same
+"""Direct multi-horizon forecaster: the moving Gram matrix gives the same
 forecasts as fitting each origin on its explicitly built training windows."""
 
 import numpy as np
@@ -61,7 +61,7 @@ def test_direct_forecasts_equal_explicit_fits(spark):
     rows = S.split_positions(_panel(spark))
     sched = S.retrain_schedule(rows, horizon=H, stride=STRIDE, every=STRIDE, warmup=WARMUP,
                                cap=CAP)
-    got = D.direct_forecasts(rows, sched, STRIDE, CAP, H, LAGS).toPandas()
+    got = D.direct_forecasts(rows, sched, CAP, H, LAGS).toPandas()
     want = _brute(rows.toPandas(), sched.toPandas())
     assert len(got) == len(want) > 0
     assert 3 not in set(got.series_id)
