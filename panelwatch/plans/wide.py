@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 from panelwatch.operators import wide as W
 from panelwatch.plans.output import fresh, keep_by_series, keep_table
 from panelwatch.sources.tables import read_wide, table_path
+from panelwatch.sources.wide_csv import RAW, read_records
 
 
 
@@ -48,6 +49,15 @@ def wide_to_tidy(spark: SparkSession, base: str) -> DataFrame:
     return wide_to_tidy_job(spark, base, fresh(spark, "wide-to-tidy"))
 
 
+def csv_import_job(spark: SparkSession, source: str, out: str) -> DataFrame:
+    """Load the CSV files of the export in ``source`` into a typed table under
+    ``out`` and return it; unreadable records go to ``out/quarantine`` with
+    their raw text."""
+    records = keep_table(spark, read_records(spark, source), out, "records")
+    keep_table(spark, records.where(F.col(RAW).isNotNull()).select(RAW), out, "quarantine")
+    return keep_table(spark, records.where(F.col(RAW).isNull()).drop(RAW), out, "grid_wide")
+
+
 def retention_cut_job(spark: SparkSession, base: str, out: str, years: int = 3) -> DataFrame:
     """Write the kept rows as the new raw table and the kept / removed report
     under ``out`` (the input is never overwritten); return the kept rows."""
