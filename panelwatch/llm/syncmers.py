@@ -2,27 +2,33 @@
 
 A text is read as a sequence of words.  A run of k words is an anchor when the
 least hash among its words stands first or last in the run: the choice looks at
-the run alone, so the same passage yields the same anchors in any text.  An
-anchor also carries its rough place, which makes matches positional.  Built
-from DataFrame functions only.
+the run alone and so does the anchor's hash, hence the same passage yields the
+same anchors in any text.  Anchors are kept in the order of the text, and equal
+ones count as a match where that order agrees.  Built from DataFrame functions
+only.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from panelwatch.llm.tables import read_table
 
 RUN_WORDS = 8
-#: Anchors match when they stand in the same stretch of this many words.
-STRETCH = 512
 #: Longer unbroken runs of characters are read as several words.
 WORD_CHARS = 24
 #: Rows per bucket of neighbouring documents, and the most buckets made.
 BUCKET_ROWS, MOST_BUCKETS = 2000, 4096
 
 
-def anchors(text: Column, k: int = RUN_WORDS, stretch: int = STRETCH) -> Column:
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def anchors(text: Column, k: int = RUN_WORDS) -> Column:
     """The anchors of a text in order, as 32-bit hashes.  A text shorter than
     one run is one anchor; one without words (or NULL) has none."""
     words = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(rf"\S{{1,{WORD_CHARS}}}"), F.lit(0))
@@ -32,17 +38,52 @@ def anchors(text: Column, k: int = RUN_WORDS, stretch: int = STRETCH) -> Column:
         run = lambda i: [F.get(h, i + j) for j in range(k)]
         at_edge = lambda i: F.least(F.get(h, i), F.get(h, i + (k - 1))) <= F.least(*run(i)[1:-1])
         starts = F.filter(F.sequence(F.lit(0), F.size(h) - k), at_edge)
-        found = F.transform(starts, lambda i: F.hash(*run(i), F.floor(i / stretch)))
+        found = F.transform(starts, lambda i: F.hash(*run(i)))
         return F.when(F.size(h) >= k, found).when(F.size(h) > 0, F.array(F.hash(h))) \
             .otherwise(F.array().cast("array<int>"))
-    return F.get(F.transform(F.array(hashes), chosen), F.lit(0))  # hashes are computed once and bound
+    return bound(hashes, chosen)
+
+
+def matches(a: Column, b: Column) -> Column:
+    """Places (in a, in b) of equal anchors, in the order of ``a``.  Every anchor
+    matches once at most: the first of its kind in one text with the first in the other, and so on."""
+    # One number per anchor: its hash, then a bit for the text, then its place.
+    filed = lambda found, side: F.transform(found, lambda h, i: F.shiftleft(h.cast("long"), 32) + F.lit(side << 31) + i)
+    kind, place = lambda x: F.shiftright(x, 31), lambda x: x.bitwiseAND(F.lit((1 << 31) - 1))
+
+    def paired(both: Column, starts: Column) -> Column:
+        def of(start: Column, n: Column) -> Column:
+            other, end = F.get(starts, n + 1), F.coalesce(F.get(starts, n + 2), F.size(both))
+            same = F.shiftright(F.get(both, start), 32) == F.shiftright(F.get(both, other), 32)
+            pairs = F.transform(F.sequence(F.lit(0), F.least(other - start, end - other) - 1), lambda i: F.struct(
+                place(F.get(both, start + i)).alias("a"), place(F.get(both, other + i)).alias("b")))
+            return F.when(same, pairs).otherwise(F.array().cast("array<struct<a: bigint, b: bigint>>"))
+        return F.sort_array(F.flatten(F.transform(starts, of)))
+
+    def starts(both: Column) -> Column:
+        new = lambda x, i: (i == 0) | (kind(x) != kind(F.get(both, i - 1)))
+        marked = F.transform(both, lambda x, i: F.when(new(x, i), i))
+        return F.filter(marked, F.isnotnull)
+
+    return bound(F.sort_array(F.concat(filed(a, 0), filed(b, 1))),
+                 lambda both: bound(starts(both), lambda s: paired(both, s)))
+
+
+def in_line(found: Column) -> Column:
+    """How many matches have the same match before or after them in both texts.
+    Moved passages and insertions of any length keep theirs; a single match counts."""
+    by_other = F.sort_array(F.transform(found, lambda m, i: F.struct(m["b"].alias("b"), i.alias("i"))))
+    follows = lambda x, y: F.coalesce(y == x + 1, F.lit(False))
+    kept = bound(F.transform(by_other, lambda m: m["i"]), lambda order: F.size(F.filter(
+        order, lambda x, j: follows(x, F.get(order, j + 1)) | follows(F.get(order, j - 1), x))))
+    return F.greatest(kept, F.least(F.size(found), F.lit(1)))
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Shared distinct anchors relative to the mean number of both texts;
+    """Shared anchors that line up, relative to the mean number of both texts;
     two texts without words are alike."""
-    sizes = F.size(F.array_distinct(a)) + F.size(F.array_distinct(b))
-    return F.when(sizes == 0, 1.0).otherwise(2.0 * F.size(F.array_intersect(a, b)) / sizes)
+    sizes = F.size(a) + F.size(b)
+    return F.when(sizes == 0, 1.0).otherwise(2.0 * bound(matches(a, b), in_line) / sizes)
 
 
 def as_text(found: Column) -> Column:

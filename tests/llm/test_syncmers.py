@@ -17,11 +17,34 @@ def test_anchors_match_plain_selection(spark):
     h, k = [n_hash[w] for w in words], syncmers.RUN_WORDS
     want = [i for i in range(len(h) - k + 1) if min(h[i:i + k]) in (h[i], h[i + k - 1])]
     got = spark.createDataFrame([(" \n".join(words),)], "t string").select(syncmers.anchors(F.col("t"))).first()[0]
-    runs = spark.createDataFrame([(n, i // syncmers.STRETCH, h[i:i + k]) for n, i in enumerate(want)], "n int, p long, h array<long>")
-    assert got == [r[0] for r in runs.orderBy("n").select(F.hash(*[F.col("h")[j] for j in range(k)], "p")).collect()]
+    runs = spark.createDataFrame([(n, h[i:i + k]) for n, i in enumerate(want)], "n int, h array<long>")
+    assert got == [r[0] for r in runs.orderBy("n").select(F.hash(*[F.col("h")[j] for j in range(k)])).collect()]
     assert len(got) > len(h) / k
 
 
+def alike(spark, pairs):
+    rows = spark.createDataFrame([(i, *p) for i, p in enumerate(pairs)], "i int, a string, b string")
+    near = syncmers.likeness(syncmers.anchors(F.col("a")), syncmers.anchors(F.col("b")))
+    return [r.near for r in rows.select("i", near.alias("near")).orderBy("i").collect()]
+
+
+def test_passages_match_wherever_they_stand(spark):
+    text = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    story, other = text("s", 2000), text("o", 600)
+    moved, quoted, swapped, repeated = alike(spark, [
+        (story, f"{other} {story}"), (text("q", 300), f"{other} {text('q', 300)}"),
+        (f"{story} {other}", f"{other} {story}"), (f"{other} " * 3, f"{other} " * 3)])
+    assert 0.8 < moved < 0.95 and 0.4 < quoted < 0.65 and swapped > 0.98 and repeated == 1
+
+
+def test_matches_line_up(spark):
+    cases = [([1, 2, 3, 4], [9, 1, 2, 8, 3, 4], 4), ([1, 2, 3, 4], [4, 3, 2, 1], 1), ([1, 2, 3, 4], [3, 4, 1, 2], 4),
+             ([-5, 7, -5], [6, -5, 7], 2), ([5], [6, 5], 1), ([1], [2], 0), ([], [1], 0), ([], [], 0)]
+    rows = spark.createDataFrame([(i, a, b) for i, (a, b, _) in enumerate(cases)], "i int, a array<int>, b array<int>")
+    got = rows.select("i", syncmers.in_line(syncmers.matches(F.col("a"), F.col("b"))).alias("n")).orderBy("i").collect()
+    assert [r.n for r in got] == [n for _, _, n in cases]
+
+
 def test_successors_across_buckets(spark, monkeypatch):
     monkeypatch.setattr(syncmers, "BUCKET_ROWS", 7)
     ids = [int(i) for i in np.random.default_rng(1).permutation(500)[:200]]
