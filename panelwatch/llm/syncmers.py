@@ -29,16 +29,19 @@ def bound(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def anchors(text: Column, k: int = RUN_WORDS) -> Column:
-    """The anchors of a text in order, as 32-bit hashes.  A text shorter than
-    one run is one anchor; one without words (or NULL) has none."""
+    """The anchors of a text in order, as 32-bit hashes.  Where no run is chosen,
+    the one with the least hash is the anchor; a text shorter than one run is
+    one anchor, and only one without words (or NULL) has none."""
     words = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(rf"\S{{1,{WORD_CHARS}}}"), F.lit(0))
     hashes = F.transform(words, lambda w: F.xxhash64(w))
 
     def chosen(h: Column) -> Column:
         run = lambda i: [F.get(h, i + j) for j in range(k)]
         at_edge = lambda i: F.least(F.get(h, i), F.get(h, i + (k - 1))) <= F.least(*run(i)[1:-1])
-        starts = F.filter(F.sequence(F.lit(0), F.size(h) - k), at_edge)
-        found = F.transform(starts, lambda i: F.hash(*run(i)))
+        starts = F.sequence(F.lit(0), F.size(h) - k)
+        hashed = lambda starts: F.transform(starts, lambda i: F.hash(*run(i)))
+        found = bound(hashed(F.filter(starts, at_edge)), lambda f: F.when(F.size(f) > 0, f)
+                      .otherwise(F.array(F.array_min(hashed(starts)))))
         return F.when(F.size(h) >= k, found).when(F.size(h) > 0, F.array(F.hash(h))) \
             .otherwise(F.array().cast("array<int>"))
     return bound(hashes, chosen)

@@ -37,6 +37,13 @@ def test_passages_match_wherever_they_stand(spark):
     assert 0.8 < moved < 0.95 and 0.4 < quoted < 0.65 and swapped > 0.98 and repeated == 1
 
 
+def test_short_texts_have_anchors(spark):
+    texts = [" ".join(f"t{i}x{j}" for j in range(n)) for n in range(1, 15) for i in range(20)]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(syncmers.anchors(F.col("t")).alias("own"))
+    assert min(len(r.own) for r in rows.collect()) == 1
+    assert set(alike(spark, zip(texts, texts[1:]))) == {0.0}
+
+
 def test_matches_line_up(spark):
     cases = [([1, 2, 3, 4], [9, 1, 2, 8, 3, 4], 4), ([1, 2, 3, 4], [4, 3, 2, 1], 1), ([1, 2, 3, 4], [3, 4, 1, 2], 4),
              ([-5, 7, -5], [6, -5, 7], 2), ([5], [6, 5], 1), ([1], [2], 0), ([], [1], 0), ([], [], 0)]
