@@ -34,8 +34,17 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
+#: A private key from its first line to its END line.  Where that is missing, or a full stop
+#: tells that prose stands between, to the last line of base64 (or long run of it on one line).
+#: Line breaks may be written as \n.  Possessive repeats keep long keys off the matcher's stack.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:"
+    r"(?:[^-.]++|-(?!----))*+-----END [A-Z ]*PRIVATE KEY-----"
+    r"|(?:(?:\s|\\[nr])++(?:Proc-Type|DEK-Info): ?[A-Za-z0-9,-]++)*+"
+    r"(?:(?:\s|\\[nr])++[A-Za-z0-9+/]{40,}+=*+"
+    r"|(?:\r?\n|(?:\\r)?\\n)[ \t]*+[A-Za-z0-9+/]++=*+(?=[ \t]*+(?:[\r\n\\\"']|\z)))*+)")
 #: Further kinds, reported beside the base ones.
-EXTRA_RULES = (Rule("pem", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),)
+EXTRA_RULES = (Rule("pem", PRIVATE_KEY),)
 RULES = BASE_RULES + EXTRA_RULES
 HIDDEN = "[SECRET]"
 LEDGER_SCHEMA = "blob string, found array<struct<start: int, rule: int, stop: int, secret: int, kind: string>>, rules string"
