@@ -34,8 +34,9 @@ def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every piece of every document with its place in a training sequence."""
-    return packing.pack_documents(docs)
+    """Every piece of every document with its token ids and its place in a
+    training sequence; ``packing.sequences`` joins them."""
+    return packing.pack_documents(docs, keep_ids=True)
 
 
 STAGES = [
