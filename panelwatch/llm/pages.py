@@ -24,10 +24,18 @@ from panelwatch.llm.tables import read_table, training_rows
 TRAINING_PAGES = 300
 #: Elements inside a block; all others end it.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q ruby rt rp "
-                   "s samp small span strike strong sub sup time tt u var wbr".split())
+                   "s samp small span strike strong sub sup time tt u var wbr "
+                   "math semantics mrow mi mn mo ms mtext mspace msup msub msubsup mfrac msqrt mroot mover munder munderover "
+                   "mmultiscripts mprescripts none mtable mtr mlabeledtr mtd mstyle mpadded mphantom merror menclose mfenced "
+                   "maction".split())
+#: Inline elements that set their surroundings apart.
+SPACING = frozenset("br mspace mtd".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is no text of the page; they don't end a block either.
-SILENT = frozenset("script style head title template noscript iframe object svg math select textarea button".split())
+SILENT = frozenset("script style head title template noscript iframe object svg select textarea button "
+                   "annotation annotation-xml".split())
+#: Elements that can stand in a head; any other ends it, where the end tag is left out.
+IN_HEAD = frozenset("html head base basefont bgsound link meta title style script noscript noframes template".split())
 #: Elements that a new one of the same group closes, where the end tag is left out.
 CLOSES = {t: frozenset(g.split()) for g in ("li", "dt dd", "tr", "td th", "option") for t in g.split()}
 PARAGRAPH = frozenset("p h1 h2 h3 h4 h5 h6".split())
@@ -68,7 +76,16 @@ class _Blocks(HTMLParser):
             self.links -= tag == "a"
         del self.open[at:]
 
+    def end_head(self) -> None:
+        """Close a head that is the innermost open element."""
+        if self.open and self.open[-1][0] == "head":
+            self.close_to(len(self.open) - 1)
+
     def handle_starttag(self, tag, attrs):
+        if tag == "body":
+            self.close_to(next((i for i, (t, _, _) in enumerate(self.open) if t == "head"), len(self.open)))
+        elif tag not in IN_HEAD:
+            self.end_head()
         if tag not in INLINE | SILENT:
             self.end_block()
             for i in range(len(self.open) - 1, -1, -1):
@@ -78,7 +95,7 @@ class _Blocks(HTMLParser):
                     break
                 if above not in INLINE:
                     break
-        if tag == "br":
+        if tag in SPACING:
             self.parts.append(" ")
         if tag not in VOID:
             words = " ".join(v for k, v in attrs if v and k in ("class", "id", "role", "itemprop")).lower()
@@ -100,6 +117,8 @@ class _Blocks(HTMLParser):
                 break
 
     def handle_data(self, data):
+        if self.silent and data.strip():
+            self.end_head()
         if not self.silent:
             self.parts.append(data)
             self.linked += len(data) * (self.links > 0)

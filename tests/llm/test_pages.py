@@ -18,6 +18,19 @@ def test_blocks():
     assert pages.page_blocks(None) == pages.page_blocks("") == []
 
 
+def test_head_without_end_tag():
+    head = "<html><head><meta charset=utf-8><title>no</title><script>no</script><noscript><p>no</p></noscript><link href=x>"
+    for start in ("<body>", "</head><body>", "", "<body class=x><header></header>"):
+        assert [b.text for b in pages.page_blocks(f"{head}{start}<p>One<p>two")] == ["One", "two"], start
+    assert [b.text for b in pages.page_blocks(f"{head} Plain <b>text</b>")] == ["Plain text"]
+
+
+def test_formulas_are_text():
+    html = """<p>So <math><semantics><mrow><msup><mi>x</mi><mn>2</mn></msup><mo>=</mo><mfrac><mi>a</mi><mi>b</mi></mfrac></mrow>
+      <annotation encoding="application/x-tex">x^2</annotation></semantics></math> holds.</p>"""
+    assert [b.text for b in pages.page_blocks(html)] == ["So x2=ab holds."]
+
+
 def test_unseen_layout():
     model = pages.fit(pages.examples([]))
     html = f"""<html><body><div class="header-wrap"><nav><ul><li><a href=/>Home</a></li><li><a href=/x>News</a></li></ul></nav></div>
