@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from xxhash import xxh64_intdigest
 
 from panelwatch.llm.components import connected_components
-from panelwatch.llm.tables import read_table
+from panelwatch.llm.tables import free_name, read_table
 from panelwatch.session import materialize
 
 SHINGLE_WORDS = 3
@@ -97,6 +97,13 @@ def close_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame
     return pairs.union(stars).distinct()
 
 
+def with_roots(nodes: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+    """``nodes``, one row per fingerprint ``fp``, with the ``root`` of its component."""
+    roots = connected_components(close_fingerprints(nodes.select("fp"), max_bits))
+    return nodes.join(roots, nodes.fp == roots.node, "left") \
+        .select(*[nodes[c] for c in nodes.columns], F.coalesce("root", "fp").alias("root"))
+
+
 def near_duplicate_classes(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """(doc_id, fingerprint, component_id) for every row of ``docs``.
 
@@ -108,9 +115,7 @@ def near_duplicate_classes(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits
     """
     prints = materialize(docs.select("doc_id", fingerprint_column(F.col("text"), words).alias("fp")))
     nodes = materialize(prints.groupBy("fp").agg(F.min("doc_id").alias("least")))
-    roots = connected_components(close_fingerprints(nodes.select("fp"), max_bits))
-    rooted = nodes.join(roots, nodes.fp == roots.node, "left") \
-        .select("fp", "least", F.coalesce("root", "fp").alias("root"))
+    rooted = with_roots(nodes, max_bits)
     names = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
     classes = rooted.join(names, "root").select("fp", "component_id")
     return prints.join(classes, "fp").select(
@@ -119,12 +124,16 @@ def near_duplicate_classes(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits
 
 def keep_one_of_each(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """``docs`` with one row of every near-duplicate component: the one with
-    the smallest doc_id.  Of rows that repeat that id, one stays; rows without
-    an id are kept."""
-    named = near_duplicate_classes(docs.where("doc_id IS NOT NULL"), words, max_bits)
-    kept = named.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.where("doc_id IS NOT NULL").join(kept, "doc_id", "left_semi") \
-        .dropDuplicates(["doc_id"]).union(docs.where("doc_id IS NULL")).select(docs.columns)
+    the smallest doc_id, and of different texts under that id the one with the
+    smallest hash.  Rows without an id stay only where their component has no other."""
+    key = free_name(docs, "text_hash")
+    hashed = docs.withColumn(key, F.xxhash64("text"))
+    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.col(key).alias("hash"))
+    prints = hashed.select(fingerprint_column(F.col("text"), words).alias("fp"), rank.alias("first"))
+    nodes = materialize(prints.groupBy("fp").agg(F.min("first").alias("first")))
+    kept = with_roots(nodes, max_bits).groupBy("root").agg(F.min("first").alias("first")).select("first.id", "first.hash")
+    return hashed.join(kept, hashed["doc_id"].eqNullSafe(kept["id"]) & (hashed[key] == kept["hash"]), "left_semi") \
+        .dropDuplicates(["doc_id", key]).select(docs.columns)
 
 
 def document_classes(spark: SparkSession, folder: str) -> DataFrame:

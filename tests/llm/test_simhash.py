@@ -77,3 +77,14 @@ def test_odd_rows(spark):
     assert kept.columns == docs.columns
     assert sorted(r.doc_id or -1 for r in kept.collect()) == [-1, 3, 4, 8]
     assert simhash.near_duplicate_classes(docs.limit(0)).count() == 0
+
+
+def test_one_text_of_each_component_stays(spark):
+    rows = [(1, "one two three four", "x"), (1, "something else stands here", "x"), (1, "one two three four", "x"),
+            (2, "one two three four", "x"), (None, "one two three four", "x"),
+            (None, "only without an id", "x"), (None, "only without an id", "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, text_hash string")
+    kept = simhash.keep_one_of_each(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == [
+        (0, "only without an id"), (1, "one two three four"), (1, "something else stands here")]
