@@ -172,7 +172,7 @@ def fit(texts: list[bytes], labels: list[str], epochs: int = 8, batch: int = 128
 def train(docs: DataFrame, rows: int = TRAINING_DOCS) -> ByteLanguageModel:
     """Fit on at most ``rows`` documents that have a text and a language."""
     named = docs.where("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "text", "lang")
-    sample = sorted((r.lang, r.text) for r in training_rows(named, rows).collect())
+    sample = sorted((r.lang, r.text) for r in training_rows(named, rows, text="text").collect())
     return fit([t.encode() for _, t in sample], [lang for lang, _ in sample])
 
 

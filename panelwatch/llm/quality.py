@@ -96,10 +96,9 @@ def fit(texts: list[bytes], ratings: list[float], steps: int = 150, rate: float
     return OrdinalModel(grades, w, place())
 
 
-def train(rated: DataFrame, rows: int = TRAINING_DOCS) -> OrdinalModel:
-    """Fit on at most ``rows`` documents of ``rated`` (doc_id, text, grade)."""
-    known = rated.where("text IS NOT NULL AND grade IS NOT NULL").select("doc_id", "text", F.col("grade").cast("double"))
-    sample = sorted((r.text, r.grade) for r in training_rows(known, rows).collect())
+def train(rated: DataFrame) -> OrdinalModel:
+    """Fit on all rows of ``rated`` (text, grade), a bounded sample as ``rated_documents`` gives it."""
+    sample = sorted((r.text, float(r.grade)) for r in rated.collect())
     return fit([t.encode() for t, _ in sample], [g for _, g in sample])
 
 
@@ -117,12 +116,12 @@ def graded(text: Column, model: OrdinalModel, least: float) -> Column:
     return of.asNondeterministic()(text.cast("binary"))
 
 
-def rated_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Documents with a grade from their labels: 0 poor, 1 well made but toxic,
-    2 well made and clean.  Ids with contradicting labels get the lowest."""
+def rated_documents(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_DOCS) -> DataFrame:
+    """At most ``rows`` documents with a grade from their labels: 0 poor, 1 well made but
+    toxic, 2 well made and clean.  Ids with contradicting labels get the lowest."""
     grade = F.when(F.col("quality") == 0, 0).when(F.col("quality") == 1, F.when(F.col("toxic") == 1, 1).when(F.col("toxic") == 0, 2))
     grades = labels.select("doc_id", grade.alias("grade")).groupBy("doc_id").agg(F.min("grade").alias("grade"))
-    return docs.select("doc_id", "text").join(grades.where("grade IS NOT NULL"), "doc_id")
+    return training_rows(docs.where("text IS NOT NULL").select("doc_id", "text"), rows, text="text", labels=grades.where("grade IS NOT NULL"))
 
 
 def keep_good(docs: DataFrame, model: OrdinalModel, grade: float = 1, least: float = 0.5) -> DataFrame:
@@ -132,7 +131,9 @@ def keep_good(docs: DataFrame, model: OrdinalModel, grade: float = 1, least: flo
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Expected grade of every document, the probability that it is well made, and whether it is selected for that."""
+    """Expected grade of every document, the probability that it is well made, and
+    whether it is selected for that.  A NULL text counts as empty, repeated rows
+    are scored alike, and an empty table gives no rows."""
     docs = read_table(spark, folder, "documents")
     model = train(rated_documents(docs, read_table(spark, folder, "labels")))
     return docs.select("doc_id", graded(F.col("text"), model, 1).alias("g")) \

@@ -214,10 +214,10 @@ def fit(texts: list[str], toxic: list[int]) -> ToxicityModel:
     return model
 
 
-def train(labelled: DataFrame, rows: int = TRAINING_DOCS) -> ToxicityModel:
-    """Fit on at most ``rows`` texts of ``labelled`` (doc_id, text, toxic)."""
-    known = labelled.where("text IS NOT NULL AND toxic IN (0, 1)")
-    sample = sorted((r.text, r.toxic) for r in training_rows(known, rows).collect())
+def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_DOCS) -> ToxicityModel:
+    """Fit on at most ``rows`` texts of ``docs`` (doc_id, text) with a label in ``labels`` (doc_id, toxic)."""
+    known = training_rows(docs.where("text IS NOT NULL"), rows, text="text", labels=labels.where("toxic IN (0, 1)"))
+    sample = sorted((r.text, r.toxic) for r in known.collect())
     return fit([t for t, _ in sample], [y for _, y in sample])
 
 
@@ -231,10 +231,11 @@ def toxicity(text: Column, model: ToxicityModel) -> Column:
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
-    """Toxicity of every document; a third of the ids is held out from training."""
+    """Toxicity of every document; a third of the ids is held out from training.
+    A NULL text counts as empty, repeated rows are scored alike, and an empty table gives no rows."""
     docs = read_table(spark, folder, "documents")
     held_out = id_remainder("doc_id", 3) == 1
     labels = read_table(spark, folder, "labels").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    model = train(docs.where(~held_out).select("doc_id", "text").join(labels, "doc_id"))
+    model = train(docs.where(~held_out).select("doc_id", "text"), labels)
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from panelwatch.llm import language, quality
+from panelwatch.llm import language, quality, tables
 
 SOUNDS = {"aa": ["ba", "lo", "mu"], "bb": ["sch", "krz", "ung"], "cc": ["éa", "ñi", "où"]}
 
@@ -64,6 +64,30 @@ def test_ordered_grades(spark):
     assert quality.keep_good(docs, quality.fit([], []), 0).count() == docs.count()
 
 
+def test_likelihood_gradient_leads_to_its_maximum():
+    """Fitted thresholds of texts without features are the logits of the grades' shares."""
+    grades = [0.0] * 20 + [1.0] * 50 + [2.0] * 30
+    model = quality.fit([b""] * 100, grades, steps=3000, rate=0.02, decay=0)
+    reached = model.reached([b""])[0]
+    assert np.allclose(reached, [0.8, 0.3], atol=0.01)
+
+
+def test_training_ids_are_chosen_without_texts(spark, monkeypatch):
+    docs = spark.range(5000).selectExpr("id AS doc_id", "repeat(string(id), 20) AS text")
+    labels = spark.range(0, 5000, 2).selectExpr("id AS doc_id", "1 AS quality", "0 AS toxic")
+    monkeypatch.setattr(tables, "TRAINING_BYTES", 3000)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        sample = quality.rated_documents(docs, labels, 200)
+        plan = sample._jdf.queryExecution().executedPlan().toString()
+        shuffled = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+        rows = sample.collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert not shuffled
+    assert 10 < len(rows) and sum(len(r.text) for r in rows) <= 3000 and all(r.doc_id % 2 == 0 for r in rows)
+
+
 def test_ratings_from_labels(spark, tmp_path):
     docs = spark.createDataFrame([(i, f"t{i}") for i in range(6)], "doc_id long, text string")
     labels = spark.createDataFrame([(0, 0, 1), (1, 1, 1), (2, 1, 0), (3, None, 0), (4, 1, 0), (4, 0, 0), (None, 1, 1)], "doc_id long, quality int, toxic int")
