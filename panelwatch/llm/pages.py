@@ -9,6 +9,7 @@ main text or not, and the best labelling is found by Viterbi's algorithm.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import escape
@@ -41,55 +42,77 @@ CLOSES = {t: frozenset(g.split()) for g in ("li", "dt dd", "tr", "td th", "optio
 PARAGRAPH = frozenset("p h1 h2 h3 h4 h5 h6".split())
 NAME_WORD = re.compile(r"[a-z]+")
 #: Elements that mark an article in a page's own markup, and those that are never part of it.
-ARTICLE, ASIDE = frozenset(["article", "main"]), frozenset("nav header footer aside form dialog menu".split())
+ARTICLE, ASIDE = (frozenset(f"under {t}" for t in g.split()) for g in ("article main", "nav header footer aside form dialog menu"))
+#: Stands for the attribute that labels main text for training.
+MARK = "data-main"
 NOT_MAIN = re.compile(r"comment|share|related|newsletter|advert|promo|cookie|sidebar|\bads?\b|notice|footer|menu")
 
 
+@dataclass(eq=False)
+class Place:
+    """An open element.  ``signs`` are the features it adds to those of the
+    elements around it, so that blocks share what they have in common."""
+    tag: str
+    around: Place | None
+    inner: str  # the innermost element that is not inline
+    words: list[str]
+    signs: list[str]
+
+
 @dataclass
 class Block:
     text: str
-    path: tuple[str, ...]
-    names: frozenset[str]
+    place: Place | None
     linked: int
     marked: bool  # inside an element labelled for training
 
+    def signs(self) -> set[str]:
+        """What the elements around the block are and are called."""
+        place, out = self.place, set()
+        while place:
+            out.update(place.signs)
+            place = place.around
+        return out
+
 
 class _Blocks(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, frozenset[str], bool]] = []
-        self.silent = self.links = self.linked = 0
+        self.open: list[Place] = []
+        self.tags: Counter[str] = Counter()  # how often each element, and each of their names, is open
+        self.names: Counter[str] = Counter()
+        self.silent = self.linked = 0
         self.parts: list[str] = []
         self.found: list[Block] = []
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            names = frozenset().union(*(n for _, n, _ in self.open))
-            self.found.append(Block(text, tuple(t for t, _, _ in self.open if t not in INLINE), names, self.linked,
-                                    any(m for _, _, m in self.open)))
+            self.found.append(Block(text, self.open[-1] if self.open else None, self.linked, self.names[MARK] > 0))
         self.parts, self.linked = [], 0
 
     def close_to(self, at: int) -> None:
-        for tag, _, _ in self.open[at:]:
-            self.silent -= tag in SILENT
-            self.links -= tag == "a"
+        for place in self.open[at:]:
+            self.silent -= place.tag in SILENT
+            self.tags[place.tag] -= 1
+            self.names.subtract(place.words)
         del self.open[at:]
 
     def end_head(self) -> None:
         """Close a head that is the innermost open element."""
-        if self.open and self.open[-1][0] == "head":
+        if self.open and self.open[-1].tag == "head":
             self.close_to(len(self.open) - 1)
 
     def handle_starttag(self, tag, attrs):
         if tag == "body":
-            self.close_to(next((i for i, (t, _, _) in enumerate(self.open) if t == "head"), len(self.open)))
+            if self.tags["head"]:
+                self.close_to(next(i for i, p in enumerate(self.open) if p.tag == "head"))
         elif tag not in IN_HEAD:
             self.end_head()
         if tag not in INLINE | SILENT:
             self.end_block()
             for i in range(len(self.open) - 1, -1, -1):
-                above = self.open[i][0]
+                above = self.open[i].tag
                 if above in PARAGRAPH or above in CLOSES.get(tag, ()):
                     self.close_to(i)
                     break
@@ -99,9 +122,16 @@ class _Blocks(HTMLParser):
             self.parts.append(" ")
         if tag not in VOID:
             words = " ".join(v for k, v in attrs if v and k in ("class", "id", "role", "itemprop")).lower()
-            self.open.append((tag, frozenset(NAME_WORD.findall(words)), ("data-main", None) in attrs))
+            names = sorted(set(NAME_WORD.findall(words))) + [MARK] * (("data-main", None) in attrs)
+            around = self.open[-1] if self.open else None
+            signs = [f"named {n}" for n in names if not self.names[n] and n != MARK]
+            if tag not in INLINE and not self.tags[tag]:
+                signs.append(f"under {tag}")
+            inner = (around.inner if around else "") if tag in INLINE else tag
+            self.open.append(Place(tag, around, inner, names, signs))
+            self.tags[tag] += 1
+            self.names.update(names)
             self.silent += tag in SILENT
-            self.links += tag == "a"
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -109,11 +139,11 @@ class _Blocks(HTMLParser):
     def handle_endtag(self, tag):
         if tag not in INLINE | SILENT:
             self.end_block()
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
+        for i in range(len(self.open) - 1, -1, -1) if self.tags[tag] else ():
+            if self.open[i].tag == tag:
                 self.close_to(i)
                 break
-            if tag in INLINE and self.open[i][0] not in INLINE:
+            if tag in INLINE and self.open[i].tag not in INLINE:
                 break
 
     def handle_data(self, data):
@@ -121,7 +151,7 @@ class _Blocks(HTMLParser):
             self.end_head()
         if not self.silent:
             self.parts.append(data)
-            self.linked += len(data) * (self.links > 0)
+            self.linked += len(data) * (self.tags["a"] > 0)
 
 
 def page_blocks(html: str | None) -> list[Block]:
@@ -133,16 +163,20 @@ def page_blocks(html: str | None) -> list[Block]:
     return parser.found
 
 
-def describe(block: Block, first: bool, last: bool) -> list[str]:
-    """Names of the features that a block has."""
+def look(block: Block, first: bool, last: bool) -> list[str]:
+    """Names of the features that a block has in itself."""
     text = block.text
-    out = ["any", f"in {block.path[-1] if block.path else ''}", f"length {min(len(text).bit_length(), 10)}",
+    out = ["any", f"in {block.place.inner if block.place else ''}", f"length {min(len(text).bit_length(), 10)}",
            f"linked {round(3 * min(block.linked, len(text)) / len(text))}", f"sentence {text[-1] in '.!?…'}"]
-    out += [f"under {t}" for t in set(block.path)] + [f"named {n}" for n in block.names]
     out += [f"sign {c}" for c in "©|»›@" if c in text]
     return out + ["first"] * first + ["last"] * last
 
 
+def describe(block: Block, first: bool, last: bool) -> list[str]:
+    """Names of all features of a block, those of its surroundings included."""
+    return look(block, first, last) + sorted(block.signs())
+
+
 @dataclass
 class BlockModel:
     """Weights in favour of main text, and ``steps[a, b]`` for label b after label a."""
@@ -154,7 +188,19 @@ class BlockModel:
         if not blocks:
             return []
         get, n = self.weights.get, len(blocks)
-        favour = [sum(get(f, 0.0) for f in describe(b, i == 0, i == n - 1)) for i, b in enumerate(blocks)]
+        known: dict[Place | None, float] = {None: 0.0}
+
+        def surroundings(place: Place | None) -> float:
+            """What the elements up from ``place`` add; each is summed up once a page."""
+            new = []
+            while place not in known:
+                new.append(place)
+                place = place.around
+            total = known[place]
+            for p in reversed(new):
+                total = known[p] = total + sum(get(f, 0.0) for f in p.signs)
+            return total
+        favour = [surroundings(b.place) + sum(get(f, 0.0) for f in look(b, i == 0, i == n - 1)) for i, b in enumerate(blocks)]
         (aa, ab), (ba, bb) = self.steps.tolist()
         no, yes, back = 0.0, favour[0], []
         for f in favour[1:]:
@@ -235,9 +281,10 @@ def examples(html: list[str], seed: int = 0) -> list[tuple[list[list[str]], list
     for page in html:
         blocks = page_blocks(page)
         passages += [b.text for b in blocks if len(b.text) > 40]
-        if any(ARTICLE & set(b.path) for b in blocks):
-            main = lambda b: bool(ARTICLE & set(b.path)) and not ASIDE & set(b.path) and not NOT_MAIN.search(" ".join(b.names))
-            labelled.append((blocks, [main(b) for b in blocks]))
+        signs = [b.signs() for b in blocks]
+        if any(ARTICLE & s for s in signs):
+            main = lambda s: bool(ARTICLE & s) and not ASIDE & s and not NOT_MAIN.search(" ".join(x for x in s if x.startswith("named ")))
+            labelled.append((blocks, [main(s) for s in signs]))
     for layout in LAYOUTS * 12:
         def text(mark: re.Match) -> str:
             passage = passages[rng.integers(len(passages))]
@@ -255,7 +302,7 @@ def examples(html: list[str], seed: int = 0) -> list[tuple[list[list[str]], list
 
 def train(pages: DataFrame, rows: int = TRAINING_PAGES) -> BlockModel:
     """Fit on the hand-labelled layouts and at most ``rows`` of the pages."""
-    sample = training_rows(pages.where("html IS NOT NULL").select("page_id", "html"), rows, "page_id").collect()
+    sample = training_rows(pages.where("html IS NOT NULL").select("page_id", "html"), rows, "page_id", "html").collect()
     return fit(examples(sorted(r.html for r in sample)))
 
 
@@ -269,7 +316,8 @@ def main_text(html: Column, model: BlockModel) -> Column:
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """The main text of every web page."""
+    """The main text of every web page.  A page without html has an empty one,
+    repeated rows are read alike, and an empty table gives no rows."""
     pages = read_table(spark, folder, "pages")
     return pages.select("page_id", "url", main_text(F.col("html"), train(pages)).alias("text")) \
         .withColumn("n_chars", F.length("text").cast("long"))

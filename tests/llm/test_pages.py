@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from itertools import product
+from time import perf_counter
 
 import numpy as np
 
@@ -53,6 +54,19 @@ def test_best_labels_match_all_labellings():
         assert model.is_main(blocks) == [bool(y) for y in max(product((0, 1), repeat=len(blocks)), key=total)]
 
 
+def test_deep_nesting_takes_linear_time():
+    model = pages.fit(pages.examples([]))
+    started = perf_counter()
+    html = "".join(f"<div class=n{chr(97 + i % 26) * (i // 26 + 1)}>{i}</span>" for i in range(20000))
+    assert len(pages.page_blocks(html)) == 20000 and isinstance(model.main_text(html), str)
+    assert perf_counter() - started < 20
+
+
+def test_empty_table(spark, tmp_path):
+    spark.createDataFrame([], "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    assert pages.page_texts(spark, str(tmp_path)).count() == 0
+
+
 def test_query_on_odd_rows(spark, tmp_path):
     page = f"<nav><a>Home</a></nav><article><h1>Head</h1><p>{LONG}</p></article><footer>© x</footer>"
     rows = [(1, "u", page, "x"), (1, "u", page, "x"), (2, None, None, "x"), (3, "u", "", None), (None, "u", page * 300, "x"), (4, "u", "<<<>>&#;</", "x")]
