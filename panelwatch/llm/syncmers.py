@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from panelwatch.llm.tables import read_table
 
 RUN_WORDS = 8
-#: Longer unbroken runs of characters are read as several words.
+#: Of a longer unbroken run, this many characters at its end are a word and each one before is,
+#: so that what a word is depends on what stands near it alone.
 WORD_CHARS = 24
 #: Rows per bucket of neighbouring documents, and the most buckets made.
 BUCKET_ROWS, MOST_BUCKETS = 2000, 4096
@@ -32,7 +33,7 @@ def anchors(text: Column, k: int = RUN_WORDS) -> Column:
     """The anchors of a text in order, as 32-bit hashes.  Where no run is chosen,
     the one with the least hash is the anchor; a text shorter than one run is
     one anchor, and only one without words (or NULL) has none."""
-    words = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(rf"\S{{1,{WORD_CHARS}}}"), F.lit(0))
+    words = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(rf"\S{{1,{WORD_CHARS}}}+(?!\S)|\S"), F.lit(0))
     hashes = F.transform(words, lambda w: F.xxhash64(w))
 
     def chosen(h: Column) -> Column:
@@ -130,7 +131,8 @@ def edited(text: Column, other: Column) -> Column:
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint of every document and of its edited text, and how alike the
-    document is to the edited text and to the next document."""
+    document is to the edited text and to the next document.  A NULL text counts
+    as empty, repeated rows follow each other, and an empty table gives no rows."""
     docs = read_table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     rows = with_next(docs.withColumn("own", anchors(F.col("text"))), "doc_id", ["text"], ["text", "own"])
     rows = rows.withColumn("edited", edited(F.col("text"), F.col("next.text"))) \

@@ -37,6 +37,12 @@ def test_passages_match_wherever_they_stand(spark):
     assert 0.8 < moved < 0.95 and 0.4 < quoted < 0.65 and swapped > 0.98 and repeated == 1
 
 
+def test_unbroken_texts_match_wherever_they_stand(spark):
+    text = "".join(np.random.default_rng(5).choice(list("abcdefgh"), 3000))
+    pushed, quoted = alike(spark, [(text, f"x{text}"), (text, f"before it {text}")])
+    assert pushed > 0.98 and quoted > 0.98
+
+
 def test_short_texts_have_anchors(spark):
     texts = [" ".join(f"t{i}x{j}" for j in range(n)) for n in range(1, 15) for i in range(20)]
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select(syncmers.anchors(F.col("t")).alias("own"))
