@@ -1,14 +1,13 @@
 """Encoding text into the pieces of a byte-pair vocabulary, and back.
 
 All different words of a batch are encoded at once.  Their symbols lie in one
-flat array; every round merges, in each word, the leftmost pair of best rank,
+flat array; every round merges, in each word, the pairs of best rank from the left on,
 then closes the gaps and sets finished words aside, until no pair remains.
 """
 
 from __future__ import annotations
 
 import hashlib
-import heapq
 import os
 import re
 from collections.abc import Iterator
@@ -21,8 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from panelwatch.llm.tables import read_table
 
 SPACE = "▁"
-#: Longer words are merged one by one with a heap, in n log n steps.
-FLAT_CHARS = 200
+#: Characters of the words (or one longer word) that are merged together.
+FLAT_CHARS = 1 << 18
 #: Encoded words kept by a task before it starts afresh.
 KEPT_WORDS = 300_000
 NO_PAIR = np.iinfo(np.int64).max
@@ -57,7 +56,6 @@ class PieceVocabulary(dict):
         pairs = sorted((self.symbol[p[:k]] << 32 | self.symbol[p[k:]], order[scores[p]], i) for p, i in self.ids.items()
                        for k in range(1, len(p)) if p[:k] in self.symbol and p[k:] in self.symbol)
         self.pair, self.rank, self.merged = (np.array(x, np.int64) for x in zip(*pairs))
-        self.rank_of = {p: (r, i) for p, r, i in pairs}
 
     def look_up(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Position of each pair in the table of pairs, or -1."""
@@ -65,6 +63,30 @@ class PieceVocabulary(dict):
         at = np.minimum(np.searchsorted(self.pair, pair), len(self.pair) - 1)
         return np.where((self.pair[at] == pair) & (left >= 0) & (right >= 0), at, -1)
 
+    def together(self, sym: np.ndarray, word: np.ndarray, pair: np.ndarray, hit: np.ndarray) -> np.ndarray:
+        """Those of the places ``hit``, where pairs of their word's best rank start, that can merge in one round.
+
+        Of overlapping pairs every other one merges.  A word's merges end with the
+        first that makes a new pair of as good a rank, which has to come before the others."""
+        if not len(hit):
+            return hit
+        fresh = np.flatnonzero(np.append(True, np.diff(hit) != 1))
+        hit = hit[(np.arange(len(hit)) - np.repeat(fresh, np.diff(np.append(fresh, len(hit))))) % 2 == 0]
+        merged, rank = self.merged[pair[hit]], self.rank[pair[hit]]
+        after, before = np.minimum(hit + 2, len(sym) - 1), np.maximum(hit - 1, 0)
+        right = np.where((after == hit + 2) & (word[after] == word[hit]), sym[after], -1)
+        left = np.where((before < hit) & (word[before] == word[hit]), sym[before], -1)
+        next_to = np.flatnonzero((np.diff(hit) == 2) & (word[hit[1:]] == word[hit[:-1]])) + 1
+        left[next_to] = merged[next_to - 1]
+        urgent = np.zeros(len(hit), bool)
+        for made in (self.look_up(left, merged), self.look_up(merged, right)):
+            urgent |= (made >= 0) & (self.rank[made] <= rank)
+        if not urgent.any():
+            return hit
+        earlier = np.cumsum(urgent) - urgent
+        start = np.flatnonzero(np.append(True, np.diff(word[hit]) != 0))
+        return hit[earlier == np.repeat(earlier[start], np.diff(np.append(start, len(hit))))]
+
     def merge_flat(self, words: list[str]) -> list[list[int]]:
         """Symbols of every word after all merges; a character that no piece
         has is the negative of its code point."""
@@ -80,12 +102,12 @@ class PieceVocabulary(dict):
             first = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
             best = np.minimum.reduceat(key, first)
             done = best == NO_PAIR
-            hit = best[~done] % len(sym)
+            size = np.diff(np.append(first, len(sym)))
+            hit = self.together(sym, word, pair, np.flatnonzero((pair >= 0) & (key // len(sym) == np.repeat(best // len(sym), size))))
             sym[hit] = self.merged[pair[hit]]
             keep = np.ones(len(sym), bool)
             keep[hit + 1] = False
             if done.any():
-                size = np.diff(np.append(first, len(sym)))
                 over = np.repeat(done, size)
                 ended, ends = sym[over].tolist(), np.cumsum(size[done]).tolist()
                 for w, a, b in zip(word[first[done]].tolist(), [0, *ends], ends):
@@ -100,31 +122,6 @@ class PieceVocabulary(dict):
                     pair[i] = np.where((word[i] == word[j]) & (i < j), self.look_up(sym[i], sym[j]), -1)
         return out
 
-    def merge_long(self, word: str) -> list[int]:
-        """The same for one very long word."""
-        sym = [self.symbol.get(c, -ord(c)) for c in word]
-        after, before = list(range(1, len(sym) + 1)), list(range(-1, len(sym) - 1))
-        queue: list[tuple[int, int, int, int]] = []
-
-        def offer(i: int) -> None:
-            if i >= 0 and after[i] < len(sym) and sym[i] >= 0 and sym[after[i]] >= 0:
-                pair = sym[i] << 32 | sym[after[i]]
-                if pair in self.rank_of:
-                    heapq.heappush(queue, (self.rank_of[pair][0], i, after[i], pair))
-        for i in range(len(sym)):
-            offer(i)
-        gone = [False] * len(sym)
-        while queue:
-            _, i, j, pair = heapq.heappop(queue)
-            if gone[i] or gone[j] or after[i] != j or sym[i] << 32 | sym[j] != pair:
-                continue
-            sym[i], gone[j], after[i] = self.rank_of[pair][1], True, after[j]
-            if after[j] < len(sym):
-                before[after[j]] = i
-            offer(before[i])
-            offer(i)
-        return [s for s, g in zip(sym, gone) if not g]
-
     def finish(self, symbols: list[int]) -> list[int]:
         """Ids, with characters that are no piece written as their bytes."""
         out = []
@@ -144,13 +141,14 @@ class PieceVocabulary(dict):
         if len(self) + len(new) > KEPT_WORDS:
             self.clear()
             new = list(words)
-        short = [w for w in new if len(w) <= FLAT_CHARS]
-        for part in (short[i:i + 20000] for i in range(0, len(short), 20000)):
-            for w, s in zip(part, self.merge_flat(part)):
-                self.keep(w, s)
-        for w in new:
-            if len(w) > FLAT_CHARS:
-                self.keep(w, self.merge_long(w))
+        part, size = [], 0
+        for n, word in enumerate(new, 1):
+            part.append(word)
+            size += len(word)
+            if size >= FLAT_CHARS or n == len(new):
+                for w, s in zip(part, self.merge_flat(part)):
+                    self.keep(w, s)
+                part, size = [], 0
 
     def keep(self, word: str, symbols: list[int]) -> None:
         ids = self.finish(symbols)

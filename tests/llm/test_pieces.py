@@ -34,6 +34,12 @@ def test_long_and_plain_texts():
     check(["".join(rng.choice(letters, n)) for n in (10, 1000, 30000)] + ["x" * 5000, "   " * 400, "the" * 400, " lead", "trail ", ""])
 
 
+def test_unbroken_texts():
+    rng = np.random.default_rng(1)
+    syllables = np.array("the ing and er es ab ba aa tion st on in at".split())
+    check(["".join(rng.choice(syllables, n)) for n in (50, 500, 8000)] + ["".join(rng.choice(list("abc"), 2000)) for _ in range(20)])
+
+
 def test_column(spark):
     rows = spark.createDataFrame([(1, None), (2, ""), (3, "Grüße\n aus  Köln"), (3, "Grüße\n aus  Köln")], "doc_id long, text string")
     got = rows.select("text", pieces.encoded(F.col("text")).alias("e")).collect()
