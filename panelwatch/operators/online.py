@@ -6,11 +6,11 @@ seasonal ARIMA on the last 90 days (2160 clean rows, the current hour
 included), logs a 24-hour forecast after scheduled and initial refits and
 writes an update-log row with the rolling seven-day scores around the update.
 
-Nothing here walks the hours one by one: the refit windows are differences of
-running Gram sums, every trigger of every series is solved in one
-``mapInPandas`` pass, and the before/after scores are as-of lookups on the
-rolling-score table.  Forecast steps are aligned on clock time: the forecast
-made at hour ``t`` covers ``t + 1h .. t + 24h``.
+Nothing here walks the hours one by one: all refits of a series are solved in
+one pass over its loads (``sarima.refits``), each from its own window alone, and
+the before/after scores are as-of lookups on the rolling-score table.  Forecast
+steps are aligned on clock time: the forecast made at hour ``t`` covers
+``t + 1h .. t + 24h``.
 """
 
 from __future__ import annotations
@@ -18,36 +18,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelwatch.operators import gram as G
+from panelwatch.operators.sarima import ORDER_COLS
 
 LOGGED_REASONS = ("scheduled", "initial")
-ORDER_COLS = ["p", "q", "sp", "sq"]
-
-
-def refit_points(model_rows: DataFrame, triggers: DataFrame, orders: DataFrame,
-                 window: int = 2160, H: int = 24, s: int = 24) -> DataFrame:
-    """Model rows at the trigger hours with the Gram of their refit window,
-    the tails through the hour, the forecast length and the series' order.
-
-    ``model_rows`` are the regressor rows of ``gram.regressors``; a trigger
-    hour without a clean load row has nothing to refit on and is dropped.
-    ``orders`` holds (series_id, p, q, sp, sq); series without one use
-    (1, 1)(1, 1).
-    """
-    rows = G.tails(G.origin_grams(model_rows, inclusive=True, window=window), s, inclusive=True)
-    pts = rows.join(triggers.select("series_id", "ts", "reason"), ["series_id", "ts"])
-    pts = pts.withColumn("H", F.when(F.col("reason").isin(*LOGGED_REASONS), F.lit(H))
-                         .otherwise(F.lit(0)))
-    pts = pts.join(orders.select("series_id", *ORDER_COLS), "series_id", "left")
-    for c in ORDER_COLS:
-        pts = pts.withColumn(c, F.coalesce(F.col(c), F.lit(1)))
-    return pts.select("series_id", "ts", "reason", "H", "d", "gsum", "gn", "ys", "ws", "es",
-                      *ORDER_COLS)
 
 
 def before_service(split_rows: DataFrame, triggers: DataFrame) -> DataFrame:
     """The split rows with only what precedes a series' first served hour as
-    training rows, so that orders, innovations and scales know nothing later.
+    training rows, so that scales know nothing later.
     Series that are not served keep their split."""
     first = triggers.groupBy("series_id").agg(F.min("ts").alias("served_from"))
     split = F.when(F.col("served_from").isNull(), F.col("split")) \
@@ -55,11 +33,6 @@ def before_service(split_rows: DataFrame, triggers: DataFrame) -> DataFrame:
     return split_rows.join(first, "series_id", "left").withColumn("split", split).drop("served_from")
 
 
-def refit(points: DataFrame, s: int = 24) -> DataFrame:
-    """Fit status and forecast path of every refit point."""
-    return G.refit_points(points, s)
-
-
 def forecast_log(fits: DataFrame) -> DataFrame:
     """One row per logged forecast step: origin ``train_end`` = refit hour +
     1 h, ``ts = train_end + (horizon - 1) h``."""
@@ -107,7 +80,7 @@ def update_log(fits: DataFrame, scores: DataFrame, after_hours: int = 24) -> Dat
     model has served ``after_hours`` hours).  ``scores`` holds (series_id,
     ts, mase_7d, coverage_7d) of the served forecasts."""
     base = fits.select("series_id", "ts", F.lit("rolling_refit").alias("strategy"), "reason",
-                       "status", "error", F.col("n_obs").alias("n_window"), *ORDER_COLS)
+                       "status", "error", F.col("n_train").alias("n_window"), *ORDER_COLS)
     cols = ["mase_7d", "coverage_7d"]
     before = asof(base, scores, cols, 0, "b_")
     both = asof(before, scores, cols, after_hours, "a_")

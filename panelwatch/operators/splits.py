@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelwatch.functions import by_series, series_order
+from panelwatch.operators.rolling import trailing_moments
 
 SPLITS = ("dev", "test")
 
@@ -152,43 +153,21 @@ def rolling_pool_moments(updates: DataFrame, clean_load: DataFrame,
     """Size, start, mean and sample std of the last ``window`` clean rows at
     or before each update (as-of by time, current hour included).
 
-    Per clean row the trailing-window statistics come from prefix sums and
-    ``lag``; each update then picks the statistics of its as-of row from a
+    Every clean row gets the moments of its trailing window, put together without
+    subtraction; each update then picks those of its as-of row from a
     time-ordered union of readings and updates (no range join).
     """
-    whole = series_order().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    run = series_order().rowsBetween(Window.unboundedPreceding, 0)
     w = series_order()
-    c = clean_load.select("series_id", "ts", "load")
-    c = c.withColumn("c0", F.first("load").over(whole))
-    x = F.col("load") - F.col("c0")
-    c = (c.withColumn("i", F.row_number().over(w))
-          .withColumn("P1", F.sum(x).over(run)).withColumn("P2", F.sum(x * x).over(run)))
-    c = (c.withColumn("wn", F.least(F.col("i"), F.lit(window)))
-          .withColumn("w1", F.col("P1") - F.coalesce(F.lag("P1", window).over(w), F.lit(0.0)))
-          .withColumn("w2", F.col("P2") - F.coalesce(F.lag("P2", window).over(w), F.lit(0.0)))
-          .withColumn("wstart", F.coalesce(F.lag("ts", window - 1).over(w),
-                                           F.first("ts").over(whole))))
-    stats = c.select("series_id", "ts", F.lit(0).alias("kind"),
-                     F.lit(None).cast("long").alias("update_id"),
-                     "wn", "w1", "w2", "wstart", "c0")
-    ups = updates.select("series_id", "ts", F.lit(1).alias("kind"), "update_id",
-                         *[F.lit(None).cast(t).alias(n) for n, t in
-                           (("wn", "int"), ("w1", "double"), ("w2", "double"),
-                            ("wstart", "timestamp"), ("c0", "double"))])
-    u = stats.unionByName(ups)
-    asof = Window.partitionBy("series_id").orderBy("ts", "kind").rowsBetween(
-        Window.unboundedPreceding, 0)
-    cols = ["wn", "w1", "w2", "wstart", "c0"]
-    for col in cols:
-        u = u.withColumn(col, F.last(col, ignorenulls=True).over(asof))
-    u = u.where(F.col("kind") == 1)
-    n = F.coalesce(F.col("wn"), F.lit(0)).cast("long")
-    var = F.greatest((F.col("w2") - F.col("w1") * F.col("w1") / n) / (n - 1), F.lit(0.0))
-    return u.select("update_id", "series_id", "ts", n.alias("n_window"),
-                    F.col("wstart").alias("window_start"),
-                    F.when(n > 0, F.col("w1") / n + F.col("c0")).alias("mean_load"),
-                    F.when(n >= 2, F.sqrt(var)).alias("sd_load"))
+    c = trailing_moments(clean_load.select("series_id", "ts", "load"), "load", window)
+    c = c.withColumn("m_start", F.coalesce(F.lag("ts", window - 1).over(w), F.first("ts").over(w)))
+    cols = ["m_n", "m_mean", "m_std", "m_start"]
+    facts = c.select("series_id", "ts", F.lit(None).cast("long").alias("update_id"), F.struct(*cols).alias("m"))
+    u = facts.unionByName(updates.select("series_id", "ts", "update_id", F.lit(None).cast(facts.schema["m"].dataType).alias("m")))
+    asof = Window.partitionBy("series_id").orderBy("ts", F.asc_nulls_first("update_id"))
+    u = u.withColumn("m", F.last("m", ignorenulls=True).over(asof.rowsBetween(Window.unboundedPreceding, 0)))
+    return u.where("update_id IS NOT NULL").select(
+        "update_id", "series_id", "ts", F.coalesce("m.m_n", F.lit(0)).cast("long").alias("n_window"),
+        F.col("m.m_start").alias("window_start"), F.col("m.m_mean").alias("mean_load"), F.col("m.m_std").alias("sd_load"))
 
 
 def retrain_schedule(split_rows: DataFrame, horizon: int = 24, stride: int = 24,

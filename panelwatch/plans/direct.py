@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from panelwatch.functions import by_series
 from panelwatch.operators import direct as D
-from panelwatch.operators import gram as G
 from panelwatch.operators import metrics as M
+from panelwatch.operators import sarima as A
 from panelwatch.operators import splits as S
 from panelwatch.operators.forecast import pool_tail
 from panelwatch.plans import inputs as I
-from panelwatch.plans.forecast import model_rows_of, order_grid_from, with_orders
+from panelwatch.plans.forecast import order_grid_of
 from panelwatch.plans.splits import split_rows
 from panelwatch.session import materialize
 
@@ -43,15 +43,12 @@ def neural_direct_forecast(spark: SparkSession, base: str) -> DataFrame:
                      "refit", "fit_pos", "n_windows")
 
 
-def seasonal_arima_steps(rows: DataFrame, schedule: DataFrame, s: int = 24) -> DataFrame:
-    """Forecast of the seasonal ARIMA for the same steps, fitted at each origin
+def seasonal_arima_steps(rows: DataFrame, schedule: DataFrame) -> DataFrame:
+    """Forecast of the seasonal ARIMA for the same hours, fitted at each origin
     on the train rows and the test rows before it."""
-    model = materialize(model_rows_of(S.load_split(rows, "test"), s))
-    at = schedule.select("series_id", F.col("train_end").alias("ts"))
-    origins = G.tails(G.origin_grams(model), s).join(at, ["series_id", "ts"]).select(
-        "series_id", F.lit("test").alias("split"), F.col("ts").alias("train_end"), F.lit(D.H).alias("H"),
-        "d", "gsum", "gn", "ys", "ws", "es")
-    return G.forecast_origins_batch(with_orders(origins, order_grid_from(model, s)), s)
+    at = schedule.select("series_id", F.col("train_end").alias("ts"), F.lit(D.H).alias("H"))
+    known = S.load_split(rows, "test").select("series_id", "ts", "load", "split").join(at, ["series_id", "ts"], "left")
+    return A.forecast_at_origins(known, A.best_orders(order_grid_of(rows)), by_hour=True)
 
 
 def direct_forecast_scores(spark: SparkSession, base: str) -> DataFrame:

@@ -5,105 +5,74 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelwatch.operators import gram as G
+from panelwatch.operators import diagnose as D
 from panelwatch.operators import metrics as M
+from panelwatch.operators import sarima as A
 from panelwatch.operators import splits as S
+from panelwatch.plans import inputs as I
+from panelwatch.plans.output import fresh, keep_table
 from panelwatch.plans.splits import split_rows
 from panelwatch.session import materialize
 
-ORDER_COLS = ["p", "q", "sp", "sq"]
 
+def order_grid_of(rows: DataFrame) -> DataFrame:
+    """The 16 small orders of every series fitted on the train rows of the split rows ``rows``."""
+    return A.search_orders(rows.where("split = 'train'")).withColumn("s", F.lit(A.PERIOD))
 
-def model_rows_of(rows: DataFrame, s: int = 24) -> DataFrame:
-    """Split rows with differenced values, innovation proxies and the
-    stage-2 regressors."""
-    return G.regressors(G.stage1(G.differenced(rows, s), s, "train"), s)
 
+def order_grid(spark: SparkSession, base: str) -> DataFrame:
+    return order_grid_of(split_rows(spark, base))
 
-def model_rows(spark: SparkSession, base: str, s: int = 24) -> DataFrame:
-    return model_rows_of(split_rows(spark, base), s)
 
+def order_grid_search(spark: SparkSession, base: str) -> DataFrame:
+    """All 16 seasonal ARIMA candidates per series (fitted on train rows)
+    with AIC, BIC, failures and the chosen order flagged."""
+    return A.mark_selected(order_grid(spark, base))
 
-def order_grid_from(model: DataFrame, s: int = 24) -> DataFrame:
-    """All candidate orders of every series fitted on the train rows of its
-    model rows (``model_rows_of``)."""
-    return G.score_grid(G.series_grams(model, "train"), s)
 
+def full_order_search_job(spark: SparkSession, base: str, out: str) -> DataFrame:
+    """Write all 144 candidates of every series with their criteria, the best
+    under each choice of differencing and the choice that the unit root tests advise; return them."""
+    rows = materialize(I.clean_load(spark, base).select("series_id", "ts", "load"))
+    advice = D.differencing_advice(D.adf(rows), rows).select("series_id", F.struct("d", "sd").alias("advice"))
+    found = A.mark_selected(A.search_all_orders(rows)).join(advice, "series_id", "left")
+    advised = F.coalesce(F.struct("d", "sd") == F.col("advice"), F.lit(False))
+    return keep_table(spark, found.withColumn("advised", advised).drop("advice"), out, "orders")
 
-def order_grid_of(rows: DataFrame, s: int = 24) -> DataFrame:
-    """All candidate orders of every series fitted on its train rows."""
-    return order_grid_from(model_rows_of(rows, s), s)
 
+def full_order_search(spark: SparkSession, base: str) -> DataFrame:
+    return full_order_search_job(spark, base, fresh(spark, "full-order-search"))
 
-def order_grid(spark: SparkSession, base: str, s: int = 24) -> DataFrame:
-    return order_grid_of(materialize(split_rows(spark, base)), s)
 
+def sarima_forecast(spark: SparkSession, base: str, H: int = 24) -> DataFrame:
+    """Forecast ``H`` hours past the end of each series with orders chosen and
+    coefficients fitted on all its rows; failed fits give NULL forecasts."""
+    rows = materialize(I.clean_load(spark, base).select("series_id", "ts", "load"))
+    last = rows.groupBy("series_id").agg(F.max("ts").alias("ts")).withColumn("reason", F.lit("future"))
+    fits = A.refits(rows, last, window=A.ALL_ROWS, steps=H)
+    path = F.arrays_zip(*[F.coalesce(c, F.array_repeat(F.lit(None).cast("double"), H)).alias(c) for c in ("yhat", "lo", "hi")])
+    steps = fits.select("series_id", (F.col("ts") + F.expr("INTERVAL 1 HOUR")).alias("train_end"), *A.ORDER_COLS,
+                        F.posexplode(path).alias("i", "f"))
+    return steps.select("series_id", "train_end", (F.col("i") + 1).alias("horizon"),
+                        (F.col("train_end") + F.make_interval(hours=F.col("i"))).alias("ts"), "f.*", *A.ORDER_COLS)
 
-def order_grid_search(spark: SparkSession, base: str) -> DataFrame:
-    """All 16 seasonal ARIMA candidates per series (fitted on train rows)
-    with AIC, BIC, failures and the chosen order flagged."""
-    return G.order_rank(order_grid(spark, base))
-
-
-def with_orders(df: DataFrame, grid: DataFrame) -> DataFrame:
-    """``df`` with the best order of each series in ``grid``, or order 1 throughout."""
-    best = G.best_orders(grid).select("series_id", *ORDER_COLS)
-    df = df.join(best, "series_id", "left")
-    for c in ORDER_COLS:
-        df = df.withColumn(c, F.coalesce(F.col(c), F.lit(1)))
-    return df
-
-
-def sarima_forecast(spark: SparkSession, base: str, H: int = 24, s: int = 24) -> DataFrame:
-    """Forecast ``H`` hours past the end of each series with its chosen
-    order, fitted on all its rows; failed fits give NULL forecasts."""
-    split = split_rows(spark, base).withColumn("split", F.lit("train"))
-    rows = materialize(model_rows_of(materialize(split), s))
-    grid = order_grid_from(rows, s)
-    df = G.tails(G.origin_grams(rows, inclusive=True), s, inclusive=True)
-    last = df.withColumn("__last", F.row_number().over(
-        S.series_order(F.col("ts").desc())) == 1).where("__last")
-    last = last.select("series_id", F.lit("future").alias("split"),
-                       (F.col("ts") + F.expr("INTERVAL 1 HOUR")).alias("train_end"),
-                       F.lit(H).alias("H"), "d", "gsum", "gn", "ys", "ws", "es")
-    fc = G.forecast_origins_batch(with_orders(last, grid), s)
-    return fc.select("series_id", "train_end", "horizon",
-                     (F.col("train_end") + F.make_interval(hours=F.col("horizon") - 1)).alias("ts"),
-                     "yhat", "lo", "hi", *ORDER_COLS)
-
-
-def backtest_of(split: DataFrame, grid: DataFrame, s: int = 24,
-                model: DataFrame | None = None) -> DataFrame:
+
+def backtest_of(split: DataFrame, grid: DataFrame) -> DataFrame:
     """Rolling-origin forecasts over dev (24 h, stride 24) and test (168 h,
     stride 168) of the split rows ``split`` with the orders chosen from
-    ``grid``: the model at each origin is fitted on every row before it.
-    ``model`` are the split's model rows when already computed."""
-    model = model if model is not None else model_rows_of(split, s)
-    df = G.tails(G.origin_grams(model), s)
-    origins = S.origin_rows(df).where("is_origin").select(
-        "series_id", "split", F.col("ts").alias("train_end"), "H", "d", "gsum", "gn", "ys", "ws", "es")
-    fc = G.forecast_origins_batch(with_orders(origins, grid), s)
-    steps = S.horizon_expansion(split)
-    return steps.join(fc, ["series_id", "split", "train_end", "horizon"], "left").select(
-        "series_id", "split", "train_end", "horizon", "ts", "y_true", "yhat", "lo", "hi",
-        *ORDER_COLS)
-
-
-def backtest_steps(spark: SparkSession, base: str, s: int = 24) -> DataFrame:
-    """Backtest forecasts; the model rows feed both the order search and the
-    origins, so they are stored once."""
-    rows = materialize(split_rows(spark, base))
-    model = materialize(model_rows_of(rows, s))
-    return backtest_of(rows, order_grid_from(model, s), s, model)
+    ``grid``: the model at each origin is fitted on every row before it."""
+    origins = S.origin_rows(split).where("is_origin").select("series_id", "ts", "H")
+    rows = split.select("series_id", "ts", "load", "split").join(origins, ["series_id", "ts"], "left")
+    return A.forecast_at_origins(rows, A.best_orders(grid))
 
 
 def expanding_backtest(spark: SparkSession, base: str) -> DataFrame:
-    return backtest_steps(spark, base)
+    """Backtest forecasts of every series, step by step."""
+    rows = materialize(split_rows(spark, base))
+    return backtest_of(rows, order_grid_of(rows))
 
 
-def backtest_scores(spark: SparkSession, base: str, s: int = 24) -> DataFrame:
+def backtest_scores(spark: SparkSession, base: str) -> DataFrame:
     """Standard metrics of the backtest per series and split."""
     rows = materialize(split_rows(spark, base))
-    model = materialize(model_rows_of(rows, s))
-    steps = backtest_of(rows, order_grid_from(model, s), s, model)
-    return M.evaluate(steps, M.train_scale(rows), ["series_id", "split"])
+    return M.evaluate(backtest_of(rows, order_grid_of(rows)), M.train_scale(rows), ["series_id", "split"])

@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 
 from panelwatch.operators import anomaly as A
 from panelwatch.operators import cleaning as C
-from panelwatch.operators import gram as G
 from panelwatch.operators import metrics as M
 from panelwatch.operators import online as O
+from panelwatch.operators import sarima
 from panelwatch.plans import inputs as I
 from panelwatch.operators import splits as S
-from panelwatch.plans.forecast import model_rows_of, order_grid_from
 from panelwatch.session import materialize, run_dir
 
 FITS, FORECASTS, UPDATES = "refits", "online_forecasts", "online_updates"
@@ -39,18 +38,14 @@ def run_online_adaptation(spark: SparkSession, base: str, out: str,
     """Run the whole job and write its three tables under ``out``: the refit
     results, the forecast log and the update log.  Returns their paths.
 
-    The clean table and its split rows are stored once (every stage reads
+    The clean table and the triggers are stored once (several stages read
     them); the refits are written and read back, so the solver runs once and
     the two logs derive from a stored table rather than a long lineage.
     """
     paths = {name: os.path.join(out, name) for name in (FITS, FORECASTS, UPDATES)}
     clean = materialize(I.clean(spark, base))
     triggers = materialize(triggers_of(clean, I.forecast_log(spark, base)))
-    rows = materialize(O.before_service(S.split_positions(C.with_load(clean)), triggers))
-    model = materialize(model_rows_of(rows))
-    orders = G.best_orders(order_grid_from(model)).select("series_id", *O.ORDER_COLS)
-    points = O.refit_points(model, triggers, orders, window, H)
-    O.refit(points).write.mode("overwrite").parquet(paths[FITS])
+    sarima.refits(C.with_load(clean), triggers, window, H).write.mode("overwrite").parquet(paths[FITS])
     fits = spark.read.parquet(paths[FITS])
 
     log = O.forecast_log(fits)
@@ -59,6 +54,7 @@ def run_online_adaptation(spark: SparkSession, base: str, out: str,
 
     served = A.attach_actuals(O.served_forecasts(log), clean)
     served = served.where(F.col("y_true").isNotNull() & F.col("yhat").isNotNull())
+    rows = O.before_service(S.split_positions(C.with_load(clean)), triggers)
     scores = M.rolling_week_scores(served, M.train_scale(rows))
     O.update_log(fits, scores).write.mode("overwrite").parquet(paths[UPDATES])
     return paths

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelwatch.functions import series_order
-from panelwatch.operators import gram as G
+from panelwatch.operators import sarima as A
 from panelwatch.plans import classify, diagnose, forecast, inputs, metrics
 from panelwatch.sources import read_table
 
@@ -32,7 +32,7 @@ def series_report(spark: SparkSession, base: str) -> DataFrame:
         for a, b in (("mase", "mase"), ("cov", "coverage")) for when in ("before", "after")])
     parts = [
         diagnose.differencing_advice(spark, base).select("series_id", "d", "sd"),
-        G.best_orders(forecast.order_grid(spark, base)).select("series_id", order.alias("chosen_order")),
+        A.mark_selected(forecast.order_grid(spark, base)).where("selected").select("series_id", order.alias("chosen_order")),
         scores,
         top_anomalies(inputs.anomaly_rows(spark, base)),
         classify.pr_auc(spark, base).select("series_id", "pr_auc"),

@@ -1,43 +1,124 @@
-"""Gram-based seasonal ARIMA: sub-block solves equal direct least squares,
-forecasts never look past their origin, and the grid picks the BIC minimum."""
+"""Seasonal ARIMA models against plain loops, the order searches and the backtest."""
 
 import numpy as np
+import pandas as pd
 import pytest
+from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
-from panelwatch.operators import gram as G
+from panelwatch.operators import sarima as A
+from panelwatch.plans import diagnose
 from panelwatch.plans import forecast as P
 from panelwatch.plans.splits import seasonal_naive_backtest, split_rows
 from panelwatch.session import materialize
 from tests.conftest import to_pandas
 
 
-def test_gram_solution_equals_lstsq(spark, sf001):
-    rows = P.model_rows(spark, sf001).where("r_ok AND split = 'train'")
-    pdf = to_pandas(rows.select("series_id", "r"))
-    grams = to_pandas(G.series_grams(P.model_rows(spark, sf001), "train"))
-    for sid, g in pdf.groupby("series_id"):
-        R = np.stack(g.r.to_numpy()).astype(float)
-        Gm = np.asarray(grams[grams.series_id == sid].gram.iloc[0]).reshape(7, 7)
-        assert np.allclose(Gm, R.T @ R, rtol=1e-9)
-        for o in G.candidates():
-            beta, s2, *_ , err = G.fit_order(Gm, len(R), o)
-            cols = G.columns_of(o)
-            if err or not cols:
-                continue
-            b, *_ = np.linalg.lstsq(R[:, cols], R[:, 0], rcond=None)
-            assert np.allclose(beta[np.array(cols) - 1], b, rtol=1e-6, atol=1e-9)
+def plain_innovations(w, order, beta, s):
+    """The model's recursion, one value after the other."""
+    p, q, P_, Q = order
+    ar, ma, sar, sma = np.split(beta, np.cumsum([p, q, P_]))
+    left = {0: 1.0, **{j + 1: -c for j, c in enumerate(ar)}}
+    right = {0: 1.0, **{j + 1: c for j, c in enumerate(ma)}}
+    season = lambda poly, c: {a + b: x * y for a, x in poly.items() for b, y in ({0: 1.0} | ({s: c} if c is not None else {})).items()}
+    left, right = season(left, -sar[0] if P_ else None), season(right, sma[0] if Q else None)
+    e = np.zeros(len(w))
+    for t in range(len(w)):
+        e[t] = sum(c * w[t - j] for j, c in left.items() if j <= t) - sum(c * e[t - j] for j, c in right.items() if 0 < j <= t)
+    return e
 
 
-def test_grid_selects_least_bic(spark, sf001):
-    grid = to_pandas(P.order_grid_search(spark, sf001))
-    for sid, g in grid.groupby("series_id"):
-        assert len(g) == 16
+COEFFICIENT = st.floats(-0.45, 0.45)
+
+
+@settings(max_examples=60, deadline=None)
+@given(st.sampled_from(A.FULL_GRID), st.lists(COEFFICIENT, min_size=6, max_size=6), st.integers(1, 90))
+def test_innovations_and_slopes(order, beta, n):
+    beta, w = np.array(beta[:sum(order)]), np.random.default_rng(n).normal(size=n)
+    model = A.Differenced(w, s=5)
+    got = model.innovations(order, beta, True)
+    assert np.allclose(got[0] * model.spread, plain_innovations(w, order, beta, 5))
+    for k in range(len(beta)):
+        step = np.eye(len(beta))[k] * 1e-6
+        slope = (model.innovations(order, beta + step, False)[0] - model.innovations(order, beta - step, False)[0]) / 2e-6
+        assert np.allclose(got[k + 1], slope, atol=1e-5)
+
+
+def made_up_loads(n, seed=0, s=24):
+    """A made-up seasonal series with a known model of its differences."""
+    e = np.random.default_rng(seed).normal(size=n)
+    w, y = np.zeros(n), 100 + 10 * np.sin(np.arange(n) * 2 * np.pi / s)
+    for t in range(s + 1, n):
+        w[t] = 0.6 * w[t - 1] + e[t] - 0.7 * e[t - s]
+        y[t] = y[t - s] + w[t]
+    return y
+
+
+def test_fit_finds_the_model():
+    w = A.difference(made_up_loads(4000), 0, 1)
+    fit = A.Differenced(w).fit((1, 0, 0, 1))
+    assert np.allclose(fit.beta, [0.6, -0.7], atol=0.05) and abs(fit.squares / fit.n - 1) < 0.05
+    # no coefficients near by leave fewer squares in the plain recursion
+    part = A.Differenced(w[:600])
+    fit = part.fit((1, 1, 0, 1))
+    least = (plain_innovations(w[:600], fit.order, fit.beta, 24) ** 2).sum()
+    assert np.isclose(fit.squares, least)
+    for step in np.random.default_rng(1).normal(0, 0.02, (20, 3)):
+        assert (plain_innovations(w[:600], fit.order, fit.beta + step, 24) ** 2).sum() > least * (1 - 1e-6)
+
+
+def test_forecast_continues_the_recursion():
+    y = made_up_loads(900)
+    for d in (0, 1):
+        fit = A.Differenced(A.difference(y, d, 1)).fit((1, 1, 1, 1))
+        path, lo, hi = A.forecast(fit, y, d, 1, 50)
+        longer = A.difference(np.append(y, path), d, 1)
+        assert np.allclose(plain_innovations(longer, fit.order, fit.beta, 24)[-50:], 0, atol=1e-6)
+        assert (np.diff(hi - lo) >= -1e-9).all()
+    # a plain seasonal difference repeats the last day
+    fit = A.Differenced(A.difference(y, 0, 1)).fit((0, 0, 0, 0))
+    path, lo, hi = A.forecast(fit, y, 0, 1, 48)
+    assert np.allclose(path, np.tile(y[-24:], 2)) and np.allclose((hi - lo)[24:], np.sqrt(2) * (hi - lo)[0])
+
+
+def test_hours_without_load_and_long_gaps():
+    places = A.clock_places(np.array([5, 6, 8, 8 + 400]))
+    assert places.tolist() == [0, 1, 3, 3 + 16]
+    assert A.filled(np.array([0, 2, 24 + 3]), np.array([1.0, 3, 9]))[:5].tolist() == [1, 1, 3, 3, 3]
+
+
+def test_full_order_search(spark, sf001):
+    got = to_pandas(P.full_order_search(spark, sf001))
+    advice = to_pandas(diagnose.differencing_advice(spark, sf001)).set_index("series_id")
+    assert not got.duplicated(["series_id", "p", "d", "q", "sp", "sd", "sq"]).any()
+    for (sid, d, sd), g in got.groupby(["series_id", "d", "sd"]):
+        assert len(g) == 36 and g.advised.nunique() == 1
+        assert g.advised.iloc[0] == ((d, sd) == tuple(advice.loc[sid, ["d", "sd"]]))
         ok = g[g.converged]
+        assert g[~g.converged][["log_likelihood", "aic", "bic"]].isna().all(None) and g[~g.converged].error.notna().all()
+        assert g.selected.sum() == min(len(ok), 1) and ok.n_obs.nunique() <= 1
         if len(ok):
-            best = ok.sort_values(["bic", "aic"]).iloc[0]
-            sel = g[g.selected]
-            assert len(sel) == 1 and sel.bic.iloc[0] == best.bic
+            plain = ok[(ok[["p", "q", "sp", "sq"]] == 0).all(axis=1)].log_likelihood
+            assert (ok.log_likelihood >= plain.iloc[0]).all()
+            k = ok[["p", "q", "sp", "sq"]].sum(axis=1) + 1
+            assert np.allclose(ok.aic, 2 * k - 2 * ok.log_likelihood) and np.allclose(ok.bic, k * np.log(ok.n_obs) - 2 * ok.log_likelihood)
+            assert ok.bic[ok.selected].iloc[0] == ok.bic.min()
+    assert got.converged.mean() > 0.5
+
+
+def test_series_without_a_model_keep_their_rows(spark):
+    rows = [(1, i, 5.0) for i in range(200)] + [(2, 0, 1.0)]
+    df = spark.createDataFrame(rows, "series_id long, h long, load double").withColumn("ts", F.timestamp_seconds(F.col("h") * 3600))
+    got = A.search_all_orders(df).toPandas()
+    assert len(got) == 288 and not got[(got.series_id == 2) | (got.d == 1)].converged.any()
+    assert A.search_all_orders(df.limit(0)).count() == A.search_orders(df.limit(0)).count() == 0
+
+
+def test_grid_selects_least_bic(spark, sf001):
+    for _, g in to_pandas(P.order_grid_search(spark, sf001)).groupby("series_id"):
+        ok = g[g.converged]
+        assert len(g) == 16 and g.selected.sum() == min(len(ok), 1)
+        assert not len(ok) or g[g.selected].bic.iloc[0] == ok.bic.min()
 
 
 def test_backtest_has_no_look_ahead(spark, sf01):
@@ -46,15 +127,11 @@ def test_backtest_has_no_look_ahead(spark, sf01):
     steps = []
     for r in (rows, changed):
         r = materialize(r)
-        model = materialize(P.model_rows_of(r))
-        df = to_pandas(P.backtest_of(r, P.order_grid_from(model), 24, model).where("split = 'dev'"))
+        df = to_pandas(P.backtest_of(r, P.order_grid_of(r)).where("split = 'dev'"))
         steps.append(df.sort_values(["series_id", "train_end", "horizon"]).reset_index(drop=True))
     assert len(steps[0]) > 0 and steps[0].equals(steps[1])
     got = steps[0].dropna(subset=["yhat"])
     assert (got.lo <= got.yhat).all() and (got.yhat <= got.hi).all()
-    # bounds widen with the horizon
-    width = (got.hi - got.lo).groupby([got.series_id, got.train_end])
-    assert (width.diff().dropna() >= -1e-9).all()
 
 
 def test_backtest_beats_seasonal_naive(spark, sf01):
@@ -65,15 +142,22 @@ def test_backtest_beats_seasonal_naive(spark, sf01):
         assert g.mase.mean() < g.mase_naive.mean(), split
 
 
-def test_orders_above_one_are_refused():
-    with pytest.raises(ValueError):
-        G.fit_order(np.eye(7), 100, dict(p=2, q=0, sp=0, sq=0))
-
-
-def test_psi_weights_of_pure_differencing():
-    psi = G.psi_weights(np.zeros(6), 24, 60)
-    # (1-B)(1-B^24): psi_j = 1 + floor(j / 24)
-    assert np.allclose(psi, [1 + j // 24 for j in range(60)])
-    # (1-B^24): a forecast repeats the last day, whatever happened since
-    psi = G.psi_weights(np.zeros(6), 24, 60, d=0)
-    assert np.allclose(psi, [1.0 * (j % 24 == 0) for j in range(60)])
+@pytest.mark.parametrize("known", [False, True])
+def test_refits_know_their_window_alone(spark, known):
+    y = made_up_loads(3000)
+    frame = lambda y: spark.createDataFrame(pd.DataFrame({"series_id": 1, "h": np.arange(len(y)), "load": y})) \
+        .withColumn("ts", F.timestamp_seconds(F.col("h") * 3600))
+    at = [(2400, "scheduled"), (2500, "drift"), (2880, "scheduled"), (5000, "initial")]
+    points = spark.createDataFrame([(1, h, r) for h, r in at], "series_id long, h long, reason string") \
+        .select("series_id", F.timestamp_seconds(F.col("h") * 3600).alias("ts"), "reason")
+    want = A.refits(frame(y), points)
+    spiked = np.where(np.arange(3000) < 200, 1e9, y)  # extreme readings that have left the windows
+    spiked[2881:] *= 3  # and later ones
+    if known:
+        carried = F.struct(*[c for c in want.columns if c not in ("series_id", "ts", "reason")]).alias("known")
+        points = points.join(want.select("series_id", "ts", carried), ["series_id", "ts"], "left")
+    got = A.refits(frame(spiked), points)
+    rows = [r.asDict() for r in want.orderBy("ts").collect()]
+    assert [r["n_train"] for r in rows] == [2160, 2160, 2160, 2160] and [r["status"] for r in rows] == ["ok"] * 3 + ["failed"]
+    assert [len(r["yhat"] or []) for r in rows] == [24, 0, 24, 0]
+    assert [r.asDict() for r in got.orderBy("ts").collect()][:3] == rows[:3]

@@ -1,15 +1,14 @@
-"""Online adaptation replay: refits equal a direct least-squares fit on the
+"""Online adaptation replay: refits equal a direct fit on the
 last 2160 rows, logs line up with the refit reasons, and the as-of lookup
 takes the latest earlier fact."""
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from panelwatch.operators import gram as G
 from panelwatch.operators import online as O
-from panelwatch.plans import forecast as PF
+from panelwatch.operators import sarima as A
+from panelwatch.plans import inputs as I
 from panelwatch.plans import online as P
-from panelwatch.plans import splits as PS
 from panelwatch.sources import read_table
 from tests.conftest import assert_frames_match, to_pandas
 
@@ -43,25 +42,16 @@ def test_online_run_matches_direct_refit(spark, sf01, tmp_path):
     assert ((log.ts - log.train_end).dt.total_seconds() == (log.horizon - 1) * 3600).all()
 
     one = ok.sort_values(["series_id", "ts"]).iloc[len(ok) // 2]
-    split = O.before_service(PS.split_rows(spark, sf01), P.refit_triggers_of(spark, sf01))
-    rows = to_pandas(PF.model_rows_of(split).where(F.col("series_id") == int(one.series_id)))
-    rows = rows.sort_values("ts").reset_index(drop=True)
-    end = rows.index[rows.ts == one.ts][0]
-    win = rows.iloc[max(0, end - 2159):end + 1]
-    R = np.stack(win[win.r_ok].r.to_numpy()).astype(float)
-    o = dict(p=int(one.p), q=int(one.q), sp=int(one.sp), sq=int(one.sq))
-    cols = G.columns_of(o)
-    b, *_ = np.linalg.lstsq(R[:, cols], R[:, 0], rcond=None)
-    beta = np.zeros(6)
-    beta[np.array(cols) - 1] = b
-    sigma2 = float(np.sum((R[:, 0] - R[:, cols] @ b) ** 2)) / len(R)
-    tail = rows.iloc[end - 24:end + 1]
-    yh, lo, hi = G.forecast_path(beta, sigma2, tail.load.to_numpy(), tail.w.to_numpy(),
-                                 tail.e.to_numpy(), 24, 24, d=int(tail.d.iloc[0]))
-    got = log[(log.series_id == one.series_id)
-              & (log.train_end == one.ts + np.timedelta64(1, "h"))].sort_values("horizon")
-    assert np.allclose(got.yhat, yh, rtol=1e-6) and np.allclose(got.hi, hi, rtol=1e-6)
-    assert int(one.n_window) == len(R)
+    loads = to_pandas(I.clean_load(spark, sf01).where(F.col("series_id") == int(one.series_id))).sort_values("ts")
+    window = loads[loads.ts <= one.ts].iloc[-2160:]
+    hours = window.ts.to_numpy("datetime64[h]").astype(int)
+    y = A.filled(A.clock_places(hours), window.load.to_numpy())
+    d = A.regular_differences(y)
+    fit = A.best_fit(A.Differenced(A.difference(y, d, 1)), A.REFIT_GRID, A.ROUGHLY)
+    got = log[(log.series_id == one.series_id) & (log.train_end == one.ts + np.timedelta64(1, "h"))].sort_values("horizon")
+    for c, path in zip(("yhat", "lo", "hi"), A.forecast(fit, y, d, 1, 24)):
+        assert np.allclose(got[c], path, rtol=1e-9)
+    assert one.n_window == len(window) and tuple(one[A.ORDER_COLS]) == fit.order
 
 
 def test_online_forecasts_ignore_later_loads(spark, sf01, tmp_path):
@@ -79,15 +69,3 @@ def test_online_forecasts_ignore_later_loads(spark, sf01, tmp_path):
         forecasts.append(to_pandas(made).sort_values(["series_id", "ts", "train_end"]).reset_index(drop=True))
     assert len(forecasts[0]) > 0
     assert_frames_match(*forecasts, ["series_id", "train_end", "horizon"])
-
-
-def test_drift_refit_logs_status_without_forecast(spark, sf001):
-    rows = PF.model_rows(spark, sf001)
-    last = rows.groupBy("series_id").agg(F.max("ts").alias("ts"))
-    trig = last.select("series_id", "ts", F.lit("drift").alias("reason"))
-    orders = spark.createDataFrame([], "series_id long, p int, q int, sp int, sq int")
-    fits = to_pandas(O.refit(O.refit_points(rows, trig, orders, window=2160)))
-    assert len(fits) == last.count() > 0
-    ok = fits[fits.status == "ok"]
-    assert len(ok) and all(len(v) == 0 for v in ok.yhat)
-    assert (fits[fits.status != "ok"].yhat.isna()).all()

@@ -51,6 +51,17 @@ def test_expanding_pool_moments(spark, sf01):
                       ["series_id", "split", "train_end"], rel=1e-9)
 
 
+def test_pool_moments_forget_an_extreme_reading(spark):
+    load = np.random.default_rng(0).normal(100, 10, 5000)
+    load[50] = 1e9
+    rows = [(1, i, float(v)) for i, v in enumerate(load)]
+    at = lambda df: df.withColumn("ts", F.timestamp_seconds(F.col("h") * 3600)).drop("h")
+    updates = at(spark.createDataFrame([(7, 1, 4500)], "update_id long, series_id long, h long"))
+    got = S.rolling_pool_moments(updates, at(spark.createDataFrame(rows, "series_id long, h long, load double"))).first()
+    want = load[4501 - 2160:4501]
+    assert got.n_window == 2160 and np.isclose(got.sd_load, want.std(ddof=1)) and np.isclose(got.mean_load, want.mean())
+
+
 def test_rolling_pool_moments(spark, odd):
     check_against_sql(P.rolling_pool_moments(spark, odd), odd, P.ROLLING_POOL_MOMENTS_SQL,
                       ["update_id"], rel=1e-9)
