@@ -1,6 +1,4 @@
-"""Forecasting models expressed on the panel: the seasonal-naive scale model,
-its rolling-origin backtest, and the Gram-matrix seasonal ARIMA (see
-``panelwatch.operators.gram``)."""
+"""The seasonal-naive model, which scales all scores, and its rolling-origin backtest."""
 
 from __future__ import annotations
 

@@ -418,6 +418,7 @@ def refits(load_rows: DataFrame, points: DataFrame, window: int = 2160, steps: i
                         d, p, q, sp, sq, *path, seen))
         return pd.DataFrame(out, columns=names)
 
+    points = points.toDF(*points.columns)  # columns of its own, as points often stem from the same loads
     asked = load_rows.select("series_id", "ts", "load").join(points.select("series_id").distinct(), "series_id", "left_semi")
     return dealt(asked, "series_id").groupBy("series_id").cogroup(dealt(points, "series_id").groupBy("series_id")) \
         .applyInPandas(run, REFIT_SCHEMA)
