@@ -75,6 +75,11 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("pi_coverage_after", T.DoubleType()),
         T.StructField("error", T.StringType()),
     ]),
+    "events": T.StructType([
+        T.StructField("event_id", T.LongType()), T.StructField("ts", _TS),
+        T.StructField("user_id", T.LongType()), T.StructField("event_type", T.StringType()),
+        T.StructField("value", T.DoubleType()), T.StructField("props", T.StringType()),
+    ]),
     "anomaly_reviews": T.StructType([
         T.StructField("review_id", T.LongType()),
         T.StructField("series_id", T.LongType()),
