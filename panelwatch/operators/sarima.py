@@ -343,27 +343,52 @@ STEP_SCHEMA = ("series_id long, split string, train_end timestamp, horizon int,
                "yhat double, lo double, hi double, p int, q int, sp int, sq int")
 
 
-def forecast_at_origins(rows: DataFrame, orders: DataFrame, by_hour: bool = False, s: int = PERIOD) -> DataFrame:
+def calendar(hours: np.ndarray) -> np.ndarray:
+    """(29, hours): whether an hour is each of a day's but the first, and on each of a week's days but the first."""
+    hour, day = hours % 24, hours // 24 % 7
+    return np.concatenate([hour == np.arange(1, 24)[:, None], day == np.arange(1, 7)[:, None]]).astype(float)
+
+
+def _with_calendar(y: np.ndarray, x: np.ndarray, known: int, order: tuple[int, int, int, int], start: np.ndarray | None,
+                   d: int, steps: int, s: int) -> tuple[Fit, list[np.ndarray]]:
+    """Model of the first ``known`` values of ``y`` on the regressors ``x``, and
+    the ``steps`` values after them.  Regressors that differencing turns to zero drop out."""
+    moved = difference(x[:, :known], d, 1, s)
+    x, moved = x[moved.any(1)], moved[moved.any(1)]
+    fit = Differenced(difference(y[:known], d, 1, s), moved, s).fit(order, start, ROUGHLY)
+    part = fit.beta[sum(order):] @ x if len(x) else np.zeros(known + steps)
+    return fit, [v + part[known:known + steps] for v in forecast(fit, y[:known] - part[:known], d, 1, steps, s)]
+
+
+def forecast_at_origins(rows: DataFrame, orders: DataFrame, by_hour: bool = False, with_calendar: bool = False, s: int = PERIOD) -> DataFrame:
     """Forecasts of the ``H`` rows, or with ``by_hour`` the ``H`` clock hours (then
     without ``y_true``), from each origin on; origins are the rows whose ``H`` is set.
 
     ``rows`` has series_id, ts, load, split and H; ``orders`` the orders of the
     series, by default (1, d, 1)(1, 1, 1).  The model at an origin is fitted on all
-    rows before it, starting from the one at the origin before.  A failed fit gives NULLs."""
+    rows before it, starting from the one at the origin before; ``with_calendar`` gives it
+    the hour of day and the day of week as regressors.  A failed fit gives NULLs."""
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("ts").reset_index(drop=True)
         loads, places = rows.load.to_numpy(float), clock_places(_hours(rows.ts), s)
         y, first = filled(places, loads, s), rows.iloc[0]
         order = tuple(int(first[c]) for c in ORDER_COLS)
         d, start, out = int(first.d), None, []
+        if with_calendar:
+            clock = np.full(len(y) + s * 8, -1, np.int64)
+            clock[places] = _hours(rows.ts)
+            for i in np.flatnonzero(clock < 0):
+                clock[i] = clock[i - 1] + 1
+            x = calendar(clock)
+        else:
+            x = np.zeros((0, len(y) + s * 8))
         for i in np.flatnonzero(rows.H.notna()):
             at = slice(i, i + int(rows.H[i]))
             steps = np.arange(int(rows.H[i])) if by_hour else places[at] - places[i]
             ts = rows.ts[i] + pd.to_timedelta(steps, "h") if by_hour else rows.ts[at].to_numpy()
             try:
-                fit = Differenced(difference(y[:places[i]], d, 1, s), s=s).fit(order, start, ROUGHLY)
-                start = fit.beta
-                path = [v[steps] for v in forecast(fit, y[:places[i]], d, 1, int(steps[-1]) + 1, s)]
+                fit, path = _with_calendar(y, x, places[i], order, start, d, int(steps[-1]) + 1, s)
+                start, path = fit.beta[:sum(order)], [v[steps] for v in path]
             except FitError:
                 path = [np.full(len(steps), np.nan)] * 3
             out.append(pd.DataFrame({

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelwatch.operators import diagnose as D
+from panelwatch.operators import forecast as FC
 from panelwatch.operators import metrics as M
 from panelwatch.operators import sarima as A
 from panelwatch.operators import splits as S
 from panelwatch.plans import inputs as I
-from panelwatch.plans.output import fresh, keep_table
+from panelwatch.plans.output import fresh, keep_by_series, keep_table
 from panelwatch.plans.splits import split_rows
 from panelwatch.session import materialize
 
@@ -57,6 +58,38 @@ def sarima_forecast(spark: SparkSession, base: str, H: int = 24) -> DataFrame:
                         (F.col("train_end") + F.make_interval(hours=F.col("i"))).alias("ts"), "f.*", *A.ORDER_COLS)
 
 
+#: Horizon and stride of day-ahead backtests on both evaluated splits.
+DAY_AHEAD = {"dev": (24, 24), "test": (24, 24)}
+
+
+def day_ahead_steps(split: DataFrame, grid: DataFrame, with_calendar: bool = False) -> DataFrame:
+    """Day-ahead forecasts over dev and test: the history of an origin is the
+    train rows and the earlier rows of its own split."""
+    origins = S.origin_rows(split, DAY_AHEAD).where("is_origin").select("series_id", "ts", "H")
+    steps = [A.forecast_at_origins(
+        S.load_split(split, part).select("series_id", "ts", "load", "split").join(
+            origins, ["series_id", "ts"], "left"), A.best_orders(grid), with_calendar=with_calendar) for part in DAY_AHEAD]
+    return steps[0].unionByName(steps[1])
+
+
+def calendar_backtest_job(spark: SparkSession, base: str, out: str) -> DataFrame:
+    """Write the day-ahead forecasts of a seasonal ARIMA that knows the hour of day
+    and the day of week, and their scores beside those of repeating the last day; return the scores."""
+    rows = materialize(split_rows(spark, base))
+    steps = keep_by_series(spark, day_ahead_steps(rows, materialize(order_grid_of(rows)), True), out, "steps")
+    key, scale = ["series_id", "split"], M.train_scale(rows)
+    counts = steps.groupBy(*key).agg(F.count_distinct("train_end").alias("n_origins"), F.count(F.lit(1)).alias("n_steps"))
+    naive = M.evaluate(FC.seasonal_naive_steps(rows, DAY_AHEAD), scale, key, coverage=False)
+    scores = counts.join(M.evaluate(steps, scale, key), key, "left") \
+        .join(naive.select(*key, F.col("mase").alias("naive_mase")), key, "left").fillna(0, ["n_forecasts"])
+    return keep_table(spark, scores.select(*key, "n_origins", "n_steps", "n_forecasts", "mase", "smape", "mse", "rmse", "mape",
+                                           "coverage_80", "naive_mase"), out, "scores")
+
+
+def calendar_model_backtest(spark: SparkSession, base: str) -> DataFrame:
+    return calendar_backtest_job(spark, base, fresh(spark, "calendar-backtest"))
+
+
 def backtest_of(split: DataFrame, grid: DataFrame) -> DataFrame:
     """Rolling-origin forecasts over dev (24 h, stride 24) and test (168 h,
     stride 168) of the split rows ``split`` with the orders chosen from
