@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelwatch.functions import by_series, flag, series_order
+from panelwatch.operators.long_series import BLOCK_ROWS, in_blocks
 from panelwatch.operators.rolling import cusum, ewma, rolling_quantile, trailing_moments
 
 FORECAST_FIELDS = ["train_end", "horizon", "yhat", "lo", "hi", "forecast_id"]
@@ -69,9 +70,10 @@ def residual_zscore(rows: DataFrame, window: int = 336, min_periods: int = 168,
 
 
 def residual_zscore_of(df: DataFrame, window: int = 336, min_periods: int = 168,
-                       threshold: float = 3.0) -> DataFrame:
-    """z-score and flag of an existing ``residual`` column."""
-    df = trailing_moments(df, "residual", window, prefix="roll")
+                       threshold: float = 3.0, **sequence) -> DataFrame:
+    """z-score and flag of an existing ``residual`` column.  ``sequence`` may
+    name another ``order`` and ``extra`` keys of the rows that follow each other."""
+    df = trailing_moments(df, "residual", window, prefix="roll", **sequence)
     ok = F.col("roll_n") >= min_periods
     df = (df.withColumn("mean_roll", F.when(ok, F.col("roll_mean")))
             .withColumn("std_roll", F.when(ok, F.col("roll_std")))
@@ -152,6 +154,23 @@ def ewma_drift(zrows: DataFrame, alpha: float = 0.1, q: float = 0.95,
         "drift", F.coalesce(F.col("ewma") > F.col("threshold"), F.lit(False)))
 
 
+def daily_change_drift(load_rows: DataFrame, alpha: float = 0.1, q: float = 0.95, window: int = 8760,
+                       least: int = 720, day: int = 24, rows: int = BLOCK_ROWS) -> DataFrame:
+    """Drift test that needs no forecast: the smoothed change of load against
+    the row ``day`` rows earlier, above the ``q`` quantile of the past ``window``
+    changes.  No threshold until ``least`` changes exist.  A series is worked on
+    in blocks, so its length isn't bounded by one task."""
+    blocks = in_blocks(load_rows.select("series_id", "ts", "load"), ("ts",), window - 1 + day, rows)
+    earlier = F.lag("load", day).over(series_order("position", extra=("block",)))
+    inside = {"extra": ("block",)}
+    df = blocks.withColumn("change", F.abs(F.col("load") - earlier)).where("change IS NOT NULL").drop("load")
+    df = rolling_quantile(ewma(df, "change", alpha, order=("position",), **inside), "change", q, window, "threshold",
+                          order="position", least=least, **inside)
+    return df.where(~F.col("repeated")).select(
+        "series_id", "ts", "change", "ewma", "threshold",
+        F.coalesce(F.col("ewma") > F.col("threshold"), F.lit(False)).alias("drift"))
+
+
 def refit_triggers(hours: DataFrame, drift: DataFrame) -> DataFrame:
     """Refit reason per served hour: 'scheduled' at 00:00 UTC, else 'drift',
     else 'initial' on the series' first hour; hours without a reason drop.

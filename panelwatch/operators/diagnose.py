@@ -3,9 +3,10 @@
 * Differencing, autocorrelation (one window pass with 49 lag products and one
   aggregate) and partial autocorrelation (Durbin-Levinson on the 49 ACF
   values of a series).
-* A robust additive decomposition: centred 2x``period`` moving-average trend,
-  seasonal profile = per-phase median of the detrended values centred to
-  zero, remainder by subtraction (``observed = trend + seasonal + remainder``).
+* A robust additive decomposition by running medians, once over the same hour
+  of neighbouring days (daily pattern) and once over neighbouring hours (trend);
+  the remainder follows by subtraction (``observed = trend + seasonal + remainder``).
+* The repair of outlying and missing loads from that decomposition.
 * The augmented Dickey-Fuller test, one grouped pass per series: the Gram
   matrix of the lagged regressors gives the fit at every lag, from which AIC
   selects one, its t-ratio and the MacKinnon approximate p-value.
@@ -94,32 +95,80 @@ def pacf(acf_rows: DataFrame) -> DataFrame:
         _durbin_levinson, "series_id long, lag int, pacf double")
 
 
-def decompose(load_rows: DataFrame, period: int = 24, robust: bool = True) -> DataFrame:
-    """Trend / seasonal / remainder of each series (row order, phase =
-    position mod ``period``).  Trend is NULL where the centred window does
-    not fit; the seasonal profile uses the rows with a trend."""
-    w = series_order()
-    half = period // 2
-    pos = F.row_number().over(w) - 1
-    df = load_rows.select("series_id", "ts", F.col("load").alias("observed"), pos.alias("pos"))
-    n = F.count(F.lit(1)).over(by_series())
+def _running_medians(x: np.ndarray, reach: int) -> np.ndarray:
+    """Median of each value of a column and up to ``reach`` before and after it,
+    without NaN; NaN where there is no other."""
+    padded = np.pad(x, ((reach, reach), (0, 0)), constant_values=np.nan)
+    near = np.sort(np.lib.stride_tricks.sliding_window_view(padded, 2 * reach + 1, axis=0), axis=-1)
+    n = np.count_nonzero(~np.isnan(near), axis=-1)[..., None]
+    middle = [np.take_along_axis(near, at, axis=-1)[..., 0] for at in (np.maximum(n - 1, 0) // 2, np.minimum(n // 2, 2 * reach))]
+    return (middle[0] + middle[1]) / 2
+
+
+def _filled(x: np.ndarray) -> np.ndarray:
+    """NaN replaced by the line between its neighbours, or by the nearest value."""
+    known = np.flatnonzero(~np.isnan(x))
+    return np.interp(np.arange(len(x)), known, x[known])
+
+
+def robust_parts(x: np.ndarray, period: int = 24, days: int = 3) -> tuple[np.ndarray, np.ndarray]:
+    """Trend and seasonal part of evenly spaced values (NaN: missing), never NaN.
+
+    The pattern of a period comes from medians over the same phase of up to
+    ``days`` periods before and after, so it can change over the year.  The trend
+    is the running median of what is left over a period: it follows a lasting
+    change at once and ignores anything shorter than half a period."""
+    n, half = len(x), period // 2
+    if not n or np.isnan(x).all():
+        return np.full(n, np.nan), np.full(n, np.nan)
+    grid = np.full(-(-n // period) * period, np.nan)
+    grid[:n] = x
+    smooth = _filled(_running_medians(grid.reshape(-1, period), days).ravel())
+    weights = np.ones(2 * half + 1)
     if period % 2 == 0:
-        core = F.sum("observed").over(w.rowsBetween(-(half - 1), half - 1))
-        ends = F.lag("observed", half).over(w) + F.lead("observed", half).over(w)
-        trend = (core + 0.5 * ends) / period
-    else:
-        trend = F.avg("observed").over(w.rowsBetween(-half, half))
-    df = df.withColumn("n", n).withColumn("trend", trend)
-    df = df.withColumn("trend", F.when((F.col("pos") >= half) & (F.col("pos") < F.col("n") - half),
-                                       F.col("trend")))
-    df = df.withColumn("phase", (F.col("pos") % period).cast("int"))
-    det = F.col("observed") - F.col("trend")
-    stat = F.percentile(det, 0.5) if robust else F.avg(det)
-    prof = df.groupBy("series_id", "phase").agg(stat.alias("raw"))
-    prof = prof.withColumn("seasonal", F.col("raw") - F.avg("raw").over(by_series())).drop("raw")
-    out = df.join(prof, ["series_id", "phase"], "left")
-    return out.select("series_id", "ts", "observed", "trend", "seasonal",
-                      (F.col("observed") - F.col("trend") - F.col("seasonal")).alias("remainder"))
+        weights[[0, -1]] = 0.5
+    around = np.concatenate([smooth[period - half:period], smooth, smooth[-period:len(smooth) - period + half]])
+    level = np.convolve(around, weights / period, "valid")
+    pattern = _running_medians((smooth - level).reshape(-1, period), days)
+    seasonal = (pattern - pattern.mean(axis=1, keepdims=True)).ravel()[:n]
+    return _filled(_running_medians((x - seasonal)[:, None], half)[:, 0]), seasonal
+
+
+def decompose(load_rows: DataFrame, period: int = 24) -> DataFrame:
+    """Trend / seasonal / remainder of each series (row order, phase = position
+    mod ``period``).  A group holds one series, so at most one row per hour of
+    its history."""
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("ts")
+        x = rows.observed.to_numpy(float)
+        trend, seasonal = robust_parts(x, period)
+        return rows.assign(trend=trend, seasonal=seasonal, remainder=x - trend - seasonal)
+
+    return load_rows.select("series_id", "ts", F.col("load").alias("observed")).groupBy("series_id").applyInPandas(
+        run, "series_id long, ts timestamp, observed double, trend double, seasonal double, remainder double")
+
+
+def repair(hours: DataFrame, least: int = 48, spread: float = 3.0) -> DataFrame:
+    """Hourly rows (series_id, ts, load; no hour left out) with outlying and
+    missing loads replaced by trend + seasonal, so that models train on sound history.
+
+    A load is an outlier when it is further than ``spread`` robust standard
+    deviations from its decomposition.  Series with fewer than ``least`` loads
+    have no rows in the result."""
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("ts")
+        x = rows.load.to_numpy(float)
+        if np.count_nonzero(~np.isnan(x)) < least:
+            return rows.iloc[:0].assign(trend=0.0, seasonal=0.0, status="", repaired_load=0.0)
+        trend, seasonal = robust_parts(x)
+        off = np.abs(x - trend - seasonal)
+        outlier = off > spread * 1.4826 * np.nanmedian(off) + 1e-6 * np.abs(x)
+        status = np.where(np.isnan(x), "missing", np.where(outlier, "outlier", "kept"))
+        return rows.assign(trend=trend, seasonal=seasonal, status=status,
+                           repaired_load=np.where(status == "kept", x, trend + seasonal))
+
+    return hours.select("series_id", "ts", "load").groupBy("series_id").applyInPandas(
+        run, "series_id long, ts timestamp, load double, trend double, seasonal double, status string, repaired_load double")
 
 
 def component_summary(parts: DataFrame) -> DataFrame:

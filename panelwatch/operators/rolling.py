@@ -93,12 +93,12 @@ def ewma_block(alpha: float) -> int:
 
 
 def ewma(df: DataFrame, col: str, alpha: float, out: str = "ewma", *,
-         order=("ts",)) -> DataFrame:
+         order=("ts",), extra: tuple[str, ...] = ()) -> DataFrame:
     """Exponentially weighted mean ``m_0 = x_0``, ``m_i = a x_i + (1-a) m_{i-1}``
     over the rows of each series in order (``col`` must be non-NULL)."""
     beta = 1.0 - alpha
     bsize = ewma_block(alpha)
-    w = series_order(*order)
+    w = series_order(*order, extra=extra)
     i = F.row_number().over(w) - 1
     df = df.withColumn("__i", i)
     blk = F.floor(F.col("__i") / bsize)
@@ -106,7 +106,7 @@ def ewma(df: DataFrame, col: str, alpha: float, out: str = "ewma", *,
     b = F.when(F.col("__i") == 0, F.col(col)).otherwise(F.col(col) * alpha)
     df = (df.withColumn("__blk", blk).withColumn("__off", off)
             .withColumn("__g", F.pow(F.lit(beta), -F.col("__off")) * b))
-    wb = Window.partitionBy("series_id", "__blk").orderBy(*order)
+    wb = Window.partitionBy("series_id", *extra, "__blk").orderBy(*order)
     df = (df.withColumn("__q", F.sum("__g").over(
               wb.rowsBetween(Window.unboundedPreceding, 0)))
             .withColumn("__qend", F.when(
@@ -121,10 +121,10 @@ def ewma(df: DataFrame, col: str, alpha: float, out: str = "ewma", *,
 
 
 def rolling_quantile(df: DataFrame, col: str, q: float, width: int, out: str,
-                     order: str = "ts") -> DataFrame:
+                     order: str = "ts", least: int | None = None, extra: tuple[str, ...] = ()) -> DataFrame:
     """Add ``out``: the ``q`` quantile (linear interpolation between order
     statistics) of ``col`` over the ``width`` rows ending at each row of a
-    series; NULL until ``width`` rows exist.
+    series; NULL until ``least`` (default ``width``) rows exist.
 
     Spark's sliding-frame ``percentile`` re-sorts the whole frame for every
     row (O(n * w log w)); here each series' rows go through one pandas rolling
@@ -137,7 +137,7 @@ def rolling_quantile(df: DataFrame, col: str, q: float, width: int, out: str,
     def per_series(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(order, kind="stable")
         vals = pdf[col].astype(float)
-        pdf[out] = vals.rolling(width, min_periods=width).quantile(q, interpolation="linear")
+        pdf[out] = vals.rolling(width, min_periods=least or width).quantile(q, interpolation="linear")
         return pdf[names]
 
-    return df.groupBy("series_id").applyInPandas(per_series, schema)
+    return df.groupBy("series_id", *extra).applyInPandas(per_series, schema)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from panelwatch.operators import cleaning as C
+from panelwatch.operators import feed
 from panelwatch.plans import inputs as I
 from panelwatch.plans.output import fresh, keep_by_series
 
@@ -48,6 +49,12 @@ def late_row_report(spark: SparkSession, base: str) -> DataFrame:
     return C.late_row_report(I.readings(spark, base))
 
 
+def feed_delay_monitor(spark: SparkSession, base: str) -> DataFrame:
+    """Per source and hour of arrival: how late its readings came, and whether
+    their delay was out of the ordinary for the source."""
+    return feed.delays_by_hour(feed.delay_scores(I.readings(spark, base)))
+
+
 # Reference SQL (DuckDB, tables registered as views under their names).  Each
 # restates what one query returns with plain window/group SQL; the tests
 # compare the Spark plans with them.

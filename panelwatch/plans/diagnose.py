@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelwatch.operators import cleaning as C
 from panelwatch.operators import diagnose as D
 from panelwatch.plans import inputs as I
+from panelwatch.plans.output import fresh, keep_by_series, keep_table
 from panelwatch.session import materialize
 
 
@@ -25,7 +27,23 @@ def partial_autocorrelation(spark: SparkSession, base: str) -> DataFrame:
 
 def seasonal_decomposition(spark: SparkSession, base: str) -> DataFrame:
     """Robust additive decomposition (period 24) of every clean series."""
-    return D.decompose(I.clean_load(spark, base), 24, robust=True)
+    return D.decompose(I.clean_load(spark, base), 24)
+
+
+def history_repair_job(spark: SparkSession, base: str, out: str) -> DataFrame:
+    """Write every series' hourly history with outlying and missing loads
+    replaced, partitioned by series, and how many hours that were; return the
+    history."""
+    rows = keep_by_series(spark, D.repair(C.densify_hourly(I.clean(spark, base))), out, "repaired")
+    keep_table(spark, rows.groupBy("series_id").agg(
+        F.count(F.lit(1)).alias("n_hours"), F.count_if(F.col("status") == "outlier").alias("n_outliers"),
+        F.count_if(F.col("status") == "missing").alias("n_missing")), out, "repairs")
+    return rows
+
+
+def history_repair(spark: SparkSession, base: str) -> DataFrame:
+    """Outlying and missing loads replaced from the robust trend and daily pattern."""
+    return history_repair_job(spark, base, fresh(spark, "history-repair"))
 
 
 def adf_unit_root(spark: SparkSession, base: str) -> DataFrame:
@@ -48,7 +66,7 @@ def diagnostics_of(rows: DataFrame) -> DataFrame:
     the test results (three per series) are stored once because the
     decomposition, the tests and the advice all read them."""
     rows = materialize(rows.select("series_id", "ts", "load"))
-    summary = D.component_summary(D.decompose(rows, 24, robust=True))
+    summary = D.component_summary(D.decompose(rows, 24))
     tests = materialize(D.adf(rows, 24))
     level = tests.where(F.col("variant") == "level").select(
         "series_id", F.col("adf_stat").alias("level_adf_stat"),

@@ -4,6 +4,8 @@ identity and the ADF test against a direct least-squares implementation."""
 import math
 
 import numpy as np
+import pandas as pd
+from pyspark.sql import functions as F
 
 from panelwatch.operators import diagnose as D
 from panelwatch.plans import diagnose as P
@@ -98,3 +100,43 @@ def test_advice_and_bundle(spark, sf001):
     assert set(adv.d.unique()) <= {0, 1} and set(adv.sd.unique()) <= {0, 1}
     bundle = to_pandas(P.seasonality_diagnostics(spark, sf001))
     assert bundle.series_id.is_unique
+
+
+def _days(noise=0.02, n=28):
+    rng = np.random.default_rng(6)
+    day = 100 + 30 * np.sin(np.arange(24) * np.pi / 12) + 10 * (np.arange(24) == 18)
+    return day, np.tile(day, n) * (1 + noise * (2 * rng.random(24 * n) - 1))
+
+
+def test_equal_days_split_into_mean_and_pattern():
+    day, _ = _days()
+    trend, seasonal = D.robust_parts(np.tile(day, 3)[:60])
+    assert np.allclose(trend, day.mean()) and np.allclose(seasonal, np.tile(day - day.mean(), 3)[:60])
+
+
+def test_one_spike_leaves_its_neighbours_alone():
+    day, load = _days()
+    before = D.robust_parts(load)
+    for at in (0, 5, 30, 340, len(load) - 20, len(load) - 1):
+        spiked = load.copy()
+        spiked[at] *= 1000
+        for a, b in zip(before, D.robust_parts(spiked)):
+            assert np.abs(a - b).max() < 0.05 * np.median(load)
+
+
+def test_repair(spark):
+    _, load = _days()
+    load[300:] += 80  # a lasting change of level
+    true = load.copy()
+    load[100], load[150:155], load[500] = 1e6, np.nan, -50.0
+    ts = pd.Timestamp("2024-01-01") + pd.to_timedelta(np.arange(len(load)), unit="h")
+    rows = pd.concat([pd.DataFrame({"series_id": 1, "ts": ts, "load": load}),
+                      pd.DataFrame({"series_id": 2, "ts": ts[:47], "load": 1.0})])
+    hours = spark.createDataFrame(rows).withColumn("load", F.nanvl("load", F.lit(None).cast("double")))
+    got = to_pandas(D.repair(hours)).sort_values("ts").reset_index(drop=True)
+    assert (got.series_id == 1).all() and len(got) == len(load)
+    assert set(got.index[got.status == "missing"]) == set(range(150, 155))
+    outliers = set(got.index[got.status == "outlier"])
+    assert {100, 500} <= outliers and len(outliers) < 10
+    assert np.abs(got.repaired_load - true).max() < 0.2 * np.median(true)
+    assert got.trend.notna().all() and got.seasonal.notna().all()
