@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelwatch.operators import anomaly as A
+from panelwatch.operators import known_then as K
 from panelwatch.operators import metrics as M
 from panelwatch.plans import inputs as I
 from panelwatch.plans.output import fresh, keep_table
@@ -120,7 +121,33 @@ def preferred_forecast_source(spark: SparkSession, base: str) -> DataFrame:
     return M.preferred_source(A.unique_forecasts(I.forecast_log(spark, base)))
 
 
+def issue_time_benchmark(spark: SparkSession, base: str) -> DataFrame:
+    """Logged forecasts by lead time against a naive forecast made only from the
+    readings that had arrived when they were issued."""
+    forecasts = A.attach_actuals(A.unique_forecasts(I.forecast_log(spark, base)), I.clean_load(spark, base))
+    return K.skill_by_lead_time(K.with_known_naive(forecasts.where("y_true IS NOT NULL"), I.readings(spark, base)))
+
+
 # Reference SQL (DuckDB) restating the score queries.
+ISSUE_TIME_BENCHMARK_SQL = """
+WITH r AS (SELECT DISTINCT series_id, date_trunc('hour', timezone('UTC', ts)) AS hour, received_at, revision, reading_id,
+                  CASE WHEN NOT isnan(load) THEN load END AS load FROM meter_readings),
+f AS (SELECT DISTINCT forecast_id, series_id, model, horizon, timezone('UTC', ts) AS ts, issued_at, yhat FROM forecast_log),
+truth AS (SELECT series_id, hour, arg_max(struct_pack(load := load), (revision, received_at, reading_id)).load AS y_true
+          FROM r GROUP BY ALL),
+day AS (SELECT f.forecast_id, r.hour, arg_max(struct_pack(load := r.load), (r.revision, r.received_at, r.reading_id)).load AS load
+        FROM f JOIN r ON r.series_id = f.series_id AND r.hour < f.ts AND r.received_at <= f.issued_at
+                     AND hour(r.hour) = hour(f.ts) AND date_trunc('hour', f.ts) = f.ts
+        GROUP BY ALL),
+naive AS (SELECT forecast_id, arg_max(load, hour) AS naive FROM day WHERE load IS NOT NULL GROUP BY ALL)
+SELECT series_id, model, horizon, count(*) AS n_forecasts, avg(abs(y_true - yhat)) AS model_mae,
+       avg(abs(y_true - naive)) AS naive_mae,
+       CASE WHEN avg(abs(y_true - naive)) <> 0 THEN 1 - avg(abs(y_true - yhat)) / avg(abs(y_true - naive)) END AS skill
+FROM f JOIN naive USING (forecast_id) JOIN truth USING (series_id)
+WHERE truth.hour = f.ts AND y_true IS NOT NULL AND yhat IS NOT NULL AND NOT isnan(yhat)
+GROUP BY ALL
+"""
+
 SCORE_CTE = SPLIT_CTE + """,
 sc AS (
   SELECT series_id,

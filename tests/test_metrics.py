@@ -1,7 +1,10 @@
 """Scoring and monitoring queries against DuckDB formulations."""
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
+from panelwatch.operators.known_then import known_loads
 from panelwatch.plans import metrics as P
 from panelwatch.sources import read_table
 from tests.conftest import check_against_sql, to_pandas
@@ -49,3 +52,18 @@ def test_kpi_day_of_a_series_without_loads(spark, sf001, tmp_path):
     row = P.dashboard_kpis(spark, str(tmp_path)).where("series_id = 7").first()
     assert row.as_of == silent.agg(F.to_date(F.max("ts"))).first()[0]
     assert row.kpi_mase is None and row.anomaly_hours == 0
+
+
+def test_naive_forecasts_from_what_was_known(spark, odd):
+    check_against_sql(P.issue_time_benchmark(spark, odd), odd, P.ISSUE_TIME_BENCHMARK_SQL,
+                      ["series_id", "model", "horizon"], rel=1e-9)
+
+
+def test_late_readings_never_change_a_naive_forecast():
+    known = pd.DataFrame([(1, 10, 0, 1, 5.0), (3, 30, 0, 2, 7.0), (3, 50, 1, 3, 8.0), (4, 40, 0, 4, np.nan)],
+                         columns=["day", "received", "revision", "reading_id", "load"])
+    # forecasts of day 5: before anything arrived, and as readings and a revision came in
+    got = known_loads(known, np.full(6, 5), np.array([9, 10, 30, 45, 50, 99]))
+    assert np.array_equal(got, [np.nan, 5, 7, 7, 8, 8], equal_nan=True)
+    assert np.isnan(known_loads(known, np.array([1, 0]), np.array([99, 99]))).all()
+    assert np.isnan(known_loads(known[:0], np.array([5]), np.array([99]))).all()
