@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from panelwatch.functions import by_series
 from panelwatch.operators import direct as D
 from panelwatch.operators import metrics as M
+from panelwatch.operators import pooled
 from panelwatch.operators import sarima as A
 from panelwatch.operators import splits as S
 from panelwatch.operators.forecast import pool_tail
 from panelwatch.plans import inputs as I
 from panelwatch.plans.forecast import order_grid_of
+from panelwatch.plans.output import fresh, keep_by_series
 from panelwatch.plans.splits import split_rows
 from panelwatch.session import materialize
 
@@ -71,3 +73,15 @@ def direct_forecast_scores(spark: SparkSession, base: str) -> DataFrame:
         out = out.join(scores.select("series_id", *[F.col(m).alias(f"{name}_{m}") for m in metrics]), "series_id", "left")
     return out.fillna(0, ["direct_n", "sarima_n"]).select(
         "series_id", "n_origins", "n_steps", "naive_mase", *[f"{n}_{m}" for n in ("direct", "sarima") for m in metrics])
+
+
+def pooled_forecast_job(spark: SparkSession, base: str, out: str) -> DataFrame:
+    """Write the forecasts of the panel's common model per series, origin and
+    hour; return each series' scores and next day."""
+    steps = pooled.pooled_steps(materialize(I.clean_load(spark, base).select("series_id", "ts", "load")))
+    return pooled.pooled_scores(keep_by_series(spark, steps, out, "steps"))
+
+
+def pooled_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """One model for all series, scored on later days, and every series' next 24 hours."""
+    return pooled_forecast_job(spark, base, fresh(spark, "pooled-forecast"))
