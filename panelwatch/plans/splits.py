@@ -17,13 +17,13 @@ from panelwatch.sources import read_table
 
 def split_rows(spark: SparkSession, base: str) -> DataFrame:
     """Clean rows with load, ranked and labelled train / dev / test."""
-    return S.split_positions(I.clean_load(spark, base))
+    return S.split_positions(I.whole_series(spark, base))
 
 
 def chrono_split_job(spark: SparkSession, base: str, out: str) -> DataFrame:
     """Write the split table partitioned by series and split; return it."""
     rows = split_rows(spark, base).select("series_id", "ts", "load", "split")
-    return keep_by_series(spark, rows, out, "splits", "split")
+    return keep_by_series(spark, rows, out, "splits", "split", rows=I.readings(spark, base).count())
 
 
 def chrono_split(spark: SparkSession, base: str) -> DataFrame:
