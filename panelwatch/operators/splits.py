@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from panelwatch.functions import by_series, series_order
 from panelwatch.operators.rolling import trailing_moments
+from panelwatch.session import dealt_by_size
 
 SPLITS = ("dev", "test")
 
@@ -149,13 +150,14 @@ def expanding_pool_moments(split_rows: DataFrame, plan=None, warmup: int = 1440)
 
 
 def rolling_pool_moments(updates: DataFrame, clean_load: DataFrame,
-                         window: int = 2160) -> DataFrame:
+                         window: int = 2160, rows: int = 0) -> DataFrame:
     """Size, start, mean and sample std of the last ``window`` clean rows at
     or before each update (as-of by time, current hour included).
 
     Every clean row gets the moments of its trailing window, put together without
     subtraction; each update then picks those of its as-of row from a
-    time-ordered union of readings and updates (no range join).
+    time-ordered union of readings and updates (no range join).  ``rows``, the
+    size of a large table, keeps the tasks small.
     """
     w = series_order()
     c = trailing_moments(clean_load.select("series_id", "ts", "load"), "load", window)
@@ -163,6 +165,7 @@ def rolling_pool_moments(updates: DataFrame, clean_load: DataFrame,
     cols = ["m_n", "m_mean", "m_std", "m_start"]
     facts = c.select("series_id", "ts", F.lit(None).cast("long").alias("update_id"), F.struct(*cols).alias("m"))
     u = facts.unionByName(updates.select("series_id", "ts", "update_id", F.lit(None).cast(facts.schema["m"].dataType).alias("m")))
+    u = dealt_by_size(u, rows, "series_id")
     asof = Window.partitionBy("series_id").orderBy("ts", F.asc_nulls_first("update_id"))
     u = u.withColumn("m", F.last("m", ignorenulls=True).over(asof.rowsBetween(Window.unboundedPreceding, 0)))
     return u.where("update_id IS NOT NULL").select(

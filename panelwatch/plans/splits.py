@@ -50,7 +50,7 @@ def expanding_pool_moments(spark: SparkSession, base: str) -> DataFrame:
 
 def rolling_pool_moments(spark: SparkSession, base: str) -> DataFrame:
     updates = read_table(spark, base, "model_updates")
-    return S.rolling_pool_moments(updates, I.clean_load(spark, base))
+    return S.rolling_pool_moments(updates, I.whole_series(spark, base), rows=I.readings(spark, base).count())
 
 
 def retrain_schedule(spark: SparkSession, base: str) -> DataFrame:

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelwatch import session
+from panelwatch.operators import splits as S
 from panelwatch.plans import splits as P
 
 SERIES, HOURS = 60, 100
@@ -30,3 +31,10 @@ def largest_task(df) -> int:
 def test_split_rows(spark, feed_folder):
     rows = P.split_rows(spark, feed_folder)
     assert rows.count() == SERIES * HOURS and largest_task(rows) < 1500
+
+
+def test_rolling_pools(spark, feed_folder):
+    rows = P.I.whole_series(spark, feed_folder)
+    updates = rows.select((F.col("series_id") * HOURS + F.hour("ts")).alias("update_id"), "series_id", "ts")
+    got = S.rolling_pool_moments(updates, rows, rows=SERIES * HOURS)
+    assert got.count() == SERIES * HOURS and largest_task(got) < 1500
