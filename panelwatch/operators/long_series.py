@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelwatch.functions import series_order
-from panelwatch.session import materialize
+from panelwatch.session import dealt_by_size, materialize, tasks_for
 
 #: Rows of a block, besides those it repeats: about seven years of hours.
 BLOCK_ROWS = 65536
@@ -28,18 +28,22 @@ def in_blocks(df: DataFrame, order: tuple[str, ...], before: int, rows: int = BL
     ranges' row counts are added up along a series."""
     if before > rows:
         raise ValueError("a block must hold the rows that the next one repeats")
-    spread = materialize(df.repartitionByRange("series_id", *order).withColumn("__range", F.spark_partition_id()))
+    stored = materialize(df)
+    total = stored.count()
+    ranges = max(tasks_for(total), df.sparkSession.sparkContext.defaultParallelism)
+    spread = materialize(stored.repartitionByRange(ranges, "series_id", *order).withColumn("__range", F.spark_partition_id()))
     counts = spread.groupBy(F.col("series_id").alias("__id"), F.col("__range").alias("__r")).agg(F.count(F.lit(1)).alias("n"))
     earlier = F.sum("n").over(Window.partitionBy("__id").orderBy("__r")) - F.col("n")
     starts = counts.select("__id", "__r", earlier.alias("__start"))
     row = F.row_number().over(series_order(*order, extra=("__range",))) - 1
-    numbered = (spread.withColumn("__row", row)
+    numbered = (dealt_by_size(spread, total, "series_id", "__range").withColumn("__row", row)
                 .join(starts, F.col("series_id").eqNullSafe(F.col("__id")) & (F.col("__range") == F.col("__r")))
                 .withColumn("position", F.col("__start") + F.col("__row")))
     own = F.floor(F.col("position") / rows)
     blocks = F.when(F.col("position") % rows >= rows - before, F.array(own, own + 1)).otherwise(F.array(own))
-    return (numbered.withColumn("block", F.explode(blocks)).withColumn("repeated", F.col("block") != own)
-            .drop("__range", "__id", "__r", "__start", "__row"))
+    cut = (numbered.withColumn("block", F.explode(blocks)).withColumn("repeated", F.col("block") != own)
+           .drop("__range", "__id", "__r", "__start", "__row"))
+    return dealt_by_size(cut, 2 * total, "series_id", "block")  # as some tasks get several blocks
 
 
 def cusum_of_blocks(blocks: DataFrame, col: str, k: float = 0.5) -> DataFrame:

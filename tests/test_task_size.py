@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelwatch import session
+from panelwatch.operators import long_series
 from panelwatch.operators import splits as S
 from panelwatch.plans import splits as P
 
@@ -38,3 +39,9 @@ def test_rolling_pools(spark, feed_folder):
     updates = rows.select((F.col("series_id") * HOURS + F.hour("ts")).alias("update_id"), "series_id", "ts")
     got = S.rolling_pool_moments(updates, rows, rows=SERIES * HOURS)
     assert got.count() == SERIES * HOURS and largest_task(got) < 1500
+
+
+def test_blocks_of_a_long_series(spark, feed_folder):
+    rows = P.I.clean_load(spark, feed_folder).withColumn("series_id", F.lit(1))
+    cut = long_series.in_blocks(rows.select("series_id", "ts", "zone_code", F.monotonically_increasing_id().alias("i")), ("ts", "i"), 10, 100)
+    assert cut.where("NOT repeated").count() == SERIES * HOURS and largest_task(cut) < 1500
