@@ -12,6 +12,7 @@ from panelwatch.functions import clean_token, hour_of, hours_between
 from panelwatch.operators.anomaly import residual_zscore_of
 from panelwatch.operators.long_series import BLOCK_ROWS, cusum_of_blocks, in_blocks
 from panelwatch.operators.rolling import ewma, ewma_block
+from panelwatch.session import dealt_by_size
 
 
 def delay_scores(readings: DataFrame, window: int = 336, min_periods: int = 168, alpha: float = 0.1,
@@ -19,8 +20,9 @@ def delay_scores(readings: DataFrame, window: int = 336, min_periods: int = 168,
     """Every reading once, in order of arrival within its source, with its delay
     in hours after its hour closed, the delay's z-score, CUSUM and EWMA."""
     delay = hours_between("received_at", hour_of("ts") + F.expr("INTERVAL 1 HOUR"))
-    arrivals = readings.dropDuplicates(["reading_id"]).select(
-        clean_token("source").alias("series_id"), "received_at", "reading_id", delay.alias("residual"))
+    arrivals = dealt_by_size(readings.select(
+        clean_token("source").alias("series_id"), "received_at", "reading_id", delay.alias("residual")), readings.count(), "reading_id")
+    arrivals = arrivals.dropDuplicates(["reading_id"])
     # the smoothed delay has forgotten its start after ``ewma_block`` rows
     blocks = in_blocks(arrivals, ("received_at", "reading_id"), max(window, ewma_block(alpha)), rows)
     inside = {"order": ("position",), "extra": ("block",)}

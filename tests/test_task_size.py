@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelwatch import session
-from panelwatch.operators import long_series
+from panelwatch.operators import feed, long_series
 from panelwatch.operators import splits as S
 from panelwatch.plans import splits as P
 
@@ -45,3 +45,9 @@ def test_blocks_of_a_long_series(spark, feed_folder):
     rows = P.I.clean_load(spark, feed_folder).withColumn("series_id", F.lit(1))
     cut = long_series.in_blocks(rows.select("series_id", "ts", "zone_code", F.monotonically_increasing_id().alias("i")), ("ts", "i"), 10, 100)
     assert cut.where("NOT repeated").count() == SERIES * HOURS and largest_task(cut) < 1500
+
+
+def test_delays_of_one_source(spark, feed_folder):
+    scores = feed.delay_scores(P.I.readings(spark, feed_folder), window=20, min_periods=5, rows=400)
+    assert scores.toPandas().reading_id.nunique() == SERIES * HOURS
+    assert largest_task(scores) < 3000
