@@ -19,11 +19,16 @@ from panelwatch.functions import hour_of
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+#: Room for the days of one clock hour, so that all hours of a series share one ascending number.
+DAYS = 1 << 32
+
+
 def known_loads(known: pd.DataFrame, day: np.ndarray, issued: np.ndarray) -> np.ndarray:
     """For each forecast of ``day``, the load of the latest earlier day whose best
     reading received by ``issued`` has one; NaN if there is none.
 
-    ``known`` holds readings (day, received, revision, reading_id, load) of one clock hour."""
+    ``known`` holds readings (day, received, revision, reading_id, load) of one series.  Days are
+    numbered within their clock hour, which counts ``DAYS``, and never looked for in another one."""
     known = known.sort_values(["revision", "received", "reading_id"]).reset_index(drop=True)
     loads = known.load.to_numpy(float)
     arrivals = known.assign(best=known.index).sort_values(["day", "received", "best"])
@@ -31,12 +36,17 @@ def known_loads(known: pd.DataFrame, day: np.ndarray, issued: np.ndarray) -> np.
     moments = np.unique(arrivals.received)
     span = len(moments) + 1
     days = arrivals.day.to_numpy()
-    keys = days * span + np.searchsorted(moments, arrivals.received) + 1
+    numbers, place = np.unique(days, return_inverse=True)
+    keys = place * span + np.searchsorted(moments, arrivals.received) + 1
     seen = np.searchsorted(moments, issued, side="right")
     found, back, open_ = np.full(len(day), np.nan), day - 1, np.arange(len(day))
     while len(open_):
-        at = np.searchsorted(keys, back[open_] * span + seen[open_], side="right") - 1
-        open_, at = open_[at >= 0], at[at >= 0]
+        # the last arrival by then for that day or, where it had none, for an earlier day
+        place = np.searchsorted(numbers, back[open_], side="right") - 1
+        at = np.searchsorted(keys, place * span + seen[open_], side="right") - 1
+        there = (place >= 0) & (at >= 0)
+        there[there] = days[at[there]] // DAYS == day[open_[there]] // DAYS
+        open_, at = open_[there], at[there]
         here = days[at] == back[open_]
         found[open_[here]] = loads[best[at[here]]]
         back[open_] = np.where(here, back[open_] - 1, days[at])  # days without a known reading are skipped
@@ -46,25 +56,23 @@ def known_loads(known: pd.DataFrame, day: np.ndarray, issued: np.ndarray) -> np.
 
 def with_known_naive(forecasts: DataFrame, readings: DataFrame) -> DataFrame:
     """``forecasts`` (series_id, model, horizon, ts, issued_at, yhat, y_true) with
-    ``naive``.  A group is one clock hour of one series, so a hot series spreads
-    over 24 groups, each with one day's readings a row."""
+    ``naive``.  A group is one series, with a reading an hour and its revisions."""
     day_length = 24 * 3600
 
     def placed(df: DataFrame, stamp) -> DataFrame:
-        return (df.withColumn("clock", F.pmod(F.unix_seconds(stamp), F.lit(day_length)))
-                .withColumn("day", F.floor(F.unix_seconds(stamp) / day_length)))
+        clock = F.pmod(F.unix_seconds(stamp), F.lit(day_length))
+        return df.withColumn("day", (clock * 2 + 1) * F.lit(DAYS // 2) + F.floor(F.unix_seconds(stamp) / day_length))
 
     asked = placed(forecasts, F.col("ts")).withColumn("issued", F.unix_micros("issued_at")).select(
-        "series_id", "clock", "day", "issued", "model", "horizon", "y_true", "yhat")
+        "series_id", "day", "issued", "model", "horizon", "y_true", "yhat")
     known = placed(readings, hour_of("ts")).select(
-        "series_id", "clock", "day", F.unix_micros("received_at").alias("received"), "revision", "reading_id", "load")
+        "series_id", "day", F.unix_micros("received_at").alias("received"), "revision", "reading_id", "load")
 
     def run(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         naive = known_loads(right, left.day.to_numpy(), left.issued.to_numpy())
         return left[["series_id", "model", "horizon", "y_true", "yhat"]].assign(naive=naive)
 
-    key = ["series_id", "clock"]
-    return asked.groupBy(*key).cogroup(known.groupBy(*key)).applyInPandas(
+    return asked.groupBy("series_id").cogroup(known.groupBy("series_id")).applyInPandas(
         run, "series_id long, model string, horizon int, y_true double, yhat double, naive double")
 
 

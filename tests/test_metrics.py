@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from panelwatch.operators.known_then import known_loads
+from panelwatch.operators.known_then import DAYS, known_loads
 from panelwatch.plans import metrics as P
 from panelwatch.sources import read_table
 from tests.conftest import check_against_sql, to_pandas
@@ -67,3 +67,11 @@ def test_late_readings_never_change_a_naive_forecast():
     assert np.array_equal(got, [np.nan, 5, 7, 7, 8, 8], equal_nan=True)
     assert np.isnan(known_loads(known, np.array([1, 0]), np.array([99, 99]))).all()
     assert np.isnan(known_loads(known[:0], np.array([5]), np.array([99]))).all()
+
+
+def test_clock_hours_of_one_series_stay_apart():
+    # made-up readings: hour 0 has day 3, hour 1 has days 1 and 4, each received on the day after
+    days = np.array([3, DAYS + 1, DAYS + 4])
+    known = pd.DataFrame({"day": days, "received": [4, 2, 5], "revision": 0, "reading_id": [1, 2, 3], "load": [30.0, 110.0, 140.0]})
+    got = known_loads(known, np.array([5, 3, DAYS + 5, DAYS + 5, DAYS + 1]), np.array([9, 9, 9, 4, 9]))
+    assert np.array_equal(got, [30, np.nan, 140, 110, np.nan], equal_nan=True)
