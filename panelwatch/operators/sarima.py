@@ -9,6 +9,8 @@ models start from the smaller ones they contain, hence never fit worse.
 Dividing by a polynomial in ``B`` looks like a loop over time.  It isn't one here:
 ``1 / P(B) = P(-B) / Q(B^2)``, and after a few such steps ``Q`` reaches back beyond
 the first value or has vanished, so a division is a dozen sums of shifted series.
+Over single hours it is faster still to cut the series into short blocks, divide them all by one
+matrix product and add what a block owes to the last two values before it.
 
 One series has at most one load an hour, which bounds what a task holds.
 """
@@ -45,6 +47,11 @@ SMALL_GRID = list(product((0, 1), repeat=4))
 REFIT_GRID = [(0, 0, 0, 1), (1, 0, 0, 1), (0, 1, 0, 1), (1, 1, 0, 1), (1, 1, 1, 1)]
 
 
+#: Values of a block in a division, and where its matrix finds the echo of each value in each later one.
+BLOCK = 32
+ECHO = np.where(np.triu(np.ones((BLOCK, BLOCK), bool)), np.arange(BLOCK) - np.arange(BLOCK)[:, None], BLOCK + 1)
+
+
 def times(x: np.ndarray, c: np.ndarray | tuple[float, ...], lag: int = 1) -> np.ndarray:
     """``x`` times 1 + c1 B^lag + c2 B^2lag, along the last axis."""
     out = x.copy()
@@ -57,17 +64,32 @@ def times(x: np.ndarray, c: np.ndarray | tuple[float, ...], lag: int = 1) -> np.
 def over(x: np.ndarray, c: np.ndarray | tuple[float, ...], lag: int = 1) -> np.ndarray:
     """``x`` divided by 1 + c1 B^lag + c2 B^2lag, along the last axis."""
     a, b = (*map(float, c), 0.0, 0.0)[:2]
-    while lag < x.shape[-1] and max(abs(a), abs(b)) > 1e-13:
-        x = times(x, (-a, b), lag)
-        a, b, lag = 2 * b - a * a, b * b, 2 * lag
-    return x
-
-
-def late(x: np.ndarray, lag: int) -> np.ndarray:
-    """``x`` moved ``lag`` places back, after zeros."""
-    out = np.zeros_like(x)
-    out[..., lag:] = x[..., :-lag]
-    return out
+    n = x.shape[-1]
+    if lag > 1 or n < 8 * BLOCK:
+        while lag < n and max(abs(a), abs(b)) > 1e-13:
+            x = times(x, (-a, b), lag)
+            a, b, lag = 2 * b - a * a, b * b, 2 * lag
+        return x
+    echo = [0.0, 1.0]  # what a single 1 turns into
+    for _ in range(BLOCK):
+        echo.append(-a * echo[-1] - b * echo[-2])
+    echo = np.array(echo[1:] + [0.0])
+    blocks = np.zeros((*x.shape[:-1], -(-n // BLOCK) * BLOCK))
+    blocks[..., :n] = x
+    out = (blocks.reshape(-1, BLOCK) @ echo.take(ECHO)).reshape(*x.shape[:-1], -1, BLOCK)
+    carry = np.stack([echo[1:-1], -b * echo[:-2]])
+    ends, pass_on, back = np.ascontiguousarray(out[..., :-3:-1]), np.ascontiguousarray(carry[:, :-3:-1]), 1
+    while back < out.shape[-2] and max(map(abs, pass_on.ravel().tolist())) > 1e-17:
+        ends[..., back:, :] += ends[..., :-back, :] @ pass_on
+        pass_on, back = pass_on @ pass_on, 2 * back
+    out[..., 1:, :] += ends[..., :-1, :] @ carry
+    return out.reshape(*x.shape[:-1], -1)[..., :n]
+
+
+def parts(order: tuple[int, int, int, int], beta: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Coefficients ar, ma, seasonal ar, seasonal ma and of regressors."""
+    p, q, P, Q = order
+    return beta[:p], beta[p:p + q], beta[p + q:p + q + P], beta[p + q + P:p + q + P + Q], beta[p + q + P + Q:]
 
 
 def difference(y: np.ndarray, d: int, sd: int, s: int = PERIOD) -> np.ndarray:
@@ -132,29 +154,36 @@ class Differenced:
         self.w, self.spread = w / spread, spread
         self.fits: dict[tuple[int, int, int, int], Fit] = {}
 
-    def innovations(self, order: tuple[int, int, int, int], beta: np.ndarray, slopes: bool) -> np.ndarray:
-        """Row 0: the innovations; with ``slopes`` one more row for each coefficient."""
-        ar, ma, sar, sma, reg = np.split(beta, np.cumsum(order))
-        all_ = np.vstack([self.w - reg @ self.x, self.x]) if slopes and len(self.x) else (self.w - reg @ self.x)[None]
-        passed = over(over(all_, sma, self.s), ma)
-        half = times(passed, -ar)
-        e = times(half, -sar, self.s)
-        if not slopes:
-            return e
-        rows = [e[0]]
-        if len(ar):
-            u = times(passed[0], -sar, self.s)
-            rows += [-late(u, j + 1) for j in range(len(ar))]
-        if len(ma):
-            u = over(e[0], ma)
-            rows += [-late(u, j + 1) for j in range(len(ma))]
-        rows += [-late(half[0], self.s)] * len(sar) + ([-late(over(e[0], sma, self.s), self.s)] if len(sma) else [])
-        return np.stack(rows + [-r for r in e[1:]])
+    def _passed(self, v: np.ndarray, order: tuple[int, int, int, int], beta: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """``v`` after the moving-average part, then the autoregressive one, then the seasonal autoregressive one."""
+        ar, ma, sar, sma, _ = parts(order, beta)
+        passed = over(over(v, sma, self.s), ma)
+        half = times(passed, -ar) if len(ar) else passed
+        return passed, half, times(half, -sar, self.s) if len(sar) else half
+
+    def innovations(self, order: tuple[int, int, int, int], beta: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The innovations, last, and the steps on the way to them."""
+        return self._passed(self.w - beta[sum(order):] @ self.x if len(self.x) else self.w, order, beta)
+
+    def slopes(self, order: tuple[int, int, int, int], beta: np.ndarray, way: tuple[np.ndarray, np.ndarray, np.ndarray]) -> np.ndarray:
+        """How the innovations found by ``way`` change with each coefficient, a row each."""
+        ar, ma, sar, sma, _ = parts(order, beta)
+        (passed, half, e), s, out, row = way, self.s, np.zeros((len(beta), self.n)), 0
+        rows = [(times(passed, -sar, s), range(1, len(ar) + 1))] if len(ar) else []
+        rows += [(over(e, ma), range(1, len(ma) + 1))] if len(ma) else []
+        rows += [(half, [s])] * len(sar) + ([(over(e, sma, s), [s])] if len(sma) else [])
+        for u, lags in rows:
+            for lag in lags:
+                np.negative(u[:-lag], out=out[row, lag:])
+                row += 1
+        if len(self.x):
+            np.negative(self._passed(self.x, order, beta)[-1], out=out[row:])
+        return out
 
     def _allowed(self, order: tuple[int, int, int, int], beta: np.ndarray) -> bool:
-        ar, ma, sar, sma, _ = np.split(beta, np.cumsum(order))
-        return (_stable(-ar, AR_ROOT) and _stable(ma, MA_ROOT) and (np.abs(sar) < AR_ROOT).all()
-                and (np.abs(sma) < SEASONAL_MA_ROOT).all())
+        ar, ma, sar, sma, _ = parts(order, beta)
+        return (_stable(-ar, AR_ROOT) and _stable(ma, MA_ROOT) and all(abs(c) < AR_ROOT for c in sar)
+                and all(abs(c) < SEASONAL_MA_ROOT for c in sma))
 
     def start(self, order: tuple[int, int, int, int]) -> np.ndarray:
         """Coefficients of the best fitted model that ``order`` contains, with 0 for the others."""
@@ -177,22 +206,22 @@ class Differenced:
         beta = self.start(order)
         if start is not None:
             beta[:len(start)] = start
-        e = self.innovations(order, beta, True)
-        squares = float(e[0] @ e[0])
+        way = self.innovations(order, beta)
+        squares = float(way[-1] @ way[-1])
         for _ in range(STEPS if k else 0):
-            j = e[1:]
-            normal = j @ j.T
-            step = -np.linalg.lstsq(normal + 1e-9 * np.trace(normal) / k * np.eye(k), j @ e[0], rcond=None)[0]
+            j = self.slopes(order, beta, way)
+            normal = j @ j.copy().T  # far faster than the product of one array with itself
+            step = -np.linalg.lstsq(normal + 1e-9 * np.trace(normal) / k * np.eye(k), j @ way[-1], rcond=None)[0]
             for _ in range(12):  # shorter until the squares fall
                 if self._allowed(order, beta + step):
-                    after = float((self.innovations(order, beta + step, False)[0] ** 2).sum())
+                    tried = self.innovations(order, beta + step)
+                    after = float(tried[-1] @ tried[-1])
                     if after < squares:
                         break
                 step = step / 2
             else:
                 break
-            beta, gain, squares = beta + step, squares - after, after
-            e = self.innovations(order, beta, True)
+            beta, way, gain, squares = beta + step, tried, squares - after, after
             if gain < enough * squares:
                 break
         else:
@@ -202,8 +231,8 @@ class Differenced:
             raise FitError("the model leaves nothing unexplained")
         reg = beta.copy()
         reg[sum(order):] *= self.spread
-        found = Fit(order, reg, squares * self.spread ** 2, self.n, e[0] * self.spread)
-        self.fits[order] = Fit(order, beta, squares, self.n, e[0])
+        found = Fit(order, reg, squares * self.spread ** 2, self.n, way[-1] * self.spread)
+        self.fits[order] = Fit(order, beta, squares, self.n, way[-1])
         return found
 
 
@@ -349,12 +378,13 @@ def calendar(hours: np.ndarray) -> np.ndarray:
     return np.concatenate([hour == np.arange(1, 24)[:, None], day == np.arange(1, 7)[:, None]]).astype(float)
 
 
-def _with_calendar(y: np.ndarray, x: np.ndarray, known: int, order: tuple[int, int, int, int], start: np.ndarray | None,
+def _with_calendar(y: np.ndarray, x: np.ndarray, moved: np.ndarray, known: int, order: tuple[int, int, int, int], start: np.ndarray | None,
                    d: int, steps: int, s: int) -> tuple[Fit, list[np.ndarray]]:
-    """Model of the first ``known`` values of ``y`` on the regressors ``x``, and
+    """Model of the first ``known`` values of ``y`` on the regressors ``x``, differenced ``moved``, and
     the ``steps`` values after them.  Regressors that differencing turns to zero drop out."""
-    moved = difference(x[:, :known], d, 1, s)
-    x, moved = x[moved.any(1)], moved[moved.any(1)]
+    moved = moved[:, :max(known - s - d, 0)]
+    used = moved.any(1)
+    x, moved = x[used, :known + steps], moved[used]
     fit = Differenced(difference(y[:known], d, 1, s), moved, s).fit(order, start, ROUGHLY)
     part = fit.beta[sum(order):] @ x if len(x) else np.zeros(known + steps)
     return fit, [v + part[known:known + steps] for v in forecast(fit, y[:known] - part[:known], d, 1, steps, s)]
@@ -382,12 +412,14 @@ def forecast_at_origins(rows: DataFrame, orders: DataFrame, by_hour: bool = Fals
             x = calendar(clock)
         else:
             x = np.zeros((0, len(y) + s * 8))
+        moved = difference(x, d, 1, s)
+        moved, x = moved[moved.any(1)], x[moved.any(1)]
         for i in np.flatnonzero(rows.H.notna()):
             at = slice(i, i + int(rows.H[i]))
             steps = np.arange(int(rows.H[i])) if by_hour else places[at] - places[i]
             ts = rows.ts[i] + pd.to_timedelta(steps, "h") if by_hour else rows.ts[at].to_numpy()
             try:
-                fit, path = _with_calendar(y, x, places[i], order, start, d, int(steps[-1]) + 1, s)
+                fit, path = _with_calendar(y, x, moved, places[i], order, start, d, int(steps[-1]) + 1, s)
                 start, path = fit.beta[:sum(order)], [v[steps] for v in path]
             except FitError:
                 path = [np.full(len(steps), np.nan)] * 3

@@ -36,11 +36,12 @@ COEFFICIENT = st.floats(-0.45, 0.45)
 def test_innovations_and_slopes(order, beta, n):
     beta, w = np.array(beta[:sum(order)]), np.random.default_rng(n).normal(size=n)
     model = A.Differenced(w, s=5)
-    got = model.innovations(order, beta, True)
+    way = model.innovations(order, beta)
+    got = [way[-1], *model.slopes(order, beta, way)]
     assert np.allclose(got[0] * model.spread, plain_innovations(w, order, beta, 5))
     for k in range(len(beta)):
         step = np.eye(len(beta))[k] * 1e-6
-        slope = (model.innovations(order, beta + step, False)[0] - model.innovations(order, beta - step, False)[0]) / 2e-6
+        slope = (model.innovations(order, beta + step)[-1] - model.innovations(order, beta - step)[-1]) / 2e-6
         assert np.allclose(got[k + 1], slope, atol=1e-5)
 
 
@@ -67,6 +68,25 @@ def test_fit_finds_the_model():
         assert (plain_innovations(w[:600], fit.order, fit.beta + step, 24) ** 2).sum() > least * (1 - 1e-6)
 
 
+def test_long_series_are_divided_in_blocks():
+    x = np.random.default_rng(2).normal(size=(2, 1001))
+    for c in ((0.5, 0.2), (-0.99,), (-1.9, 0.95)):
+        a, b = (*c, 0.0)[:2]
+        want = np.zeros((2, 1003))
+        for t in range(1001):
+            want[:, t + 2] = x[:, t] - a * want[:, t + 1] - b * want[:, t]
+        assert np.allclose(A.over(x, c), want[:, 2:], atol=1e-9)
+
+
+def test_slopes_are_found_once_a_step(monkeypatch):
+    """A refit that starts from its own result needs one step, hence one set of slopes."""
+    model, calls, slopes = A.Differenced(A.difference(made_up_loads(2000), 0, 1)), [], A.Differenced.slopes
+    start = model.fit((1, 0, 0, 1)).beta
+    monkeypatch.setattr(A.Differenced, "slopes", lambda self, *a: calls.append(1) or slopes(self, *a))
+    model.fit((1, 0, 0, 1), start, A.ROUGHLY)
+    assert len(calls) == 1
+
+
 def test_forecast_continues_the_recursion():
     y = made_up_loads(900)
     for d in (0, 1):
