@@ -378,11 +378,11 @@ def calendar(hours: np.ndarray) -> np.ndarray:
     return np.concatenate([hour == np.arange(1, 24)[:, None], day == np.arange(1, 7)[:, None]]).astype(float)
 
 
-def _with_calendar(y: np.ndarray, x: np.ndarray, moved: np.ndarray, known: int, order: tuple[int, int, int, int], start: np.ndarray | None,
-                   d: int, steps: int, s: int) -> tuple[Fit, list[np.ndarray]]:
-    """Model of the first ``known`` values of ``y`` on the regressors ``x``, differenced ``moved``, and
+def _with_calendar(y: np.ndarray, x: np.ndarray, known: int, order: tuple[int, int, int, int], start: np.ndarray | None,
+                   d: int, steps: int, s: int, moved: np.ndarray | None = None) -> tuple[Fit, list[np.ndarray]]:
+    """Model of the first ``known`` values of ``y`` on the regressors ``x`` (``moved`` once differenced), and
     the ``steps`` values after them.  Regressors that differencing turns to zero drop out."""
-    moved = moved[:, :max(known - s - d, 0)]
+    moved = (difference(x, d, 1, s) if moved is None else moved)[:, :max(known - s - d, 0)]
     used = moved.any(1)
     x, moved = x[used, :known + steps], moved[used]
     fit = Differenced(difference(y[:known], d, 1, s), moved, s).fit(order, start, ROUGHLY)
@@ -419,7 +419,7 @@ def forecast_at_origins(rows: DataFrame, orders: DataFrame, by_hour: bool = Fals
             steps = np.arange(int(rows.H[i])) if by_hour else places[at] - places[i]
             ts = rows.ts[i] + pd.to_timedelta(steps, "h") if by_hour else rows.ts[at].to_numpy()
             try:
-                fit, path = _with_calendar(y, x, moved, places[i], order, start, d, int(steps[-1]) + 1, s)
+                fit, path = _with_calendar(y, x, places[i], order, start, d, int(steps[-1]) + 1, s, moved)
                 start, path = fit.beta[:sum(order)], [v[steps] for v in path]
             except FitError:
                 path = [np.full(len(steps), np.nan)] * 3
