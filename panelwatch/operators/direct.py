@@ -9,7 +9,9 @@ training rows.
 Windows and origins live on a series' pool: its train rows followed by its
 test rows.  A fit at pool index ``o`` uses the windows whose targets end
 before ``o`` and whose inputs lie within the last ``cap`` rows.  From one fit
-to the next the Gram matrix only gains and loses the windows at its ends.
+to the next the Gram matrix only gains and loses the windows at its ends.  Many
+windows at a time need no product each: they overlap, so entries with the
+same distance in time are sums of the same products except near both ends.
 """
 
 from __future__ import annotations
@@ -22,13 +24,13 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelwatch.operators.sarima import dealt
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 L, H = 168, 24
 LAGS = list(range(1, L + 1))
 RIDGE = 1e-3
-#: Windows whose outer products are added up at a time.
-BLOCK = 8192
 
 FORECAST_SCHEMA = "series_id long, train_end timestamp, n_windows long, yhat array<double>"
 
@@ -40,23 +42,41 @@ class WindowGram:
     and the ``horizon`` values from ``a`` on as targets."""
 
     def __init__(self, values: np.ndarray, lags: list[int], horizon: int):
-        self.lags, self.longest = np.array(lags), max(lags)
-        self.spans = np.lib.stride_tricks.sliding_window_view(values, self.longest + horizon)
+        self.longest, self.width = max(lags), max(lags) + horizon
+        self.columns = np.concatenate([self.longest - np.array(lags), np.arange(self.longest, self.width)])
+        self.values = np.append(values, np.zeros(self.width))
+        self.spans = np.lib.stride_tricks.sliding_window_view(self.values, self.width)
         self.first = self.end = self.longest
         self.sum = np.zeros((1 + len(lags) + horizon,) * 2)
 
     def _outer(self, first: int, end: int) -> np.ndarray:
-        total = np.zeros_like(self.sum)
-        for a in range(first, end, BLOCK):
-            span = self.spans[a - self.longest:min(a + BLOCK, end) - self.longest]
-            z = np.column_stack([np.ones(len(span)), span[:, self.longest - self.lags], span[:, self.longest:]])
-            total += z.T @ z
+        first, end = first - self.longest, end - self.longest  # where the windows' inputs begin
+        if end - first > 2 * self.width:
+            return self._overlapping(first, end)
+        span = self.spans[first:max(first, end)]
+        z = np.column_stack([np.ones(len(span)), span[:, self.columns]])
+        return z.T @ z
+
+    def _overlapping(self, first: int, end: int) -> np.ndarray:
+        """The same for many windows.  Nothing is subtracted, so extreme values cost the others no digits."""
+        v, last = self.values, self.width - 1
+        inner = np.correlate(v[first + last:end + last], v[first + last:end], "valid")
+        products = np.zeros((self.width, self.width + 1))  # by the earlier column, and the distance to the later one or the 1
+        for at, way in ((slice(first, first + last), -1), (slice(end, end + last), 1)):
+            ends = np.column_stack([self.spans[at] * v[at, None], v[at]])[::way].cumsum(0)[::way]
+            products[slice(0, last) if way < 0 else slice(1, None)] += ends
+        products += np.append(inner, v[first + last:end].sum())
+        i, j = np.minimum.outer(self.columns, self.columns), np.abs(np.subtract.outer(self.columns, self.columns))
+        total = np.empty_like(self.sum)
+        total[0, 0], total[1:, 1:] = end - first, products[i, j]
+        total[0, 1:] = total[1:, 0] = products[self.columns, -1]
         return total
 
     def move(self, first: int, end: int) -> None:
         """Cover the windows from ``first`` to before ``end``; neither may go back."""
         self.sum += self._outer(max(self.end, first), end)
-        self.sum -= self._outer(self.first, min(first, self.end))
+        if first > self.first:
+            self.sum -= self._outer(self.first, min(first, self.end))
         self.first, self.end = first, max(end, first)
 
 
@@ -104,4 +124,5 @@ def direct_forecasts(split_rows: DataFrame, schedule: DataFrame, cap: int = 8760
             n_windows=[n for n, _ in found],
             yhat=pd.Series([path for _, path in found], origins.index, dtype=object))
 
-    return pool.groupBy("series_id").cogroup(origins.groupBy("series_id")).applyInPandas(run, FORECAST_SCHEMA)
+    return dealt(pool, "series_id").groupBy("series_id").cogroup(dealt(origins, "series_id").groupBy("series_id")) \
+        .applyInPandas(run, FORECAST_SCHEMA)

@@ -23,7 +23,7 @@ def pool_tail(split_rows: DataFrame, plan=None, s: int = 24) -> DataFrame:
     the row, where the pool is the train rows followed by the split's rows
     (dev rows never enter a test pool)."""
     plan = plan or DEFAULT_PLAN
-    train = split_rows.where(F.col("split") == "train")
+    train = split_rows.where((F.col("split") == "train") & (F.col("pos") >= F.col("n_tr") - s))  # no tail reaches further back
     parts = []
     for v in plan:
         parts.append(train.withColumn("view", F.lit(v)).withColumn("pidx", F.col("pos")))

@@ -12,7 +12,7 @@ from panelwatch.operators import metrics as M
 from panelwatch.operators import sarima as A
 from panelwatch.operators import splits as S
 from panelwatch.plans.forecast import DAY_AHEAD, day_ahead_steps, order_grid_of
-from panelwatch.plans.splits import split_rows
+from panelwatch.plans.splits import model_rows
 from panelwatch.session import materialize
 
 #: The forecasters, in the order in which ties are decided.
@@ -50,7 +50,7 @@ def next_day(rows: DataFrame) -> DataFrame:
 def champion_forecast(spark: SparkSession, base: str) -> DataFrame:
     """Per series the dev score of every forecaster, the best of them, its test
     score beside that of repeating the last day, and its forecast of the next 24 hours."""
-    rows = materialize(split_rows(spark, base))
+    rows = model_rows(spark, base)
     naive = materialize(FC.seasonal_naive_steps(rows, DAY_AHEAD).select("series_id", "split", "train_end", "horizon", "y_true", "yhat"))
     step = ["series_id", "split", "train_end", "horizon"]
     forecasts = {"naive": naive.select(*step, "yhat"), "direct": direct_day_ahead(rows).select(*step, "yhat"),

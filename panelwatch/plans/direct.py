@@ -15,7 +15,7 @@ from panelwatch.operators.forecast import pool_tail
 from panelwatch.plans import inputs as I
 from panelwatch.plans.forecast import order_grid_of
 from panelwatch.plans.output import fresh, keep_by_series
-from panelwatch.plans.splits import split_rows
+from panelwatch.plans.splits import model_rows
 from panelwatch.session import materialize
 
 Z80, SPREAD = 1.28, 0.1  # interval half-width = Z80 * SPREAD * spread of the path
@@ -36,7 +36,7 @@ def neural_direct_forecast(spark: SparkSession, base: str) -> DataFrame:
     """Test-origin forecasts of the direct 168 -> 24 model, refitted at each
     origin on the capped history, laid out on clock hours with the actual
     load and approximate interval bounds."""
-    rows = materialize(split_rows(spark, base))
+    rows = model_rows(spark, base)
     sched = S.retrain_schedule(rows).where("fit_pos IS NOT NULL")
     layout = S.clock_horizon(sched, I.clean(spark, base), D.H)
     df = layout.join(direct_steps(rows, sched), STEP, "left") \
@@ -56,7 +56,7 @@ def seasonal_arima_steps(rows: DataFrame, schedule: DataFrame) -> DataFrame:
 def direct_forecast_scores(spark: SparkSession, base: str) -> DataFrame:
     """Scores of the direct model and the seasonal ARIMA at the same test
     origins, beside the MASE of repeating the last day."""
-    rows = materialize(split_rows(spark, base))
+    rows = model_rows(spark, base)
     sched = materialize(S.retrain_schedule(rows).where("fit_pos IS NOT NULL"))
     steps = materialize(S.clock_horizon(sched, I.clean(spark, base), D.H))
     last_day = pool_tail(rows, {"test": (D.H, D.H)}, D.H).select("series_id", F.col("ts").alias("train_end"), "tail")

@@ -12,7 +12,7 @@ from panelwatch.operators import sarima as A
 from panelwatch.operators import splits as S
 from panelwatch.plans import inputs as I
 from panelwatch.plans.output import fresh, keep_by_series, keep_table
-from panelwatch.plans.splits import split_rows
+from panelwatch.plans.splits import model_rows, split_rows
 from panelwatch.session import materialize
 
 
@@ -75,7 +75,7 @@ def day_ahead_steps(split: DataFrame, grid: DataFrame, with_calendar: bool = Fal
 def calendar_backtest_job(spark: SparkSession, base: str, out: str) -> DataFrame:
     """Write the day-ahead forecasts of a seasonal ARIMA that knows the hour of day
     and the day of week, and their scores beside those of repeating the last day; return the scores."""
-    rows = materialize(split_rows(spark, base))
+    rows = model_rows(spark, base)
     steps = keep_by_series(spark, day_ahead_steps(rows, materialize(order_grid_of(rows)), True), out, "steps")
     key, scale = ["series_id", "split"], M.train_scale(rows)
     counts = steps.groupBy(*key).agg(F.count_distinct("train_end").alias("n_origins"), F.count(F.lit(1)).alias("n_steps"))
@@ -101,11 +101,11 @@ def backtest_of(split: DataFrame, grid: DataFrame) -> DataFrame:
 
 def expanding_backtest(spark: SparkSession, base: str) -> DataFrame:
     """Backtest forecasts of every series, step by step."""
-    rows = materialize(split_rows(spark, base))
+    rows = model_rows(spark, base)
     return backtest_of(rows, order_grid_of(rows))
 
 
 def backtest_scores(spark: SparkSession, base: str) -> DataFrame:
     """Standard metrics of the backtest per series and split."""
-    rows = materialize(split_rows(spark, base))
+    rows = model_rows(spark, base)
     return M.evaluate(backtest_of(rows, order_grid_of(rows)), M.train_scale(rows), ["series_id", "split"])

@@ -20,6 +20,11 @@ def split_rows(spark: SparkSession, base: str) -> DataFrame:
     return S.split_positions(I.whole_series(spark, base))
 
 
+def model_rows(spark: SparkSession, base: str) -> DataFrame:
+    """The split rows with only what forecasting jobs read, stored once."""
+    return materialize(split_rows(spark, base).select("series_id", "ts", "load", "n", "pos", "n_tr", "n_trdev", "split"))
+
+
 def chrono_split_job(spark: SparkSession, base: str, out: str) -> DataFrame:
     """Write the split table partitioned by series and split; return it."""
     rows = split_rows(spark, base).select("series_id", "ts", "load", "split")

@@ -1,6 +1,8 @@
 """Direct multi-horizon forecaster: the moving Gram matrix gives the same
 forecasts as fitting each origin on its explicitly built training windows."""
 
+import tracemalloc
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
@@ -69,3 +71,15 @@ def test_direct_forecasts_equal_explicit_fits(spark):
         assert np.allclose(r.yhat, want[(r.series_id, r.train_end)], rtol=1e-6, atol=1e-6)
     const = got[got.series_id == 2]
     assert all(np.allclose(p, 5.0) for p in const.yhat)
+
+
+def test_many_windows_are_added_up_without_building_them():
+    v = np.random.default_rng(4).normal(size=7000)  # made-up values with one extreme
+    v[3000] = 1e6
+    gram = D.WindowGram(v, D.LAGS, D.H)
+    tracemalloc.start()
+    gram.move(168, 6900)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    z = np.array([[1.0, *v[a - 168:a][::-1], *v[a:a + 24]] for a in range(168, 6900)])
+    assert np.allclose(gram.sum, z.T @ z, rtol=1e-9, atol=1e-3) and peak < z.nbytes / 2
