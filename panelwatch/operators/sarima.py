@@ -143,12 +143,15 @@ def _stable(c: np.ndarray, root: float) -> bool:
 
 
 class Differenced:
-    """A differenced series, with regressors if any, and models fitted to it."""
+    """A differenced series, with regressors if any, and models fitted to it.
 
-    def __init__(self, w: np.ndarray, x: np.ndarray | None = None, s: int = PERIOD):
-        self.n, self.s = len(w), s
+    Models know nothing of its last ``later`` values.  ``way`` leads to the innovations of the model fitted last
+    and goes on over those values: a fit that knows more of the series can start from there."""
+
+    def __init__(self, w: np.ndarray, x: np.ndarray | None = None, s: int = PERIOD, later: int = 0):
+        self.n, self.s, self.way = len(w) - later, s, None
         self.x = np.zeros((0, self.n)) if x is None else x
-        spread = float(np.sqrt(np.mean(w ** 2))) if self.n else 0.0
+        spread = float(np.sqrt(np.mean(w[:self.n] ** 2))) if self.n > 0 else 0.0
         if not spread > 0 or not math.isfinite(spread):
             raise FitError("the differenced series does not vary")
         self.w, self.spread = w / spread, spread
@@ -197,25 +200,28 @@ class Differenced:
             beta[ends[-1]:] = best.beta[sum(best.order):]
         return beta
 
-    def fit(self, order: tuple[int, int, int, int], start: np.ndarray | None = None, enough: float = ENOUGH) -> Fit:
+    def fit(self, order: tuple[int, int, int, int], start: np.ndarray | None = None, enough: float = ENOUGH,
+            way: list[np.ndarray] | None = None) -> Fit:
         """The model (p, q, P, Q) with the least squares that can be reached from
-        ``start`` (coefficients without those of regressors), or from the models it contains."""
+        ``start`` (coefficients without those of regressors), or from the models it contains.
+        ``way`` is that of an earlier fit that ended at ``start``."""
         k = sum(order) + len(self.x)
         if self.n <= 2 * max(order[0], order[1]) + 2 * self.s * max(order[2:]) + k + 1:
             raise FitError("too few values for the orders")
         beta = self.start(order)
         if start is not None:
             beta[:len(start)] = start
-        way = self.innovations(order, beta)
-        squares = float(way[-1] @ way[-1])
+        n = self.n
+        way = [v / self.spread for v in way] if way and len(way[-1]) >= n else self.innovations(order, beta)
+        squares = float(way[-1][:n] @ way[-1][:n])
         for _ in range(STEPS if k else 0):
-            j = self.slopes(order, beta, way)
+            j = self.slopes(order, beta, [v[:n] for v in way])
             normal = j @ j.copy().T  # far faster than the product of one array with itself
-            step = -np.linalg.lstsq(normal + 1e-9 * np.trace(normal) / k * np.eye(k), j @ way[-1], rcond=None)[0]
+            step = -np.linalg.lstsq(normal + 1e-9 * np.trace(normal) / k * np.eye(k), j @ way[-1][:n], rcond=None)[0]
             for _ in range(12):  # shorter until the squares fall
                 if self._allowed(order, beta + step):
                     tried = self.innovations(order, beta + step)
-                    after = float(tried[-1] @ tried[-1])
+                    after = float(tried[-1][:n] @ tried[-1][:n])
                     if after < squares:
                         break
                 step = step / 2
@@ -231,8 +237,9 @@ class Differenced:
             raise FitError("the model leaves nothing unexplained")
         reg = beta.copy()
         reg[sum(order):] *= self.spread
-        found = Fit(order, reg, squares * self.spread ** 2, self.n, way[-1] * self.spread)
-        self.fits[order] = Fit(order, beta, squares, self.n, way[-1])
+        self.way = [v * self.spread for v in way]
+        found = Fit(order, reg, squares * self.spread ** 2, n, self.way[-1][:n])
+        self.fits[order] = Fit(order, beta, squares, n, way[-1][:n])
         return found
 
 
@@ -267,19 +274,20 @@ def forecast(fit: Fit, y: np.ndarray, d: int, sd: int, steps: int, s: int = PERI
     is what the model's differenced series came from, regressors taken off."""
     ar, ma = fit.polynomials(s)
     for lag in [s] * sd + [1] * d:
-        ar = np.convolve(ar, np.concatenate([[1.0], np.zeros(lag - 1), [-1.0]]))
-    past, news = np.zeros(len(ar) - 1 + steps), np.zeros(len(ma) - 1 + steps)
-    known = min(len(ar) - 1, len(y))
-    past[len(ar) - 1 - known:len(ar) - 1] = y[len(y) - known:]
-    known = min(len(ma) - 1, fit.n)
-    news[len(ma) - 1 - known:len(ma) - 1] = fit.residuals[fit.n - known:]
-    for h in range(steps):
-        past[len(ar) - 1 + h] = news[h:h + len(ma) - 1] @ ma[:0:-1] - past[h:h + len(ar) - 1] @ ar[:0:-1]
-    path = past[len(ar) - 1:]
-    psi = np.zeros(steps)
-    for h in range(steps):
-        n = min(h, len(ar) - 1)
-        psi[h] = (ma[h] if h < len(ma) else 0.0) - ar[1:n + 1] @ psi[h - n:h][::-1]
+        longer = np.append(ar, np.zeros(lag))
+        longer[lag:] -= ar
+        ar = longer
+    # what the values and innovations up to now add to each step, and the echo of a 1 in the steps after it
+    past = np.convolve(np.append(np.zeros(len(ar)), y[-len(ar):])[-len(ar):], ar)[len(ar):][:steps]
+    news = np.convolve(np.append(np.zeros(len(ma)), fit.residuals[-len(ma):])[-len(ma):], ma)[len(ma):][:steps]
+    owed, echo = np.zeros(steps), np.eye(1, steps)[0]
+    owed[:len(past)] -= past
+    owed[:len(news)] += news
+    p, _, P, _ = fit.order
+    echo = over(over(echo, -fit.beta[:p]), -fit.beta[p + fit.order[1]:][:P], s)
+    for lag in [s] * sd + [1] * d:
+        echo = over(echo, (-1.0,), lag)
+    path, psi = np.convolve(echo, owed)[:steps], np.convolve(echo, ma)[:steps]
     wide = z * np.sqrt(fit.squares / fit.n * np.cumsum(psi ** 2))
     return path, path - wide, path + wide
 
@@ -378,6 +386,17 @@ def calendar(hours: np.ndarray) -> np.ndarray:
     return np.concatenate([hour == np.arange(1, 24)[:, None], day == np.arange(1, 7)[:, None]]).astype(float)
 
 
+def _without_calendar(y: np.ndarray, known: int, then: int, order: tuple[int, int, int, int], start: np.ndarray | None,
+                      way: list[np.ndarray] | None, d: int, steps: int, s: int) -> tuple[Fit, list[np.ndarray], list[np.ndarray]]:
+    """Model of the first ``known`` values of ``y``, the ``steps`` values after them, and the way from which
+    a fit that knows ``then`` values can start."""
+    w = difference(y[:then], d, 1, s)
+    later = then - known if np.isfinite(w[max(known - s - d, 0):]).all() else 0
+    model = Differenced(w[:max(known - s - d, 0) + later], s=s, later=later)
+    fit = model.fit(order, start, ROUGHLY, way)
+    return fit, forecast(fit, y[:known], d, 1, steps, s), model.way
+
+
 def _with_calendar(y: np.ndarray, x: np.ndarray, known: int, order: tuple[int, int, int, int], start: np.ndarray | None,
                    d: int, steps: int, s: int, moved: np.ndarray | None = None) -> tuple[Fit, list[np.ndarray]]:
     """Model of the first ``known`` values of ``y`` on the regressors ``x`` (``moved`` once differenced), and
@@ -403,31 +422,39 @@ def forecast_at_origins(rows: DataFrame, orders: DataFrame, by_hour: bool = Fals
         loads, places = rows.load.to_numpy(float), clock_places(_hours(rows.ts), s)
         y, first = filled(places, loads, s), rows.iloc[0]
         order = tuple(int(first[c]) for c in ORDER_COLS)
-        d, start, out = int(first.d), None, []
+        d, start, way, out = int(first.d), None, None, []
         if with_calendar:
             clock = np.full(len(y) + s * 8, -1, np.int64)
             clock[places] = _hours(rows.ts)
             for i in np.flatnonzero(clock < 0):
                 clock[i] = clock[i - 1] + 1
             x = calendar(clock)
-        else:
-            x = np.zeros((0, len(y) + s * 8))
-        moved = difference(x, d, 1, s)
-        moved, x = moved[moved.any(1)], x[moved.any(1)]
-        for i in np.flatnonzero(rows.H.notna()):
-            at = slice(i, i + int(rows.H[i]))
-            steps = np.arange(int(rows.H[i])) if by_hour else places[at] - places[i]
-            ts = rows.ts[i] + pd.to_timedelta(steps, "h") if by_hour else rows.ts[at].to_numpy()
+            moved = difference(x, d, 1, s)
+            moved, x = moved[moved.any(1)], x[moved.any(1)]
+        origins = np.flatnonzero(rows.H.notna())
+        H = rows.H[origins].to_numpy(int)
+        for i, h, then in zip(origins, H, [*places[origins[1:]], 0]):
+            steps = np.arange(h) if by_hour else places[i:i + h] - places[i]
             try:
-                fit, path = _with_calendar(y, x, places[i], order, start, d, int(steps[-1]) + 1, s, moved)
+                if with_calendar:
+                    fit, path = _with_calendar(y, x, places[i], order, start, d, int(steps[-1]) + 1, s, moved)
+                else:
+                    fit, path, way = _without_calendar(y, places[i], max(then, places[i]), order, start, way, d, int(steps[-1]) + 1, s)
                 start, path = fit.beta[:sum(order)], [v[steps] for v in path]
             except FitError:
-                path = [np.full(len(steps), np.nan)] * 3
-            out.append(pd.DataFrame({
-                "series_id": first.series_id, "split": rows.split[i], "train_end": rows.ts[i], "horizon": np.arange(1, len(steps) + 1),
-                "ts": ts, "y_true": np.nan if by_hour else loads[at], **dict(zip(("yhat", "lo", "hi"), path)), **dict(zip(ORDER_COLS, order))}))
+                way, path = None, [np.full(len(steps), np.nan)] * 3
+            out.append(path)
         names = [c.split()[0] for c in STEP_SCHEMA.split(", ")]
-        return pd.concat(out)[names] if out else pd.DataFrame(columns=names)
+        if not out:
+            return pd.DataFrame(columns=names)
+        sizes = [len(path[0]) for path in out]
+        origin, step = np.repeat(origins, sizes), np.concatenate([np.arange(n) for n in sizes])
+        ts = rows.ts.to_numpy()
+        return pd.DataFrame({
+            "series_id": first.series_id, "split": rows.split.to_numpy()[origin], "train_end": ts[origin], "horizon": step + 1,
+            "ts": ts[origin] + step * np.timedelta64(1, "h") if by_hour else ts[origin + step],
+            "y_true": np.nan if by_hour else loads[origin + step],
+            **dict(zip(("yhat", "lo", "hi"), np.concatenate(out, axis=1))), **dict(zip(ORDER_COLS, order))})[names]
 
     known = rows.select("series_id", "ts", "load", "split", "H").join(orders.select("series_id", "d", *ORDER_COLS), "series_id", "left")
     return dealt(known.fillna(1, ["d", *ORDER_COLS]), "series_id").groupBy("series_id").applyInPandas(run, STEP_SCHEMA)

@@ -87,6 +87,19 @@ def test_slopes_are_found_once_a_step(monkeypatch):
     assert len(calls) == 1
 
 
+def test_next_origin_starts_from_known_innovations(monkeypatch):
+    """Where the fit before ended, the innovations are known: only those of each step are found."""
+    y, order, calls, innovations = made_up_loads(2000), (1, 0, 0, 1), [], A.Differenced.innovations
+    monkeypatch.setattr(A.Differenced, "innovations", lambda self, *a: calls.append(1) or innovations(self, *a))
+    fit, _, way = A._without_calendar(y, 1500, 1524, order, None, None, 0, 24, 24)
+    calls.clear()
+    plain = A.Differenced(A.difference(y[:1524], 0, 1)).fit(order, fit.beta, A.ROUGHLY)
+    before = len(calls)
+    later, path, _ = A._without_calendar(y, 1524, 1524, order, fit.beta, way, 0, 24, 24)
+    assert len(calls) - before == before - 1
+    assert np.allclose(later.beta, plain.beta, rtol=1e-9) and np.allclose(path[0], A.forecast(plain, y[:1524], 0, 1, 24)[0])
+
+
 def test_forecast_continues_the_recursion():
     y = made_up_loads(900)
     for d in (0, 1):
