@@ -52,7 +52,10 @@ def adf_unit_root(spark: SparkSession, base: str) -> DataFrame:
 
 
 def differencing_advice(spark: SparkSession, base: str) -> DataFrame:
-    rows = I.clean_load(spark, base)
+    return advice_of(I.clean_load(spark, base))
+
+
+def advice_of(rows: DataFrame) -> DataFrame:
     return D.differencing_advice(D.adf(rows, 24), rows, 24)
 
 

@@ -14,17 +14,18 @@ from panelwatch.plans.splits import SPLIT_CTE, split_rows
 from panelwatch.sources import read_table
 
 
-def scored_forecasts(spark: SparkSession, base: str) -> DataFrame:
-    """Unique logged forecasts with actual load and the split of their hour."""
+def scored_forecasts(spark: SparkSession, base: str, rows: DataFrame | None = None) -> DataFrame:
+    """Unique logged forecasts with actual load and the split of their hour.
+    ``rows`` are the stored split rows, if the caller has them."""
     fc = A.unique_forecasts(I.forecast_log(spark, base))
-    labels = split_rows(spark, base).select("series_id", "ts", F.col("load").alias("y_true"), "split")
+    labels = (rows or split_rows(spark, base)).select("series_id", "ts", F.col("load").alias("y_true"), "split")
     return fc.join(labels, ["series_id", "ts"])
 
 
-def evaluation_of(spark: SparkSession, base: str) -> DataFrame:
+def evaluation_of(spark: SparkSession, base: str, rows: DataFrame | None = None) -> DataFrame:
     """MASE, sMAPE, MSE, RMSE, MAPE and coverage per series, model and split."""
-    scale = M.train_scale(split_rows(spark, base))
-    return M.evaluate(scored_forecasts(spark, base), scale, ["series_id", "model", "split"])
+    scale = M.train_scale(rows or split_rows(spark, base))
+    return M.evaluate(scored_forecasts(spark, base, rows), scale, ["series_id", "model", "split"])
 
 
 def test_comparison_of(summary: DataFrame) -> DataFrame:

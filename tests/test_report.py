@@ -1,7 +1,9 @@
 """Interval recalibration against direct counting, forecast scores and the report job."""
 
 import numpy as np
+import pytest
 
+from panelwatch.operators import cleaning as C
 from panelwatch.operators import metrics as M
 from panelwatch.plans import diagnose, direct, metrics, online, report
 from panelwatch.plans.inputs import anomaly_rows
@@ -49,3 +51,11 @@ def test_report_has_a_row_per_catalogued_series(spark, odd):
         assert (r.d, r.sd) == advice.get(r.series_id, (None, None))
         want = z[z.series_id == r.series_id].z.abs().nlargest(10)
         assert np.allclose([abs(a.z) for a in r.top_anomalies], want)
+
+
+@pytest.mark.parametrize("job", [report.series_report])
+def test_feed_is_cleaned_once(spark, sf001, monkeypatch, job):
+    calls, dedupe = [], C.dedupe_readings
+    monkeypatch.setattr(C, "dedupe_readings", lambda *a: calls.append(1) or dedupe(*a))
+    job(spark, sf001)
+    assert len(calls) == 1
