@@ -33,17 +33,18 @@ def refit_triggers_of(spark: SparkSession, base: str) -> DataFrame:
     return triggers_of(I.clean(spark, base), I.forecast_log(spark, base))
 
 
-def run_online_adaptation(spark: SparkSession, base: str, out: str,
-                          window: int = 2160, H: int = 24) -> dict[str, str]:
+def run_online_adaptation(spark: SparkSession, base: str, out: str, window: int = 2160, H: int = 24,
+                          clean: DataFrame | None = None) -> dict[str, str]:
     """Run the whole job and write its three tables under ``out``: the refit
-    results, the forecast log and the update log.  Returns their paths.
+    results, the forecast log and the update log.  Returns their paths.  ``clean`` is
+    the stored clean table, if the caller has it.
 
     The clean table and the triggers are stored once (several stages read
     them); the refits are written and read back, so the solver runs once and
     the two logs derive from a stored table rather than a long lineage.
     """
     paths = {name: os.path.join(out, name) for name in (FITS, FORECASTS, UPDATES)}
-    clean = materialize(I.clean(spark, base))
+    clean = clean or materialize(I.clean(spark, base))
     triggers = materialize(triggers_of(clean, I.forecast_log(spark, base)))
     sarima.refits(C.with_load(clean), triggers, window, H).write.mode("overwrite").parquet(paths[FITS])
     fits = spark.read.parquet(paths[FITS])
@@ -75,8 +76,8 @@ def online_forecast_log(spark: SparkSession, base: str) -> DataFrame:
 def online_replay_scores(spark: SparkSession, base: str) -> DataFrame:
     """Rolling seven-day scores of the replayed online forecasts at every
     served hour, beside those of the logged online model."""
-    paths = run_online_adaptation(spark, base, run_dir(spark, "online-scores"))
     clean = materialize(I.clean(spark, base))
+    paths = run_online_adaptation(spark, base, run_dir(spark, "online-scores"), clean=clean)
     logged = A.newest_forecasts(I.forecast_log(spark, base), "online")
     scale = M.train_scale(S.split_positions(C.with_load(clean)))
 
