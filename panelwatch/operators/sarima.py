@@ -20,7 +20,7 @@ from __future__ import annotations
 import math
 import sys
 from dataclasses import dataclass, field
-from itertools import product
+from itertools import groupby, product
 from zlib import crc32
 
 import numpy as np
@@ -29,6 +29,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelwatch.operators import side_by_side
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PERIOD = 24
@@ -45,6 +47,7 @@ ORDER_COLS = ["p", "q", "sp", "sq"]
 FULL_GRID = list(product((0, 1, 2), (0, 1, 2), (0, 1), (0, 1)))
 SMALL_GRID = list(product((0, 1), repeat=4))
 REFIT_GRID = [(0, 0, 0, 1), (1, 0, 0, 1), (0, 1, 0, 1), (1, 1, 0, 1), (1, 1, 1, 1)]
+TOGETHER, FEW = 48, 8  # models fitted at a time, and the number of series from which on that is faster
 
 
 #: Values of a block in a division, and where its matrix finds the echo of each value in each later one.
@@ -243,17 +246,80 @@ class Differenced:
         return found
 
 
-def best_fit(w: Differenced, grid: list[tuple[int, int, int, int]], enough: float = ENOUGH) -> Fit:
-    """The converged model of least BIC, then AIC, then order."""
-    fits, error = [], FitError("no orders to fit")
+def _tried(w: Differenced, grid: list[tuple[int, int, int, int]], enough: float) -> dict[tuple[int, int, int, int], Fit | FitError]:
+    """The model of every order of ``grid``, or the reason why there is none."""
+    out = {}
     for order in sorted(grid, key=sum):
         try:
-            fits.append(w.fit(order, enough=enough))
+            out[order] = w.fit(order, enough=enough)
         except FitError as e:
-            error = e
-    if not fits:
-        raise error
-    return min(fits, key=lambda f: (f.bic, f.aic, f.order))
+            out[order] = e
+    return out
+
+
+def _one_by_one(w: np.ndarray, grid: list[tuple[int, int, int, int]], enough: float, s: int) -> dict[tuple[int, int, int, int], Fit | FitError]:
+    try:
+        return _tried(Differenced(w, s=s), grid, enough)
+    except FitError as e:
+        return dict.fromkeys(sorted(grid, key=sum), e)
+
+
+def fit_all(series: list[np.ndarray], grid: list[tuple[int, int, int, int]], enough: float = ENOUGH,
+            s: int = PERIOD) -> list[dict[tuple[int, int, int, int], Fit | FitError]]:
+    """Every order of ``grid``, none above 1, fitted to every differenced series, or the reason why it has no model.
+
+    The models are those of ``Differenced``; fitting ``TOGETHER`` of them at a time takes a third of the time where
+    series are a few months long.  Of its innovations a model keeps the last two seasons, from which it can forecast."""
+    if len(series) < FEW:
+        return [_one_by_one(w, grid, enough, s) for w in series]
+    out: list[dict] = [{} for _ in series]
+    scaled: list[dict] = [{} for _ in series]  # squares and coefficients
+    length = -(-max(map(len, series), default=0) // s) * s
+    table, spread = np.zeros((length, len(series))), [float(np.sqrt(np.mean(w ** 2))) if len(w) else 0.0 for w in series]
+    for i, w in enumerate(series):
+        if 0 < spread[i] < math.inf:
+            table[length - len(w):, i] = w / spread[i]
+
+    def start(i: int, order: tuple[int, int, int, int]) -> np.ndarray:
+        inner = [f for o, f in scaled[i].items() if all(a <= b for a, b in zip(o, order))]
+        return min(inner, key=lambda f: f[0])[1] if inner else np.zeros(4)
+
+    for _, orders in groupby(sorted(grid, key=sum), key=sum):  # none of these contains another
+        asked = []
+        for order, (i, w) in product(orders, enumerate(series)):
+            if not 0 < spread[i] < math.inf:
+                out[i][order] = FitError("the differenced series does not vary")
+            elif len(w) <= 2 * max(order[:2]) + 2 * s * max(order[2:]) + sum(order) + 1:
+                out[i][order] = FitError("too few values for the orders")
+            else:
+                asked.append((i, order))
+        for first in range(0, len(asked), TOGETHER):
+            some = asked[first:first + TOGETHER]
+            free = np.array([order for _, order in some], bool).T
+            found = side_by_side.fitted(table[:, [i for i, _ in some]], free, np.array([start(*a) for a in some]).T,
+                                        np.array([[AR_ROOT], [MA_ROOT], [AR_ROOT], [SEASONAL_MA_ROOT]]), STEPS, enough, s)
+            for (i, order), beta, squares, last, converged in zip(some, found[0].T, found[1], found[2].T, found[3]):
+                n = len(series[i])
+                if not converged:
+                    out[i][order] = FitError(f"no convergence in {STEPS} steps")
+                elif not squares > 1e-18 * n:
+                    out[i][order] = FitError("the model leaves nothing unexplained")
+                else:
+                    scaled[i][order] = squares, beta
+                    out[i][order] = Fit(order, beta[np.array(order, bool)], float(squares) * spread[i] ** 2, n, last[-n:] * spread[i])
+    return [{order: fits[order] for order in sorted(grid, key=sum)} for fits in out]
+
+
+def least_bic(fits: list[Fit | FitError]) -> Fit:
+    """The converged model of least BIC, then AIC, then order."""
+    found = [f for f in fits if isinstance(f, Fit)]
+    if not found:
+        raise fits[-1] if fits else FitError("no orders to fit")
+    return min(found, key=lambda f: (f.bic, f.aic, f.order))
+
+
+def best_fit(w: Differenced, grid: list[tuple[int, int, int, int]], enough: float = ENOUGH) -> Fit:
+    return least_bic([*_tried(w, grid, enough).values()])
 
 
 def regular_differences(y: np.ndarray, s: int = PERIOD) -> int:
@@ -477,29 +543,38 @@ def refits(load_rows: DataFrame, points: DataFrame, window: int = 2160, steps: i
     def run(loads: pd.DataFrame, points: pd.DataFrame) -> pd.DataFrame:
         loads, out = loads.sort_values("ts"), []
         hours, values = _hours(loads.ts), loads.load.to_numpy(float)
+
+        def fitted(due: list[tuple]) -> None:
+            ys = [filled(clock_places(hours[at], s), values[at], s) for _, at, _, there in due if there]
+            ds = [regular_differences(y, s) for y in ys]
+            models = zip(ys, ds, fit_all([difference(y, d, 1, s) for y, d in zip(ys, ds)], REFIT_GRID, ROUGHLY, s))
+            for point, at, seen, there in due:
+                found, path, error = (None, None, None, None, None), (None, None, None), None
+                try:
+                    if not there:
+                        raise FitError("no load at the hour")
+                    y, d, fits = next(models)
+                    fit = least_bic([*fits.values()])
+                    found = (d, *fit.order)
+                    if point.reason != "drift":
+                        path = [v.tolist() for v in forecast(fit, y, d, 1, steps, s)]
+                except FitError as e:
+                    error = str(e)
+                d, p, q, sp, sq = found
+                out.append((point.series_id, point.ts, point.reason, at.stop - at.start, "failed" if error else "ok", error,
+                            d, p, q, sp, sq, *path, seen))
+
+        due = []
         for point, hour in zip(points.itertuples(index=False), _hours(points.ts)):
             end = int(np.searchsorted(hours, hour, side="right"))
             at = slice(max(0, end - window), end)
-            logged = point.reason != "drift"
-            seen = crc32(values[at].tobytes(), crc32(hours[at].tobytes(), int(logged)))
+            seen = crc32(values[at].tobytes(), crc32(hours[at].tobytes(), int(point.reason != "drift")))
             if getattr(point, "known", None) and point.known["window"] == seen:
                 out.append((point.series_id, point.ts, point.reason, *[point.known[c] for c in names[3:]]))
-                continue
-            found, path, error = (None, None, None, None, None), (None, None, None), None
-            try:
-                if end == 0 or hours[end - 1] != hour:
-                    raise FitError("no load at the hour")
-                y = filled(clock_places(hours[at], s), values[at], s)
-                d = regular_differences(y, s)
-                fit = best_fit(Differenced(difference(y, d, 1, s), s=s), REFIT_GRID, ROUGHLY)
-                found = (d, *fit.order)
-                if logged:
-                    path = [v.tolist() for v in forecast(fit, y, d, 1, steps, s)]
-            except FitError as e:
-                error = str(e)
-            d, p, q, sp, sq = found
-            out.append((point.series_id, point.ts, point.reason, at.stop - at.start, "failed" if error else "ok", error,
-                        d, p, q, sp, sq, *path, seen))
+            else:
+                due.append((point, at, seen, end > 0 and hours[end - 1] == hour))
+        for first in range(0, len(due), 2 * TOGETHER):
+            fitted(due[first:first + 2 * TOGETHER])
         return pd.DataFrame(out, columns=names)
 
     points = points.toDF(*points.columns)  # columns of its own, as points often stem from the same loads

@@ -194,3 +194,24 @@ def test_refits_know_their_window_alone(spark, known):
     assert [r["n_train"] for r in rows] == [2160, 2160, 2160, 2160] and [r["status"] for r in rows] == ["ok"] * 3 + ["failed"]
     assert [len(r["yhat"] or []) for r in rows] == [24, 0, 24, 0]
     assert [r.asDict() for r in got.orderBy("ts").collect()][:3] == rows[:3]
+
+
+def test_models_fitted_together_equal_single_ones():
+    rng = np.random.default_rng(3)
+    series = [A.difference(np.cumsum(rng.normal(size=n)) + 9 * np.sin(np.arange(n) * np.pi / 12), 1, 1)
+              for n in (60, 90, *range(300, 900, 60))] + [np.zeros(400), np.zeros(0)]
+    together = A.fit_all(series, A.SMALL_GRID)
+    for w, found in zip(series, together):
+        for order, want in A._one_by_one(w, A.SMALL_GRID, A.ENOUGH, A.PERIOD).items():
+            if isinstance(want, A.FitError):
+                assert str(found[order]) == str(want)
+            else:
+                assert np.allclose(found[order].beta, want.beta, atol=1e-6) and np.isclose(found[order].bic, want.bic)
+                assert np.allclose(found[order].residuals, want.residuals[-48:], atol=1e-5)
+
+
+def test_many_windows_take_few_passes(monkeypatch):
+    asked, fitted, rng = [], A.side_by_side.fitted, np.random.default_rng(4)
+    monkeypatch.setattr(A.side_by_side, "fitted", lambda w, *rest: asked.append(w.shape[1]) or fitted(w, *rest))
+    A.fit_all([rng.normal(size=500) for _ in range(40)], A.REFIT_GRID)
+    assert sum(asked) == 40 * len(A.REFIT_GRID) and len(asked) <= 6
