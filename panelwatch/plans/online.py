@@ -44,7 +44,7 @@ def run_online_adaptation(spark: SparkSession, base: str, out: str, window: int
     the two logs derive from a stored table rather than a long lineage.
     """
     paths = {name: os.path.join(out, name) for name in (FITS, FORECASTS, UPDATES)}
-    clean = clean or materialize(I.clean(spark, base))
+    clean = clean or materialize(I.clean(spark, base).select("series_id", "ts", "load"))
     triggers = materialize(triggers_of(clean, I.forecast_log(spark, base)))
     sarima.refits(C.with_load(clean), triggers, window, H).write.mode("overwrite").parquet(paths[FITS])
     fits = spark.read.parquet(paths[FITS])
@@ -76,7 +76,7 @@ def online_forecast_log(spark: SparkSession, base: str) -> DataFrame:
 def online_replay_scores(spark: SparkSession, base: str) -> DataFrame:
     """Rolling seven-day scores of the replayed online forecasts at every
     served hour, beside those of the logged online model."""
-    clean = materialize(I.clean(spark, base))
+    clean = materialize(I.clean(spark, base).select("series_id", "ts", "load"))
     paths = run_online_adaptation(spark, base, run_dir(spark, "online-scores"), clean=clean)
     logged = A.newest_forecasts(I.forecast_log(spark, base), "online")
     scale = M.train_scale(S.split_positions(C.with_load(clean)))

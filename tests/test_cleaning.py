@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from panelwatch.operators import cleaning as C
 from panelwatch.plans import cleaning as P
+from panelwatch.plans import inputs as I
 from tests.conftest import check_against_sql, duck, to_pandas
 
 
@@ -58,3 +59,10 @@ def test_thinning_and_last_rows(spark, sf01):
 
 def test_late_row_report(spark, odd):
     check_against_sql(P.late_row_report(spark, odd), odd, P.LATE_ROW_REPORT_SQL, ["series_id"])
+
+
+def test_columns_that_nobody_reads_are_not_moved(spark, sf01):
+    loads = I.clean(spark, sf01).select("series_id", "ts", "load")
+    plan = loads._jdf.queryExecution().optimizedPlan().toString()
+    read = next(line for line in plan.splitlines() if "Project" in line and "reading_id" in line)
+    assert "load" in read and "wind" not in read and "zone_code" not in read
