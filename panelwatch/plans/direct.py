@@ -38,7 +38,7 @@ def neural_direct_forecast(spark: SparkSession, base: str) -> DataFrame:
     load and approximate interval bounds."""
     rows = model_rows(spark, base)
     sched = S.retrain_schedule(rows).where("fit_pos IS NOT NULL")
-    layout = S.clock_horizon(sched, I.clean(spark, base), D.H)
+    layout = S.clock_horizon(sched, rows, D.H)
     df = layout.join(direct_steps(rows, sched), STEP, "left") \
         .join(sched.select("series_id", "train_end", "refit", "fit_pos"), ["series_id", "train_end"], "left")
     return df.select("series_id", "train_end", "horizon", "ts", "y_true", "yhat", "lo", "hi",
@@ -58,12 +58,12 @@ def direct_forecast_scores(spark: SparkSession, base: str) -> DataFrame:
     origins, beside the MASE of repeating the last day."""
     rows = model_rows(spark, base)
     sched = materialize(S.retrain_schedule(rows).where("fit_pos IS NOT NULL"))
-    steps = materialize(S.clock_horizon(sched, I.clean(spark, base), D.H))
+    steps = materialize(S.clock_horizon(sched, rows, D.H))
     last_day = pool_tail(rows, {"test": (D.H, D.H)}, D.H).select("series_id", F.col("ts").alias("train_end"), "tail")
     naive = steps.join(last_day, ["series_id", "train_end"]).select(
         *STEP, F.get("tail", F.col("horizon") - 1).alias("yhat"),
         *[F.lit(None).cast("double").alias(c) for c in ("lo", "hi")])
-    scale = M.train_scale(rows)
+    scale = materialize(M.train_scale(rows))
     out = steps.groupBy("series_id").agg(F.count_distinct("train_end").alias("n_origins"), F.count("y_true").alias("n_steps"))
     metrics = ["n", "mase", "smape", "mse", "rmse", "mape", "coverage_80"]
     models = {"naive": naive, "direct": direct_steps(rows, sched), "sarima": seasonal_arima_steps(rows, sched)}

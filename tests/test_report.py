@@ -53,7 +53,7 @@ def test_report_has_a_row_per_catalogued_series(spark, odd):
         assert np.allclose([abs(a.z) for a in r.top_anomalies], want)
 
 
-@pytest.mark.parametrize("job", [report.series_report, online.online_replay_scores])
+@pytest.mark.parametrize("job", [report.series_report, online.online_replay_scores, direct.direct_forecast_scores])
 def test_feed_is_cleaned_once(spark, sf001, monkeypatch, job):
     calls, dedupe = [], C.dedupe_readings
     monkeypatch.setattr(C, "dedupe_readings", lambda *a: calls.append(1) or dedupe(*a))
