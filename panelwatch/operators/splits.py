@@ -75,7 +75,11 @@ def origin_rows(split_rows: DataFrame, plan: dict[str, tuple[int, int]] | None =
     ``warmup`` history rows (train rows plus earlier rows of the same split).
     """
     plan = plan or DEFAULT_PLAN
-    df = _split_rank(split_rows.where(F.col("split").isin(*plan.keys())))
+    return _marked(split_rows.where(F.col("split").isin(*plan.keys())), plan, warmup)
+
+
+def _marked(split_rows: DataFrame, plan: dict[str, tuple[int, int]], warmup: int) -> DataFrame:
+    df = _split_rank(split_rows)
     df = (df.withColumn("H", _plan_column(F.col("split"), plan, 0))
             .withColumn("stride", _plan_column(F.col("split"), plan, 1))
             .withColumn("history_rows", F.col("n_tr") + F.col("q")))
@@ -84,6 +88,13 @@ def origin_rows(split_rows: DataFrame, plan: dict[str, tuple[int, int]] | None =
     return df.withColumn("is_origin", valid)
 
 
+def with_horizons(split_rows: DataFrame, plan: dict[str, tuple[int, int]] | None = None, warmup: int = 1440) -> DataFrame:
+    """All rows with ``H``, which is set at the origins alone."""
+    at = F.col("is_origin") & F.col("series_id").isNotNull() & F.col("ts").isNotNull()
+    return _marked(split_rows, plan or DEFAULT_PLAN, warmup).select(
+        "series_id", "ts", "load", "split", F.when(at, F.col("H")).alias("H"))
+
+
 def forecast_origins(split_rows: DataFrame, plan=None, warmup: int = 1440) -> DataFrame:
     """One row per backtest origin with its length and usable history."""
     o = origin_rows(split_rows, plan, warmup).where("is_origin")

@@ -19,11 +19,11 @@ from panelwatch.operators import cleaning as C
 from panelwatch.operators import metrics as M
 from panelwatch.operators import splits as S
 from panelwatch.operators import wide as W
+from panelwatch.plans import inputs as I
 from panelwatch.plans.diagnose import diagnostics_of
 from panelwatch.plans.forecast import backtest_of, order_grid_of
 from panelwatch.plans.wide import wide
 from panelwatch.session import run_dir
-from panelwatch.sources import read_table
 
 STAGES = ("retained", "tidy", "clean", "diagnostics", "splits", "order_grid", "backtest",
           "scores")
@@ -41,8 +41,7 @@ def run_batch_chain(spark: SparkSession, base: str, out: str, years: int = 3) ->
     retained = _stage(spark, W.retention_cut(wide(spark, base), years), out, "retained")
     stamped = retained.withColumn("utc_timestamp", F.to_timestamp("utc_timestamp"))
     _stage(spark, W.tidy_clean(W.to_tidy(stamped)), out, "tidy")
-    clean = _stage(spark, C.dedupe_readings(read_table(spark, base, "meter_readings")),
-                   out, "clean")
+    clean = _stage(spark, I.clean(spark, base), out, "clean")
     rows = C.with_load(clean)
     _stage(spark, diagnostics_of(rows), out, "diagnostics")
     split = _stage(spark, S.split_positions(rows), out, "splits")

@@ -94,9 +94,7 @@ def backtest_of(split: DataFrame, grid: DataFrame) -> DataFrame:
     """Rolling-origin forecasts over dev (24 h, stride 24) and test (168 h,
     stride 168) of the split rows ``split`` with the orders chosen from
     ``grid``: the model at each origin is fitted on every row before it."""
-    origins = S.origin_rows(split).where("is_origin").select("series_id", "ts", "H")
-    rows = split.select("series_id", "ts", "load", "split").join(origins, ["series_id", "ts"], "left")
-    return A.forecast_at_origins(rows, A.best_orders(grid))
+    return A.forecast_at_origins(S.with_horizons(split), A.best_orders(grid))
 
 
 def expanding_backtest(spark: SparkSession, base: str) -> DataFrame:

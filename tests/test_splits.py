@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from panelwatch.operators import splits as S
 from panelwatch.plans import splits as P
-from tests.conftest import check_against_sql, to_pandas
+from tests.conftest import assert_frames_match, check_against_sql, to_pandas
 
 KEY_TS = ["series_id", "ts"]
 
@@ -135,3 +135,13 @@ def test_minmax_round_trip_and_split_loading(spark):
     assert (back[back.series_id == 2].scaled == 4.0).all()
     got = S.load_split(split, "dev").groupBy("split").count().collect()
     assert {r.split for r in got} == {"train", "dev"}
+
+
+def test_horizons_stand_at_the_origins_alone(spark, sf01):
+    split = P.split_rows(spark, sf01)
+    marked = S.with_horizons(split)
+    assert "Join" not in marked._jdf.queryExecution().optimizedPlan().toString()
+    got = to_pandas(marked.where("H IS NOT NULL").select("series_id", "split", F.col("ts").alias("train_end"), F.col("H").alias("horizon_len")))
+    want = to_pandas(S.forecast_origins(split).select("series_id", "split", "train_end", "horizon_len"))
+    assert marked.count() == split.count()
+    assert_frames_match(got, want, ["series_id", "split", "train_end"])
